@@ -94,3 +94,25 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     d = d.join(offsets, [*keys, _BUCKET], "left")
     d = d.withColumn(out, F.col("offset_") + F.sum(value).over(within))
     return d.drop("offset_", _BUCKET)
+
+
+def running_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, bucket: Column,
+                 out: str, include_current: bool = True) -> DataFrame:
+    """The last non-NULL ``value`` at or before each row (strictly before when
+    ``include_current`` is false) along each key's order.
+
+    Like :func:`running_sum`, earlier buckets contribute through a small
+    per-bucket table of their last known value.
+    """
+    keys, order = list(keys), list(order)
+    d = df.withColumn(_BUCKET, bucket)
+    known_edge = F.when(F.col(value).isNotNull(), _edge_struct(order, [value]))
+    lasts = d.groupBy(*keys, _BUCKET).agg(F.max(known_edge).alias("edge"))
+    earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carried = lasts.select(*keys, _BUCKET, F.max("edge").over(earlier)["v0"].alias("carried_"))
+    end = Window.currentRow if include_current else -1
+    within = (Window.partitionBy(*keys, _BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+              .rowsBetween(Window.unboundedPreceding, end))
+    d = d.join(carried, [*keys, _BUCKET], "left")
+    d = d.withColumn(out, F.coalesce(F.last(value, ignorenulls=True).over(within), F.col("carried_")))
+    return d.drop("carried_", _BUCKET)
