@@ -811,3 +811,57 @@ def station_persona_clusters_job(spark, dataset_dir):
 
 def free_bikes_forecast_job(spark, dataset_dir):
     return free_bikes_forecast(_staged(spark, dataset_dir))
+
+
+# --------------------------------------------------------------------------- alerts and windows
+
+ALERT_COLUMNS = ["city", "station_id", "timestamp", "kind", "previous_value"]
+
+
+def availability_alerts(staged: DataFrame) -> DataFrame:
+    """Rows where a station ran out of bikes ('empty') or of free docks ('full').
+
+    An alert is a row with a zero count whose preceding row had a positive
+    one; a station's first row and rows after a NULL count raise none.
+    """
+    seq_order = ORDER + TIEBREAK
+    rows = _distinct_rows(staged)
+    rows = adjacent(rows, STATION, seq_order, ["free_bikes", "empty_slots"], DAY_BUCKET)
+    empty = rows.where((F.col("free_bikes") == 0) & (F.col("prev_free_bikes") > 0)).select(
+        *STATION, "timestamp", F.lit("empty").alias("kind"), F.col("prev_free_bikes").alias("previous_value"))
+    full = rows.where((F.col("empty_slots") == 0) & (F.col("prev_empty_slots") > 0)).select(
+        *STATION, "timestamp", F.lit("full").alias("kind"), F.col("prev_empty_slots").alias("previous_value"))
+    return empty.unionByName(full).dropDuplicates(["city", "station_id", "timestamp", "kind"])
+
+
+AVAILABILITY_ALERTS_SQL = f"""
+WITH staged AS ({STAGE_SQL}),
+o AS (SELECT *, lag(free_bikes) OVER w AS pf, lag(empty_slots) OVER w AS pe
+      FROM staged WINDOW w AS (PARTITION BY city, station_id ORDER BY {_DUCK_CITY_ORDER}))
+SELECT DISTINCT city, station_id, "timestamp", 'empty' AS kind, pf AS previous_value
+FROM o WHERE free_bikes = 0 AND pf > 0
+UNION
+SELECT DISTINCT city, station_id, "timestamp", 'full', pe FROM o WHERE empty_slots = 0 AND pe > 0
+"""
+
+
+def hourly_city_windows(staged: DataFrame) -> DataFrame:
+    """Tumbling one-hour UTC windows per city: snapshots, reporting stations, mean bikes."""
+    from stationflow.functions.times import utc_hour_start
+
+    start = utc_hour_start("timestamp")
+    return staged.groupBy("city", start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("snapshots"), F.count_distinct("station_id").alias("stations"),
+        F.avg("free_bikes").alias("avg_free_bikes")) \
+        .select("city", "window_start",
+                F.timestamp_micros(epoch_micros("window_start") + F.lit(3_600_000_000)).alias("window_end"),
+                "snapshots", "stations", "avg_free_bikes")
+
+
+HOURLY_CITY_WINDOWS_SQL = f"""
+WITH staged AS ({STAGE_SQL})
+SELECT city, date_trunc('hour', "timestamp") AS window_start,
+       date_trunc('hour', "timestamp") + INTERVAL 1 HOUR AS window_end,
+       count(*) AS snapshots, count(DISTINCT station_id) AS stations, avg(free_bikes) AS avg_free_bikes
+FROM staged GROUP BY 1, 2, 3
+"""
