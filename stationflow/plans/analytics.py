@@ -27,14 +27,18 @@ from stationflow.plans.staging import STAGE_SQL, staged_lake
 STATION = ["city", "station_id"]
 ORDER = st.CITY_STATION_ORDER
 TIEBREAK = [c for c in st.SNAPSHOT_TIEBREAK]
-DAY_BUCKET = utc_midnight("timestamp")
+
+
+def day_bucket():
+    """Sequences are split into UTC days of the snapshot time."""
+    return utc_midnight("timestamp")
 
 
 # --------------------------------------------------------------------------- velocity ranking
 
 def station_pair_velocity(staged: DataFrame) -> DataFrame:
     """Per (city, station_id) snapshot pairs: |change in bikes| of each pair, by day."""
-    pairs = _pairs(staged, STATION, [], DAY_BUCKET)
+    pairs = _pairs(staged, STATION, [], day_bucket())
     return pairs.where(F.col("pairs") > 0).select(
         *STATION, "timestamp", (F.col("rentals") + F.col("returns")).alias("velocity"))
 
@@ -165,14 +169,14 @@ def empty_full_episodes(staged: DataFrame) -> DataFrame:
     (no free docks); a NULL count ends a run."""
     seq_order = ORDER + TIEBREAK
     rows = _distinct_rows(staged)
-    rows = adjacent(rows, STATION, seq_order, ["free_bikes", "empty_slots"], DAY_BUCKET)
-    rows = adjacent(rows, STATION, seq_order, ["timestamp"], DAY_BUCKET, direction="next")
+    rows = adjacent(rows, STATION, seq_order, ["free_bikes", "empty_slots"], day_bucket())
+    rows = adjacent(rows, STATION, seq_order, ["timestamp"], day_bucket(), direction="next")
     out = None
     for kind, c in (("empty", "free_bikes"), ("full", "empty_slots")):
         inside = F.coalesce(F.col(c) == 0, F.lit(False))
         before = F.coalesce(F.col(f"prev_{c}") == 0, F.lit(False))
         k = rows.withColumn("in_run", inside).withColumn("starts", (inside & ~before).cast("long"))
-        k = running_sum(k, STATION, seq_order, "starts", DAY_BUCKET, "run_no").where("in_run")
+        k = running_sum(k, STATION, seq_order, "starts", day_bucket(), "run_no").where("in_run")
         last_row = F.max(F.struct(*[F.col(x) for x in seq_order], F.col("next_timestamp"), F.col("has_next")))
         ep = k.groupBy(*STATION, "run_no").agg(
             F.min("timestamp").alias("started"), last_row.alias("last_"), F.sum(WEIGHT).alias("snapshots"))
@@ -212,7 +216,7 @@ def time_weighted_availability(staged: DataFrame) -> DataFrame:
     """
     seq_order = ORDER + TIEBREAK
     rows = _distinct_rows(staged)
-    rows = adjacent(rows, STATION, seq_order, ["timestamp"], DAY_BUCKET, direction="next")
+    rows = adjacent(rows, STATION, seq_order, ["timestamp"], day_bucket(), direction="next")
     start_us, end_us = epoch_micros("timestamp"), epoch_micros("next_timestamp")
     spans = rows.where(F.col("has_next") & (end_us > start_us)).select(
         *STATION, "free_bikes", "empty_slots", start_us.alias("s_"), end_us.alias("e_"))
@@ -540,11 +544,11 @@ def station_history(staged: DataFrame) -> DataFrame:
     placed = staged.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     seq_order = ORDER + TIEBREAK
     rows = _distinct_rows(placed)
-    rows = adjacent(rows, STATION, seq_order, ["name", "latitude", "longitude"], DAY_BUCKET)
+    rows = adjacent(rows, STATION, seq_order, ["name", "latitude", "longitude"], day_bucket())
     same = (F.col("prev_name").eqNullSafe(F.col("name")) & F.col("prev_latitude").eqNullSafe(F.col("latitude"))
             & F.col("prev_longitude").eqNullSafe(F.col("longitude")))
     rows = rows.withColumn("starts", F.when(F.col("has_prev") & same, 0).otherwise(1).cast("long"))
-    rows = running_sum(rows, STATION, seq_order, "starts", DAY_BUCKET, "version")
+    rows = running_sum(rows, STATION, seq_order, "starts", day_bucket(), "version")
     first = F.min(F.struct(*[F.col(c) for c in seq_order]))
     versions = rows.groupBy(*STATION, "version").agg(first.alias("f_"), F.sum(WEIGHT).alias("snapshots"))
     versions = versions.select(*STATION, F.col("version").cast("int").alias("version"),
@@ -826,7 +830,7 @@ def availability_alerts(staged: DataFrame) -> DataFrame:
     """
     seq_order = ORDER + TIEBREAK
     rows = _distinct_rows(staged)
-    rows = adjacent(rows, STATION, seq_order, ["free_bikes", "empty_slots"], DAY_BUCKET)
+    rows = adjacent(rows, STATION, seq_order, ["free_bikes", "empty_slots"], day_bucket())
     empty = rows.where((F.col("free_bikes") == 0) & (F.col("prev_free_bikes") > 0)).select(
         *STATION, "timestamp", F.lit("empty").alias("kind"), F.col("prev_free_bikes").alias("previous_value"))
     full = rows.where((F.col("empty_slots") == 0) & (F.col("prev_empty_slots") > 0)).select(

@@ -164,3 +164,56 @@ SELECT topic, min_by("partition", ("partition", "offset")) AS "partition",
        min_by("offset", ("partition", "offset")) AS "offset", count(*) AS copies
 FROM change_records GROUP BY topic, "key", "value"
 """
+
+
+# DuckDB statements of the change-topic queries over the raw records.
+_VALUE = "json_extract(decode(\"value\"), '$.payload')"
+_AFTER_FIELDS = ", ".join(
+    f"CAST(json_extract_string({_VALUE}, '$.after.{c}') AS {t}) AS {c}"
+    for c, t in [("station_id", "VARCHAR"), ("name", "VARCHAR"), ("latitude", "DOUBLE"), ("longitude", "DOUBLE"),
+                 ("free_bikes", "INTEGER"), ("empty_slots", "INTEGER"), ("slots", "INTEGER"),
+                 ("timestamp", "VARCHAR"), ("ingestion_timestamp", "VARCHAR"), ("city", "VARCHAR"),
+                 ("extra", "VARCHAR")])
+
+UNWRAP_SQL = f"""
+WITH d AS (
+  SELECT "partition", "offset", timezone('UTC', "timestamp") AS record_time, "value" IS NULL AS tombstone,
+         json_extract_string({_VALUE}, '$.op') AS op, {_AFTER_FIELDS},
+         json_extract_string(decode("key"), '$.payload.city') AS key_city,
+         json_extract_string(decode("key"), '$.payload.station_id') AS key_station_id,
+         json_extract_string(decode("key"), '$.payload.timestamp') AS key_timestamp
+  FROM change_records)
+SELECT "partition", "offset", record_time, tombstone,
+       CASE WHEN tombstone THEN key_station_id ELSE station_id END AS station_id, name, latitude, longitude,
+       free_bikes, empty_slots, slots,
+       CASE WHEN tombstone THEN key_timestamp ELSE "timestamp" END AS "timestamp", ingestion_timestamp,
+       CASE WHEN tombstone THEN key_city ELSE city END AS city, extra
+FROM d WHERE tombstone OR op IN ('r', 'c', 'u')
+"""
+
+CAPTURE_LAG_SQL = f"""
+WITH c AS (
+  SELECT timezone('UTC', "timestamp") AS record_time,
+         CAST(replace(json_extract_string({_VALUE}, '$.after.ingestion_timestamp'), 'Z', '') AS TIMESTAMP) AS its
+  FROM change_records WHERE json_extract_string({_VALUE}, '$.op') = 'c'),
+l AS (SELECT CAST(record_time AS DATE) AS day, epoch_us(record_time - its) / 1e6 AS lag FROM c)
+SELECT day, count(*) AS inserts, max(lag) AS max_lag_seconds, count(*) FILTER (WHERE lag > 3600) AS late_inserts,
+       quantile_disc(lag, 0.5) AS median_lag_seconds
+FROM l GROUP BY day
+"""
+
+REPLICA_SQL = f"""
+WITH d AS (
+  SELECT "partition", "offset", "value" IS NULL AS tombstone, json_extract_string({_VALUE}, '$.op') AS op,
+         {_AFTER_FIELDS},
+         json_extract_string(decode("key"), '$.payload.city') AS key_city,
+         json_extract_string(decode("key"), '$.payload.station_id') AS key_station_id,
+         json_extract_string(decode("key"), '$.payload.timestamp') AS key_timestamp
+  FROM change_records),
+r AS (SELECT *, row_number() OVER (PARTITION BY key_city, key_station_id, key_timestamp
+                                   ORDER BY "partition" DESC, "offset" DESC) AS rn FROM d)
+SELECT station_id, name, latitude, longitude, free_bikes, empty_slots, slots,
+       CAST(replace("timestamp", 'Z', '') AS TIMESTAMP) AS "timestamp",
+       CAST(replace(ingestion_timestamp, 'Z', '') AS TIMESTAMP) AS ingestion_timestamp, city, extra
+FROM r WHERE rn = 1 AND NOT tombstone AND op IN ('r', 'c', 'u')
+"""

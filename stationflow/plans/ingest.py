@@ -462,3 +462,39 @@ def network_catalog_changes_job(spark, dataset_dir):
 
 def network_fetch_health_job(spark, dataset_dir):
     return network_fetch_health(_fetches(spark, dataset_dir))
+
+
+# --------------------------------------------------------------------------- appending lake rows
+
+def lake_batch_in_file_order(lake: DataFrame) -> DataFrame:
+    """Lake rows as a batch for the station table: typed times, extra kept,
+    folder dropped, with their position in the files (path, then row index)."""
+    from stationflow.functions.times import parse_instant
+
+    return lake.select(
+        *[parse_instant(c).alias(c) if c in ("timestamp", "ingestion_timestamp") else F.col(c)
+          for c in schemas.STATION_COLUMNS],
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.row_index").alias("row_index"))
+
+
+def append_new_snapshots(spark: SparkSession, lake: DataFrame, station_table: str) -> DataFrame:
+    """Append lake rows whose key the station table does not hold yet, first row
+    per key in file order, and return what was appended.
+
+    The new rows are written once to a run folder before they are appended,
+    so a rerun, which finds their keys stored, appends nothing.
+    """
+    batch = lake_batch_in_file_order(lake)
+    fresh = new_snapshots(batch, read_stations(spark, station_table), order=["file_path", "row_index"])
+    run_dir = f"{station_table.rstrip('/')}_runs/{uuid.uuid4().hex}"
+    fresh.write.parquet(run_dir)
+    read_stations(spark, run_dir).write.mode("append").parquet(station_table)
+    return read_stations(spark, run_dir)
+
+
+def append_new_snapshots_job(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Append the dataset's lake rows to a copy of its station table."""
+    from stationflow.session import fresh_work_dir
+
+    paths = seed_station_table(spark, dataset_dir, fresh_work_dir(spark, "append"))
+    return append_new_snapshots(spark, tables.read_lake_table(spark, dataset_dir), paths.station_table)

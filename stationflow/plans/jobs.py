@@ -130,3 +130,48 @@ def publish_marts_job(spark: SparkSession, dataset_dir: str) -> DataFrame:
     refresh(spark, tables.read_lake_table(spark, dataset_dir), db, M.AS_OF, location)
     serving, serving_location = _run_database(spark, "serving")
     return publish(spark, db, serving, serving_location)
+
+
+def end_to_end(spark: SparkSession, fetches: DataFrame, work: str, as_of: _dt.date | str = M.AS_OF,
+               station_table_seed: DataFrame | None = None) -> DataFrame:
+    """One full cycle under ``work``: ingest landed fetches into the station table
+    (with failure log, quarantine and run summary), capture the table to a
+    day-folder lake, stage the lake into an analytics database, rebuild and
+    store the ten marts, publish them, and return station_health_latest."""
+    from stationflow.plans import ingest as I
+    from stationflow.sources import lake as lake_io
+    from stationflow.streaming import capture
+
+    paths = I.IngestPaths.under(f"{work}/ingest")
+    if station_table_seed is not None:
+        station_table_seed.select(*schemas.STATION_COLUMNS).write.parquet(paths.station_table)
+    I.ingest(spark, fetches, paths)
+
+    stream = spark.readStream.schema(schemas.STATION_TABLE).parquet(paths.station_table)
+    capture.capture_table(stream, f"{work}/lake", f"{work}/capture-checkpoint").awaitTermination()
+    archived = lake_io.read_archive(spark, f"{work}/lake")
+
+    db = f"analytics_{os.path.basename(work).rsplit('-', 1)[-1][:12]}"
+    refresh(spark, archived, db, as_of, f"{work}/analytics.db")
+    publish(spark, db, f"serving_{db[len('analytics_'):]}", f"{work}/serving.db")
+    return spark.table(f"`{db}`.`station_health_latest`")
+
+
+def end_to_end_refresh_job(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """The full cycle over the dataset's landed fetches and a copy of its station table."""
+    from stationflow.session import fresh_work_dir
+
+    work = fresh_work_dir(spark, "cycle")
+    return end_to_end(spark, tables.read_feed_fetches(spark, dataset_dir), work,
+                      station_table_seed=tables.read_station_table(spark, dataset_dir))
+
+
+def _row_counts_sql(label: str) -> str:
+    parts = [f"SELECT '{n}' AS {label}, count(*) AS rows FROM ({getattr(M, n.upper() + '_SQL')})"
+             for n in M.MART_NAMES]
+    return "\nUNION ALL\n".join(parts)
+
+
+# DuckDB: one row per mart with the row count of its reference statement.
+MART_ROW_COUNTS_SQL = _row_counts_sql("mart")
+PUBLISHED_ROW_COUNTS_SQL = _row_counts_sql("table_name")

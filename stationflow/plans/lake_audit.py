@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stationflow import schemas
 from stationflow.functions.times import parse_instant
@@ -144,7 +145,8 @@ def read_lake_version(spark: SparkSession, root: str) -> DataFrame:
     path = versioned.current_version(spark, root)
     if path is None:
         return spark.createDataFrame([], schemas.LAKE_TABLE)
-    full = schemas.LAKE_TABLE.add("year", "int").add("month", "int").add("day", "int")
+    full = T.StructType([f for f in schemas.LAKE_TABLE.fields if f.name != "lake_folder"]
+                        + [T.StructField(c, T.IntegerType()) for c in ("year", "month", "day")])
     df = spark.read.schema(full).option("basePath", path).parquet(path)
     folder = F.format_string("%04d/%02d/%02d", "year", "month", "day")
     return df.withColumn("lake_folder", folder).select(*schemas.LAKE_COLUMNS)
@@ -196,3 +198,8 @@ def lake_duplicate_audit_job(spark: SparkSession, dataset_dir: str) -> DataFrame
 def lake_table_reconciliation_job(spark: SparkSession, dataset_dir: str) -> DataFrame:
     return reconcile(tables.read_lake_table(spark, dataset_dir), tables.read_station_table(spark, dataset_dir))
 
+
+
+LAKE_ROWS_SQL = "SELECT * FROM lake_snapshots"
+
+DISTINCT_LAKE_ROWS_SQL = "SELECT DISTINCT * FROM lake_snapshots"

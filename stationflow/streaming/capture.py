@@ -93,3 +93,36 @@ def archive_change_topic(spark: SparkSession, dataset_dir: str) -> DataFrame:
     q = archive_topic(stream, f"{work}/lake", f"{work}/checkpoint")
     q.awaitTermination()
     return read_archive(spark, f"{work}/lake", ARCHIVE_COLUMNS)
+
+
+# DuckDB statements of the two capture results.
+CAPTURED_ROWS_SQL = """
+SELECT station_id, name, latitude, longitude, free_bikes, empty_slots, slots,
+       timezone('UTC', "timestamp") AS "timestamp", timezone('UTC', ingestion_timestamp) AS ingestion_timestamp,
+       city, extra,
+       CAST(year(timezone('UTC', ingestion_timestamp)) AS INTEGER) AS "year",
+       CAST(month(timezone('UTC', ingestion_timestamp)) AS INTEGER) AS "month",
+       CAST(day(timezone('UTC', ingestion_timestamp)) AS INTEGER) AS "day"
+FROM station_rows
+"""
+
+ARCHIVED_ROWS_SQL = """
+WITH d AS (
+  SELECT "partition", "offset", timezone('UTC', "timestamp") AS record_time,
+         json_extract(decode("value"), '$.payload') AS p
+  FROM change_records WHERE "value" IS NOT NULL)
+SELECT "partition", "offset",
+       json_extract_string(p, '$.after.station_id') AS station_id, json_extract_string(p, '$.after.name') AS name,
+       CAST(json_extract_string(p, '$.after.latitude') AS DOUBLE) AS latitude,
+       CAST(json_extract_string(p, '$.after.longitude') AS DOUBLE) AS longitude,
+       CAST(json_extract_string(p, '$.after.free_bikes') AS INTEGER) AS free_bikes,
+       CAST(json_extract_string(p, '$.after.empty_slots') AS INTEGER) AS empty_slots,
+       CAST(json_extract_string(p, '$.after.slots') AS INTEGER) AS slots,
+       CAST(replace(json_extract_string(p, '$.after.timestamp'), 'Z', '') AS TIMESTAMP) AS "timestamp",
+       CAST(replace(json_extract_string(p, '$.after.ingestion_timestamp'), 'Z', '') AS TIMESTAMP)
+         AS ingestion_timestamp,
+       json_extract_string(p, '$.after.city') AS city, json_extract_string(p, '$.after.extra') AS extra,
+       CAST(year(record_time) AS INTEGER) AS "year", CAST(month(record_time) AS INTEGER) AS "month",
+       CAST(day(record_time) AS INTEGER) AS "day"
+FROM d WHERE json_extract_string(p, '$.op') IN ('r', 'c', 'u')
+"""
