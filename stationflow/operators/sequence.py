@@ -37,63 +37,85 @@ def _edge_struct(order: Sequence[str], values: Sequence[str]) -> Column:
     return F.struct(*fields)
 
 
-def adjacent(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
-             bucket: Column, direction: str = "previous", prefix: str | None = None,
-             flag: str | None = None) -> DataFrame:
-    """Attach the ``values`` of the row just before (or after) each row.
+def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
+               previous: Sequence[str] = (), following: Sequence[str] = (), keep_bucket: str | None = None
+               ) -> DataFrame:
+    """Attach values of the row just before and the row just after each row.
 
     ``keys`` name a sequence and ``order`` sorts it ascending with NULLs first.
     ``bucket`` must not decrease along that order (for example the UTC day of
-    the first order column). Adds ``<prefix><value>`` columns and a boolean
-    ``flag`` telling whether a neighbour exists at all.
+    the first order column). Adds ``prev_<c>`` for ``c`` in ``previous``,
+    ``next_<c>`` for ``c`` in ``following``, and the flags ``has_prev`` and
+    ``has_next``.
+
+    One small aggregation gives each (key, bucket) its first and last row; a
+    window over those (one row per bucket of a key) hands every bucket the last
+    row of the bucket before and the first row of the bucket after as carry
+    rows, and one window per (key, bucket) over rows plus carries computes both
+    neighbours. With ``keep_bucket`` the bucket column stays under that name,
+    so a later grouping on it reuses the window's partitioning.
     """
-    if direction not in ("previous", "next"):
-        raise ValueError("direction must be 'previous' or 'next'")
-    before = direction == "previous"
-    prefix = prefix if prefix is not None else ("prev_" if before else "next_")
-    flag = flag or ("has_prev" if before else "has_next")
-    keys, order, values = list(keys), list(order), list(values)
-
+    keys, order = list(keys), list(order)
+    previous, following = list(previous), list(following)
+    values = list(dict.fromkeys(previous + following))
     d = df.withColumn(_BUCKET, bucket)
-    edge_agg = F.max if before else F.min
-    edges = d.groupBy(*keys, _BUCKET).agg(edge_agg(_edge_struct(order, values)).alias("edge"))
+    edges = d.groupBy(*keys, _BUCKET).agg(F.min(_edge_struct(order, values)).alias("first_"),
+                                          F.max(_edge_struct(order, values)).alias("last_"))
     across = Window.partitionBy(*keys).orderBy(_BUCKET)
-    shifted = F.lag("edge").over(across) if before else F.lead("edge").over(across)
-    carry = (
-        edges.withColumn("edge", shifted)
-        .where(F.col("edge").isNotNull())
-        .select(*keys, _BUCKET, *[F.col("edge")[f"v{i}"].alias(c) for i, c in enumerate(values)],
-                F.lit(True).alias(_CARRY))
-    )
-    rows = d.withColumn(_CARRY, F.lit(False))
-    u = rows.unionByName(carry, allowMissingColumns=True)
-
-    carry_first = F.col(_CARRY).desc() if before else F.col(_CARRY).asc()
-    within = Window.partitionBy(*keys, _BUCKET).orderBy(carry_first, *[F.col(c).asc_nulls_first() for c in order])
-    pick = F.lag if before else F.lead
-    u = u.withColumns({f"{prefix}{c}": pick(c).over(within) for c in values})
-    u = u.withColumn(flag, pick(F.lit(1)).over(within).isNotNull())
-    return u.where(~F.col(_CARRY)).drop(_CARRY, _BUCKET)
+    edges = edges.select(*keys, _BUCKET, F.lag("last_").over(across).alias("before_"),
+                         F.lead("first_").over(across).alias("after_"))
+
+    def carries(edge: str, rank: int) -> DataFrame:
+        return (edges.where(F.col(edge).isNotNull())
+                .select(*keys, _BUCKET, *[F.col(edge)[f"v{i}"].alias(c) for i, c in enumerate(values)],
+                        F.lit(rank).alias(_CARRY)))
+
+    u = d.withColumn(_CARRY, F.lit(1))
+    if previous:
+        u = u.unionByName(carries("before_", 0), allowMissingColumns=True)
+    if following:
+        u = u.unionByName(carries("after_", 2), allowMissingColumns=True)
+    within = Window.partitionBy(*keys, _BUCKET).orderBy(F.col(_CARRY), *[F.col(c).asc_nulls_first() for c in order])
+    cols = {f"prev_{c}": F.lag(c).over(within) for c in previous}
+    cols.update({f"next_{c}": F.lead(c).over(within) for c in following})
+    if previous:
+        cols["has_prev"] = F.lag(F.lit(1)).over(within).isNotNull()
+    if following:
+        cols["has_next"] = F.lead(F.lit(1)).over(within).isNotNull()
+    u = u.withColumns(cols).where(F.col(_CARRY) == 1).drop(_CARRY)
+    return u.withColumnRenamed(_BUCKET, keep_bucket) if keep_bucket else u.drop(_BUCKET)
+
+
+def adjacent(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
+             bucket: Column, direction: str = "previous", keep_bucket: str | None = None) -> DataFrame:
+    """:func:`neighbours` in one direction: ``prev_<c>``/``has_prev`` or ``next_<c>``/``has_next``."""
+    if direction not in ("previous", "next"):
+        raise ValueError("direction must be 'previous' or 'next'")
+    if direction == "previous":
+        return neighbours(df, keys, order, bucket, previous=values, keep_bucket=keep_bucket)
+    return neighbours(df, keys, order, bucket, following=values, keep_bucket=keep_bucket)
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, bucket: Column,
                 out: str) -> DataFrame:
     """Inclusive running total of ``value`` along each key's order.
 
-    Within a bucket the window sums rows up to the current one; the totals of
-    all earlier buckets of the key come from a per-bucket table, so the running
-    state never requires a whole key in one task.
+    Within a bucket the window sums rows up to the current one; the total of
+    all earlier buckets of the key enters as a carry row placed first in the
+    bucket, computed from a per-bucket table, so the running state never
+    needs a whole key in one task.
     """
     keys, order = list(keys), list(order)
     d = df.withColumn(_BUCKET, bucket)
     totals = d.groupBy(*keys, _BUCKET).agg(F.sum(value).alias("bucket_total"))
     earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, _BUCKET, F.coalesce(F.sum("bucket_total").over(earlier), F.lit(0)).alias("offset_"))
-    within = (Window.partitionBy(*keys, _BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    carry = totals.select(*keys, _BUCKET, F.sum("bucket_total").over(earlier).alias(value)) \
+        .where(F.col(value).isNotNull()).withColumn(_CARRY, F.lit(0))
+    u = d.withColumn(_CARRY, F.lit(1)).unionByName(carry, allowMissingColumns=True)
+    within = (Window.partitionBy(*keys, _BUCKET).orderBy(F.col(_CARRY), *[F.col(c).asc_nulls_first() for c in order])
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    d = d.join(offsets, [*keys, _BUCKET], "left")
-    d = d.withColumn(out, F.col("offset_") + F.sum(value).over(within))
-    return d.drop("offset_", _BUCKET)
+    u = u.withColumn(out, F.sum(value).over(within))
+    return u.where(F.col(_CARRY) == 1).drop(_CARRY, _BUCKET)
 
 
 def running_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, bucket: Column,

@@ -20,7 +20,9 @@ from stationflow.functions.times import (
     utc_midnight_micros, utc_unix_date,
 )
 from stationflow.operators.latest import last_per_key
-from stationflow.operators.sequence import WEIGHT, adjacent, collapse_copies, running_last, running_sum
+from stationflow.operators.sequence import (
+    WEIGHT, adjacent, collapse_copies, neighbours, running_last, running_sum,
+)
 from stationflow.plans.marts import AS_OF, _pairs, _ratio_terms
 from stationflow.plans.staging import STAGE_SQL, staged_lake
 
@@ -169,8 +171,8 @@ def empty_full_episodes(staged: DataFrame) -> DataFrame:
     (no free docks); a NULL count ends a run."""
     seq_order = ORDER + TIEBREAK
     rows = _distinct_rows(staged)
-    rows = adjacent(rows, STATION, seq_order, ["free_bikes", "empty_slots"], day_bucket())
-    rows = adjacent(rows, STATION, seq_order, ["timestamp"], day_bucket(), direction="next")
+    rows = neighbours(rows, STATION, seq_order, day_bucket(), previous=["free_bikes", "empty_slots"],
+                      following=["timestamp"])
     out = None
     for kind, c in (("empty", "free_bikes"), ("full", "empty_slots")):
         inside = F.coalesce(F.col(c) == 0, F.lit(False))

@@ -125,7 +125,8 @@ FROM ranked WHERE rn = 1
 
 # --------------------------------------------------------------------------- M4
 
-def _pairs(staged: DataFrame, keys: Sequence[str], extra: Sequence[str], bucket) -> DataFrame:
+def _pairs(staged: DataFrame, keys: Sequence[str], extra: Sequence[str], bucket,
+           keep_bucket: str | None = None) -> DataFrame:
     """Distinct snapshots of each sequence with the bike count of the row before.
 
     Exact copies are folded into one row with a weight; ``self_pairs`` is the
@@ -135,12 +136,12 @@ def _pairs(staged: DataFrame, keys: Sequence[str], extra: Sequence[str], bucket)
     order = [c for c in st.SNAPSHOT_ORDER + st.SNAPSHOT_TIEBREAK if c not in keys]
     cols = list(dict.fromkeys([*keys, *order, *extra]))
     distinct = collapse_copies(staged.select(*cols), cols)
-    paired = adjacent(distinct, keys, order, ["free_bikes"], bucket)
+    paired = adjacent(distinct, keys, order, ["free_bikes"], bucket, keep_bucket=keep_bucket)
     rentals, returns = st.falls_and_rises(F.col("prev_free_bikes"), F.col("free_bikes"))
     real_pair = F.col("has_prev") & F.col("prev_free_bikes").isNotNull()
     self_pairs = F.when(F.col("free_bikes").isNotNull(), F.col(WEIGHT) - 1).otherwise(F.lit(0))
     return paired.select(
-        *cols,
+        *cols, *([keep_bucket] if keep_bucket else []),
         F.when(real_pair, rentals).otherwise(F.lit(0)).alias("rentals"),
         F.when(real_pair, returns).otherwise(F.lit(0)).alias("returns"),
         (F.when(real_pair, 1).otherwise(0) + self_pairs).alias("pairs"),
@@ -155,10 +156,12 @@ def station_velocity(staged: DataFrame, station_key: Sequence[str] = ("station_i
     UTC day. Rows without a previous count are dropped.
     """
     keys = list(station_key)
-    pairs = _pairs(staged, keys, [], utc_midnight("timestamp"))
+    # The sequence is split by UTC day, which is also the mart's date: grouping
+    # on the kept bucket column reuses the window's partitioning.
+    pairs = _pairs(staged, keys, [], utc_midnight("timestamp"), keep_bucket="date")
     return (
         pairs.where(F.col("pairs") > 0)
-        .groupBy("station_id", "name", "city", utc_midnight("timestamp").alias("date"))
+        .groupBy("station_id", "name", "city", "date")
         .agg(F.sum("rentals").alias("estimated_rentals"), F.sum("returns").alias("estimated_returns"))
         .withColumn("total_velocity", F.col("estimated_rentals") + F.col("estimated_returns"))
     )
