@@ -68,11 +68,13 @@ def with_document(fetches: DataFrame) -> DataFrame:
 
 
 def rejection_reason(doc_col: str = "doc", net_col: str = "net") -> Column:
+    """Why a fetch is rejected, or NULL when it is valid. A failed fetch keeps
+    its landed error text."""
     net = F.col(net_col)
+    status = F.col("http_status")
     return (
-        F.when(F.col("error").isNotNull(), F.col("error"))
-        .when(F.col("http_status").isNull(), F.lit("no response"))
-        .when(F.col("http_status") != 200, F.concat(F.lit("HTTP status "), F.col("http_status").cast("string")))
+        F.when(status.isNull(), F.coalesce(F.col("error"), F.lit("no response")))
+        .when(status != 200, F.coalesce(F.col("error"), F.concat(F.lit("HTTP status "), status.cast("string"))))
         .when(F.col("body").isNull(), F.lit("empty body"))
         .when(F.col(doc_col).isNull(), F.lit("body is not JSON"))
         .when(~P.is_object(net), F.lit("no network object in body"))
