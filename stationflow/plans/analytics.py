@@ -638,13 +638,18 @@ def rebalancing_transfer_plan(staged: DataFrame, target_fill: float = 0.5) -> Da
 # --------------------------------------------------------------------------- learned personas
 
 def hourly_fill_profiles(staged: DataFrame) -> DataFrame:
-    """Per station: mean fill (bikes / capacity) for each weekday hour and weekend hour."""
+    """Per station: mean fill (bikes / capacity) for each weekday hour and weekend hour.
+
+    Only snapshots with a known count and a positive capacity count; an hour
+    without any takes the station's overall mean fill.
+    """
     from stationflow.functions.times import utc_day_of_week
 
     fill = F.try_divide(F.col("free_bikes").cast("double"), F.col("slots").cast("double"))
     weekend = utc_day_of_week("timestamp").isin(0, 6)
     slot = F.when(weekend, 24).otherwise(0) + utc_hour("timestamp")
-    per = staged.where(F.col("slots") > 0).select(*STATION, slot.alias("slot"), fill.alias("fill")) \
+    known = staged.where((F.col("slots") > 0) & F.col("free_bikes").isNotNull())
+    per = known.select(*STATION, slot.alias("slot"), fill.alias("fill")) \
         .groupBy(*STATION, "slot").agg(F.avg("fill").alias("fill"))
     overall = per.groupBy(*STATION).agg(F.avg("fill").alias("mean_fill"),
                                         F.map_from_entries(F.collect_list(F.struct("slot", "fill"))).alias("m"))
