@@ -5,7 +5,7 @@ Fields are then read with ``try_variant_get`` and their JSON types are told
 apart with ``schema_of_variant``: a field that is missing is SQL NULL, a JSON
 ``null`` has type ``VOID``, and the text ``"12"`` (``STRING``) stays apart
 from the number ``12`` (``BIGINT``). Checks over station and vehicle lists use
-higher-order functions (``forall``, ``transform``), so a document is judged
+higher-order functions (``forall``, ``transform``), so a document is assessed
 inside its own row, without exploding or shuffling it.
 """
 

@@ -876,3 +876,24 @@ SELECT city, date_trunc('hour', "timestamp") AS window_start,
        count(*) AS snapshots, count(DISTINCT station_id) AS stations, avg(free_bikes) AS avg_free_bikes
 FROM staged GROUP BY 1, 2, 3
 """
+
+
+def weekly_active_stations(staged: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct reporting stations per city and ISO week (Monday start),
+    merged from the daily sketches."""
+    days = utc_unix_date("date")
+    monday = days - F.pmod(days + F.lit(3), F.lit(7))
+    daily = daily_station_sketches(staged, lg_k).withColumn("week_start", F.date_from_unix_date(monday))
+    return merge_station_sketches(daily, by=("city", "week_start"))
+
+
+def availability_alerts_job(spark, dataset_dir):
+    return availability_alerts(_staged(spark, dataset_dir))
+
+
+def hourly_city_windows_job(spark, dataset_dir):
+    return hourly_city_windows(_staged(spark, dataset_dir))
+
+
+def weekly_active_stations_job(spark, dataset_dir):
+    return weekly_active_stations(_staged(spark, dataset_dir))

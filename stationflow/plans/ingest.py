@@ -3,11 +3,11 @@
 The steps, each a DataFrame function:
 
 1. ``select_networks``   keep fetches of an allow-list of networks
-2. ``judge_fetches``     parse each body once and judge the fetch valid or
+2. ``assess_fetches``     parse each body once and decide whether the fetch is valid or
                          rejected; one bad station or vehicle rejects the
                          whole document
 3. ``flatten_stations``  one normalized snapshot per station of a valid fetch
-4. ``check_snapshots``   the station table's contract: refused rows carry
+4. ``check_snapshots``   the station table's rules: refused rows carry
                          sorted reason codes and go to quarantine
 5. ``new_snapshots``     first write wins on (city, station_id, timestamp),
                          within the batch and against the stored table
@@ -82,15 +82,15 @@ def rejection_reason(doc_col: str = "doc", net_col: str = "net") -> Column:
     )
 
 
-def judge_fetches(fetches: DataFrame) -> DataFrame:
+def assess_fetches(fetches: DataFrame) -> DataFrame:
     """Each fetch with ``valid`` and ``error`` (NULL when valid), plus its parsed document."""
-    judged = with_document(fetches).withColumn("reason", rejection_reason())
-    return judged.withColumn("valid", F.col("reason").isNull())
+    assessed = with_document(fetches).withColumn("reason", rejection_reason())
+    return assessed.withColumn("valid", F.col("reason").isNull())
 
 
 def validate_feed_payloads(fetches: DataFrame) -> DataFrame:
     """One row per fetch: fetch_id, network, valid, error."""
-    return judge_fetches(fetches).select("fetch_id", "network", "valid", F.col("reason").alias("error"))
+    return assess_fetches(fetches).select("fetch_id", "network", "valid", F.col("reason").alias("error"))
 
 
 def parse_feed_documents(fetches: DataFrame) -> DataFrame:
@@ -128,9 +128,9 @@ FLAT_COLUMNS = ["fetch_id", "position", "station_id", "name", "latitude", "longi
                 "empty_slots", "slots", "ingestion_timestamp", "city", "extra", "timestamp_text", "timestamp"]
 
 
-def flatten_judged(judged: DataFrame) -> DataFrame:
+def flatten_assessed(assessed: DataFrame) -> DataFrame:
     """Snapshots of the valid fetches, keeping run_at, ordinal and page for ordering."""
-    valid = judged.where("valid")
+    valid = assessed.where("valid")
     exploded = valid.select(
         "fetch_id", "run_at", "ordinal", "page", "fetched_at",
         F.try_variant_get(F.col("net"), "$.location.city", "string").alias("city"),
@@ -161,7 +161,7 @@ def flatten_judged(judged: DataFrame) -> DataFrame:
 
 def flatten_feed_stations(fetches: DataFrame) -> DataFrame:
     """One normalized snapshot per station of every valid fetch, in list order."""
-    return flatten_judged(judge_fetches(fetches)).select(*FLAT_COLUMNS)
+    return flatten_assessed(assess_fetches(fetches)).select(*FLAT_COLUMNS)
 
 
 # --------------------------------------------------------------------------- 4
@@ -194,7 +194,7 @@ def check_snapshots(flat: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def quarantine_snapshots(fetches: DataFrame) -> DataFrame:
     """Flattened rows the station table would refuse, with their reasons."""
-    _, refused = check_snapshots(flatten_judged(judge_fetches(fetches)))
+    _, refused = check_snapshots(flatten_assessed(assess_fetches(fetches)))
     return refused.select("fetch_id", "position", "station_id", "city", "reasons")
 
 
@@ -224,15 +224,15 @@ def new_snapshots(batch: DataFrame, existing: DataFrame, order: Sequence[str] |
 
 # --------------------------------------------------------------------------- 6
 
-def failure_entries(judged: DataFrame) -> DataFrame:
+def failure_entries(assessed: DataFrame) -> DataFrame:
     """One log entry per rejected fetch: network, error, timestamp (ISO-8601 UTC text)."""
-    return judged.where(~F.col("valid")).select(
+    return assessed.where(~F.col("valid")).select(
         "network", F.col("reason").alias("error"), iso_utc_text("fetched_at").alias("timestamp"))
 
 
-def run_summary(judged: DataFrame, flat: DataFrame, refused: DataFrame) -> DataFrame:
+def run_summary(assessed: DataFrame, flat: DataFrame, refused: DataFrame) -> DataFrame:
     """Per run: networks that succeeded and failed, stations extracted, rows quarantined."""
-    fetch_counts = judged.groupBy("run_at").agg(
+    fetch_counts = assessed.groupBy("run_at").agg(
         F.count_if("valid").alias("networks_ok"), F.count_if(~F.col("valid")).alias("networks_failed"))
     station_counts = flat.groupBy("run_at").agg(F.count(F.lit(1)).alias("stations"))
     refused_counts = refused.groupBy("run_at").agg(F.count(F.lit(1)).alias("rows_quarantined"))
@@ -243,14 +243,14 @@ def run_summary(judged: DataFrame, flat: DataFrame, refused: DataFrame) -> DataF
 
 
 def ingest_failure_log(fetches: DataFrame) -> DataFrame:
-    return failure_entries(judge_fetches(fetches))
+    return failure_entries(assess_fetches(fetches))
 
 
 def ingest_run_summary(fetches: DataFrame) -> DataFrame:
-    judged = judge_fetches(fetches)
-    flat = flatten_judged(judged)
+    assessed = assess_fetches(fetches)
+    flat = flatten_assessed(assessed)
     _, refused = check_snapshots(flat)
-    return run_summary(judged, flat, refused)
+    return run_summary(assessed, flat, refused)
 
 
 class IngestPaths:
@@ -279,21 +279,21 @@ def ingest(spark: SparkSession, fetches: DataFrame, paths: IngestPaths) -> DataF
     what is returned is exactly what was appended, and the anti-join against
     the stored table makes a rerun append nothing.
     """
-    judged = judge_fetches(fetches).drop("body")
-    judged.persist()
+    assessed = assess_fetches(fetches).drop("body")
+    assessed.persist()
     try:
-        flat = flatten_judged(judged)
+        flat = flatten_assessed(assessed)
         accepted, refused = check_snapshots(flat)
-        failure_entries(judged).write.mode("append").json(paths.failure_log)
+        failure_entries(assessed).write.mode("append").json(paths.failure_log)
         refused.select("fetch_id", "position", "station_id", "city", "reasons", "run_at") \
             .write.mode("append").parquet(paths.quarantine)
-        run_summary(judged, flat, refused).write.mode("append").parquet(paths.summary)
+        run_summary(assessed, flat, refused).write.mode("append").parquet(paths.summary)
         batch = accepted.select(*schemas.STATION_COLUMNS, *BATCH_ORDER)
         fresh = new_snapshots(batch, read_stations(spark, paths.station_table))
         run_dir = os.path.join(paths.runs, uuid.uuid4().hex)
         fresh.write.parquet(run_dir)
     finally:
-        judged.unpersist()
+        assessed.unpersist()
     appended = read_stations(spark, run_dir)
     appended.write.mode("append").parquet(paths.station_table)
     return read_stations(spark, run_dir)
@@ -320,7 +320,7 @@ CATALOG_COLUMNS = ["catalog_id", "position", "network_id", "name", "href", "comp
                    "latitude", "longitude", "gbfs_href", "ebikes"]
 
 
-def judge_catalogs(catalogs: DataFrame) -> DataFrame:
+def assess_catalogs(catalogs: DataFrame) -> DataFrame:
     """Catalog fetches with ``valid``: a 'networks' list whose every entry is valid."""
     doc = P.parse("body")
     d = catalogs.withColumn("doc", doc)
@@ -331,7 +331,7 @@ def judge_catalogs(catalogs: DataFrame) -> DataFrame:
 
 def flatten_catalogs(catalogs: DataFrame) -> DataFrame:
     """One row per listed network of each valid catalog document, in order."""
-    judged = judge_catalogs(catalogs).where("valid")
+    assessed = assess_catalogs(catalogs).where("valid")
     e = F.col("e")
 
     def text(path):
@@ -339,7 +339,7 @@ def flatten_catalogs(catalogs: DataFrame) -> DataFrame:
         return F.when(P.is_text(x), F.try_variant_get(x, "$", "string"))
 
     ebikes = P.field(e, "$.ebikes")
-    return judged.select("catalog_id", F.posexplode("entries").alias("position", "e")).select(
+    return assessed.select("catalog_id", F.posexplode("entries").alias("position", "e")).select(
         "catalog_id", "position",
         text("$.id").alias("network_id"), text("$.name").alias("name"), text("$.href").alias("href"),
         P.as_text_list(P.field(e, "$.company")).alias("companies"),
@@ -360,7 +360,7 @@ def catalog_changes(catalogs: DataFrame) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    docs = judge_catalogs(catalogs).where("valid").select("catalog_id", "fetched_at")
+    docs = assess_catalogs(catalogs).where("valid").select("catalog_id", "fetched_at")
     prev = docs.withColumn("prev_id", F.lag("catalog_id").over(Window.orderBy("fetched_at", "catalog_id"))) \
         .where(F.col("prev_id").isNotNull()).select("catalog_id", "prev_id")
     entries = flatten_catalogs(catalogs).where(F.col("network_id").isNotNull()) \
@@ -379,10 +379,10 @@ def catalog_changes(catalogs: DataFrame) -> DataFrame:
 def network_fetch_health(fetches: DataFrame) -> DataFrame:
     """Daily reliability of each network's feed; a fetch landed twice counts once."""
     once = fetches.dropDuplicates(["fetch_id"])
-    judged = judge_fetches(once)
+    assessed = assess_fetches(once)
     status = F.col("http_status")
     return (
-        judged.groupBy("network", utc_date("run_at").alias("day"))
+        assessed.groupBy("network", utc_date("run_at").alias("day"))
         .agg(F.count(F.lit(1)).alias("fetches"),
              F.count_if(status.isNull()).alias("timeouts"),
              F.count_if(status.isNotNull() & (status != 200)).alias("http_errors"),

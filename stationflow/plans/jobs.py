@@ -172,6 +172,6 @@ def _row_counts_sql(label: str) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-# DuckDB: one row per mart with the row count of its reference statement.
+# DuckDB: one row per mart with the row count of its DuckDB statement.
 MART_ROW_COUNTS_SQL = _row_counts_sql("mart")
 PUBLISHED_ROW_COUNTS_SQL = _row_counts_sql("table_name")

@@ -348,12 +348,12 @@ def maintain_station_ingest(stream: DataFrame, paths: I.IngestPaths, available_n
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        judged = I.judge_fetches(batch).drop("body").persist()
+        assessed = I.assess_fetches(batch).drop("body").persist()
         try:
-            flat = I.flatten_judged(judged)
+            flat = I.flatten_assessed(assessed)
             accepted, refused = I.check_snapshots(flat)
             bid = F.lit(batch_id).cast("long")
-            overwrite_partitions(I.failure_entries(judged).withColumn("batch_id", bid), paths.failure_log,
+            overwrite_partitions(I.failure_entries(assessed).withColumn("batch_id", bid), paths.failure_log,
                                  ["batch_id"])
             overwrite_partitions(refused.select("fetch_id", "position", "station_id", "city", "reasons", "run_at")
                                  .withColumn("batch_id", bid), paths.quarantine, ["batch_id"])
@@ -361,7 +361,7 @@ def maintain_station_ingest(stream: DataFrame, paths: I.IngestPaths, available_n
             fresh = I.new_snapshots(accepted.select(*schemas.STATION_COLUMNS, *I.BATCH_ORDER), stored)
             fresh = materialize(fresh.withColumn("batch_id", bid), f"{paths.runs}/fresh")
         finally:
-            judged.unpersist()
+            assessed.unpersist()
         overwrite_partitions(fresh, paths.station_table, ["batch_id"])
 
     return run_stream(stream, handle, f"{paths.runs}/checkpoint", available_now)

@@ -1,4 +1,4 @@
-"""Analytics without reference SQL, checked by brute force, by bounds or by held-out error."""
+"""Analytics without a DuckDB statement, checked by brute force, by bounds or by held-out error."""
 
 from __future__ import annotations
 
@@ -179,3 +179,17 @@ def test_persona_clusters_cover_every_station(spark, staged):
     with_capacity = staged.where("slots > 0 AND free_bikes IS NOT NULL").select("city", "station_id").distinct().count()
     assert len(rows) == with_capacity
     assert {r.persona for r in rows} <= {"Leisure", "Commuter origin", "Commuter destination", "Steady"}
+
+
+def test_weekly_sketches_within_bound(spark, staged):
+    from stationflow.functions.times import utc_unix_date
+
+    days = utc_unix_date("timestamp")
+    week = F.date_from_unix_date(days - F.pmod(days + F.lit(3), F.lit(7)))
+    exact = {(r.city, r.w): r.n for r in staged.groupBy("city", week.alias("w"))
+             .agg(F.count_distinct("station_id").alias("n")).collect()}
+    got = {(r.city, r.week_start): r.estimated_stations for r in A.weekly_active_stations(staged).collect()}
+    assert set(got) == set(exact)
+    for k, n in exact.items():
+        assert abs(got[k] - n) <= 0.05 * n, k
+    assert all(w.weekday() == 0 for _, w in got)

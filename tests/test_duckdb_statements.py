@@ -51,7 +51,7 @@ PAIRS = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_query_matches_reference_sql(spark, name, scale):
+def test_query_matches_its_duckdb_statement(spark, name, scale):
     job, sql = PAIRS[name]
     d = dataset(scale)
     assert_same_rows(rows_of_spark(job(spark, d)), rows_of_duckdb(sql, d))

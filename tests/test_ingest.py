@@ -181,15 +181,15 @@ def test_flattening_matches_the_rules(spark, landed):
 
 def test_valid_and_rejected_add_up(spark, landed):
     _, fetches = landed
-    judged = I.validate_feed_payloads(fetches)
-    assert judged.count() == fetches.count()
-    assert judged.where("valid").count() + judged.where("NOT valid").count() == fetches.count()
-    assert I.ingest_failure_log(fetches).count() == judged.where("NOT valid").count()
+    assessed = I.validate_feed_payloads(fetches)
+    assert assessed.count() == fetches.count()
+    assert assessed.where("valid").count() + assessed.where("NOT valid").count() == fetches.count()
+    assert I.ingest_failure_log(fetches).count() == assessed.where("NOT valid").count()
 
 
 def test_quarantine_and_accepted_add_up(spark, landed):
     _, fetches = landed
-    flat = I.flatten_judged(I.judge_fetches(fetches))
+    flat = I.flatten_assessed(I.assess_fetches(fetches))
     accepted, refused = I.check_snapshots(flat)
     assert accepted.count() + refused.count() == flat.count()
     for r in refused.collect():
