@@ -586,53 +586,47 @@ def rebalancing_transfer_plan(staged: DataFrame, target_fill: float = 0.5) -> Da
     """Truck moves within each city from stations above a target fill to stations below it.
 
     Using each station's latest snapshot, a station with more bikes than
-    ``target_fill`` of its capacity has a surplus, one with fewer has a
-    deficit. Donors (largest surplus first) and receivers (largest deficit
-    first) are laid on two cumulative scales per city; every stretch where a
-    donor's interval overlaps a receiver's becomes one move of that many
-    bikes. Moves never exceed a donor's surplus or a receiver's deficit, and
-    the total moved is the smaller of a city's total surplus and deficit.
+    ``target_fill`` of its capacity has a surplus, one with fewer a deficit.
+    Donors (largest surplus first) and receivers (largest deficit first) are
+    laid end to end on two scales per city; each stretch of the scale between
+    consecutive interval starts lies in exactly one donor and one receiver
+    interval and becomes a move of that many bikes. A single ordered sweep per
+    city finds them (the donor and receiver covering a point are the last
+    ones starting at or before it), so the work is linear in the number of
+    stations. Moves never exceed a donor's surplus or a receiver's deficit and
+    add up to the smaller of the city's total surplus and deficit.
     """
     latest = last_per_key(staged, STATION, ORDER + TIEBREAK, ["free_bikes", "slots", "latitude", "longitude"])
     latest = latest.where(F.col("free_bikes").isNotNull() & F.col("slots").isNotNull() & (F.col("slots") > 0))
     target = F.round(F.col("slots") * F.lit(target_fill)).cast("long")
-    gap = F.col("free_bikes").cast("long") - target
-    need = latest.withColumn("gap", gap)
+    need = latest.withColumn("gap", F.col("free_bikes").cast("long") - target)
 
-    def side(df, amount, role):
+    def side(amount, role, kind):
         w = Window.partitionBy("city").orderBy(F.col("amount").desc(), "station_id") \
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        s = df.where(amount > 0).select("city", "station_id", "latitude", "longitude", amount.alias("amount"))
-        s = s.withColumn("hi", F.sum("amount").over(w)).withColumn("lo", F.col("hi") - F.col("amount"))
-        return s.select("city", *[F.col(c).alias(f"{role}_{c}") for c in
-                                  ("station_id", "latitude", "longitude", "lo", "hi")])
-
-    donors = side(need, F.col("gap"), "from")
-    takers = side(need, -F.col("gap"), "to")
-    # Every boundary of either scale starts a stretch; each stretch lies in one
-    # donor interval and one receiver interval.
-    cuts = donors.select("city", F.col("from_lo").alias("p")).unionByName(
-        takers.select("city", F.col("to_lo").alias("p"))).distinct()
-    ends = Window.partitionBy("city").orderBy("p")
-    stretch = cuts.withColumn("q", F.lead("p").over(ends))
-    d_total = donors.groupBy("city").agg(F.max("from_hi").alias("dt"))
-    t_total = takers.groupBy("city").agg(F.max("to_hi").alias("tt"))
-    stretch = stretch.join(d_total, "city").join(t_total, "city") \
-        .withColumn("q", F.least(F.coalesce("q", F.least("dt", "tt")), F.least("dt", "tt"))) \
-        .where(F.col("q") > F.col("p"))
-    s_, d_, t_ = stretch.alias("s"), donors.alias("d"), takers.alias("t")
-    m = s_.join(d_, (F.col("s.city") == F.col("d.city")) & (F.col("d.from_lo") <= F.col("s.p"))
-                & (F.col("s.p") < F.col("d.from_hi"))) \
-        .join(t_, (F.col("s.city") == F.col("t.city")) & (F.col("t.to_lo") <= F.col("s.p"))
-              & (F.col("s.p") < F.col("t.to_hi"))) \
-        .select(F.col("s.city").alias("city"), "s.p", "s.q", "d.from_station_id", "d.from_latitude",
-                "d.from_longitude", "t.to_station_id", "t.to_latitude", "t.to_longitude")
-    moves = m.groupBy("city", "from_station_id", "to_station_id").agg(
-        F.sum(F.col("q") - F.col("p")).alias("bikes"),
-        F.first("from_latitude").alias("flat"), F.first("from_longitude").alias("flon"),
-        F.first("to_latitude").alias("tlat"), F.first("to_longitude").alias("tlon"))
-    return moves.select("city", "from_station_id", "to_station_id", F.col("bikes").cast("long").alias("bikes"),
-                        haversine_m("flat", "flon", "tlat", "tlon").alias("distance_m"))
+        s = need.where(amount > 0).select("city", "station_id", "latitude", "longitude", amount.alias("amount"))
+        s = s.withColumn("hi", F.sum("amount").over(w))
+        return s.select("city", (F.col("hi") - F.col("amount")).alias("p"), "hi", F.lit(kind).alias("kind"),
+                        F.struct(F.col("station_id").alias("id"), "latitude", "longitude").alias(role))
+
+    donors, takers = side(F.col("gap"), "src", 0), side(-F.col("gap"), "dst", 1)
+    totals = donors.groupBy("city").agg(F.max("hi").alias("dt")) \
+        .join(takers.groupBy("city").agg(F.max("hi").alias("tt")), "city")
+    events = donors.unionByName(takers, allowMissingColumns=True)
+    sweep = Window.partitionBy("city").orderBy("p", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    events = events.select("city", "p", "kind", F.last("src", ignorenulls=True).over(sweep).alias("src"),
+                           F.last("dst", ignorenulls=True).over(sweep).alias("dst"))
+    cuts = events.groupBy("city", "p").agg(F.max(F.struct("kind", "src", "dst")).alias("c"))
+    cuts = cuts.join(totals, "city").withColumn("end", F.least("dt", "tt"))
+    q = F.coalesce(F.lead("p").over(Window.partitionBy("city").orderBy("p")), F.col("end"))
+    stretch = cuts.withColumn("q", F.least(q, F.col("end"))) \
+        .where((F.col("q") > F.col("p")) & F.col("c.src").isNotNull() & F.col("c.dst").isNotNull())
+    moves = stretch.groupBy("city", F.col("c.src").alias("src"), F.col("c.dst").alias("dst")).agg(
+        F.sum(F.col("q") - F.col("p")).alias("bikes"))
+    return moves.select("city", F.col("src.id").alias("from_station_id"), F.col("dst.id").alias("to_station_id"),
+                        F.col("bikes").cast("long").alias("bikes"),
+                        haversine_m(F.col("src.latitude"), F.col("src.longitude"), F.col("dst.latitude"),
+                                    F.col("dst.longitude")).alias("distance_m"))
 
 
 # --------------------------------------------------------------------------- learned personas

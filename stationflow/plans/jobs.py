@@ -44,10 +44,13 @@ def stage_into_table(spark: SparkSession, raw: DataFrame, database: str) -> Data
     load that wrote them and partitioned by UTC event date. Returns the rows
     of this load as stored.
     """
+    from stationflow.plans.staging import staging_mark
+
     name = f"`{database}`.`{STAGING_TABLE}`"
     mark = None
     if table_exists(spark, f"{database}.{STAGING_TABLE}"):
-        mark = spark.table(name).agg(F.max("timestamp")).first()[0]
+        location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()[1]
+        mark = staging_mark(spark, location)
     load_id = uuid.uuid4().hex
     batch = new_since_mark(stage(raw), mark)
     (batch.withColumn("load_id", F.lit(load_id)).withColumn("event_date", utc_date("timestamp"))

@@ -57,12 +57,35 @@ def stage_lake_rows(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 
 def high_water_mark(target: DataFrame | None):
-    """The greatest ``timestamp`` of the staging table, or None when it is missing or empty."""
+    """The greatest ``timestamp`` of a staged DataFrame, or None when it is empty."""
     if target is None:
         return None
     return target.agg(F.max("timestamp").alias("m")).first()["m"]
 
 
+def latest_partition(spark: SparkSession, table_dir: str, column: str = "event_date") -> str | None:
+    """The greatest ``column=value`` folder name under ``table_dir`` (file listing only)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+    values = sorted(n.split("=", 1)[1] for n in names if n.startswith(f"{column}="))
+    return values[-1] if values else None
+
+
+def staging_mark(spark: SparkSession, table_dir: str):
+    """The staging table's latest ``timestamp``, read from its newest event-date
+    folder only: a row's event date is the UTC date of its timestamp, so the
+    greatest one lies there. None when the table is missing or empty."""
+    newest = latest_partition(spark, table_dir)
+    if newest is None:
+        return None
+    part = spark.read.schema(schemas.STAGED).parquet(f"{table_dir.rstrip('/')}/event_date={newest}")
+    return high_water_mark(part)
+
+
 def new_since_mark(staged: DataFrame, mark) -> DataFrame:
     """Staged rows strictly newer than ``mark``; all rows when there is no mark.
 
@@ -100,7 +123,7 @@ def load_incremental(spark: SparkSession, staged: DataFrame, staging_dir: str) -
     only once a write has committed; a failed run leaves it where it was. An
     existing but empty table counts as a first run.
     """
-    mark = high_water_mark(read_staging(spark, staging_dir))
+    mark = staging_mark(spark, staging_dir)
     batch = new_since_mark(staged, mark)
     load_id = uuid.uuid4().hex
     append_staging(batch, staging_dir, load_id)

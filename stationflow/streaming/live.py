@@ -369,33 +369,36 @@ def maintain_station_ingest(stream: DataFrame, paths: I.IngestPaths, available_n
 
 # --------------------------------------------------------------------------- replica
 
-REPLICA_BUCKETS = 32
-
-
-def maintain_replica(stream: DataFrame, root: str, buckets: int = REPLICA_BUCKETS, available_now: bool = True):
+def maintain_replica(stream: DataFrame, root: str, available_now: bool = True):
     """Keep a replica of the station table current from its change topic.
 
     The replica stores, per key, its last change by (partition, offset),
-    deletes included as markers, in hash buckets of the key. A batch merges
-    its last change per key into the buckets it touches; merging is a
-    max-by-offset, so repeating a batch changes nothing.
+    deletes included as markers, in folders of the UTC date of the key's
+    snapshot time. Changes concern recent snapshots, so a batch rewrites only
+    the few dates it touches; merging is a max-by-offset, so repeating a
+    batch changes nothing.
     """
     state_dir = f"{root}/replica"
     keys = ["key_city", "key_station_id", "key_timestamp"]
+    from stationflow.functions.times import parse_instant
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         last = C.last_change_per_key(C.decode_changes(batch))
-        last = last.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+        last = last.withColumn("key_date", utc_date(parse_instant("key_timestamp")))
         last = materialize(last, f"{root}/scratch-changes")
-        touched = [r[0] for r in last.select("bucket").distinct().collect()]
+        touched = [r[0] for r in last.select("key_date").distinct().collect()]
         if not touched:
             return
-        stored = read_or_empty(spark, state_dir, last.schema).where(F.col("bucket").isin(touched))
-        merged = last_per_key(last.unionByName(stored), [*keys, "bucket"], ["partition", "offset"],
+        dates = [d for d in touched if d is not None]
+        wanted = F.col("key_date").isin(dates)
+        if len(dates) < len(touched):
+            wanted = wanted | F.col("key_date").isNull()
+        stored = read_or_empty(spark, state_dir, last.schema).where(wanted)
+        merged = last_per_key(last.unionByName(stored), [*keys, "key_date"], ["partition", "offset"],
                               ["partition", "offset", "deleted", "after"])
         merged = materialize(merged.select(*last.columns), f"{root}/scratch-merged")
-        overwrite_partitions(merged, state_dir, ["bucket"])
+        overwrite_partitions(merged, state_dir, ["key_date"])
 
     return run_stream(stream, handle, f"{root}/checkpoint", available_now)
 
