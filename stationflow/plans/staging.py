@@ -131,6 +131,19 @@ def load_incremental(spark: SparkSession, staged: DataFrame, staging_dir: str) -
     return written.where(F.col("load_id") == load_id).select(*schemas.STAGED_COLUMNS)
 
 
+def stage_day_folders(spark: SparkSession, lake_root: str, staging_dir: str) -> DataFrame:
+    """Incrementally stage a day-folder lake (read with its explicit schema) into
+    the staging table at ``staging_dir``; returns the rows this run added."""
+    from stationflow.sources.lake import read_day_folders
+
+    return load_incremental(spark, stage(read_day_folders(spark, lake_root)), staging_dir)
+
+
+def seed_staging(spark: SparkSession, rows: DataFrame, staging_dir: str) -> None:
+    """Start a staging table from already staged rows (for example the station table)."""
+    append_staging(rows.select(*schemas.STAGED_COLUMNS), staging_dir, "seed")
+
+
 def stage_lake_incremental(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Incremental staging of the lake against a staging table seeded from the station table.
 

@@ -24,14 +24,24 @@ DAY_PARTITION_COLUMNS = ["year", "month", "day"]
 
 
 def read_day_folders(spark: SparkSession, root: str, schema: T.StructType = schemas.SNAPSHOT_TEXT) -> DataFrame:
-    """Scan Parquet under three levels of plain date folders (``YYYY/MM/DD``).
+    """Scan every Parquet file under three levels of day folders below ``root``.
 
-    The folder names are not turned into columns; ``lake_folder`` is derived
-    from each file's path.
+    Folders may be plain (``2024/03/01``) or named (``year=2024/month=3/day=1``);
+    either way the folder names do not become columns (the files are looked up
+    recursively, which turns partition discovery off) and ``lake_folder`` is
+    rebuilt from each file's path as ``YYYY/MM/DD``.
     """
-    pattern = os.path.join(root, "*", "*", "*", "*.parquet")
-    df = spark.read.schema(schema).parquet(pattern)
-    folder = F.regexp_extract(F.input_file_name(), r"(\d{4}/\d{2}/\d{2})/[^/]*$", 1)
+    df = spark.read.schema(schema).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet") \
+        .parquet(root)
+    path = F.input_file_name()
+    plain = r"/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]*$"
+    named = r"/year=([0-9]+)/month=([0-9]+)/day=([0-9]+)/[^/]*$"
+
+    def part(i):
+        return F.coalesce(F.nullif(F.regexp_extract(path, plain, i), F.lit("")),
+                          F.nullif(F.regexp_extract(path, named, i), F.lit(""))).cast("int")
+
+    folder = F.format_string("%04d/%02d/%02d", part(1), part(2), part(3))
     return df.withColumn("lake_folder", folder)
 
 

@@ -193,3 +193,38 @@ def test_weekly_sketches_within_bound(spark, staged):
     for k, n in exact.items():
         assert abs(got[k] - n) <= 0.05 * n, k
     assert all(w.weekday() == 0 for _, w in got)
+
+
+def test_scorecard_against_row_walk(spark, staged):
+    from stationflow.functions.station import CITY_STATION_ORDER
+
+    rows = staged.collect()
+    by = collections.defaultdict(list)
+    for r in rows:
+        by[(r.city, r.station_id)].append(r)
+    cut = dt.datetime(2024, 3, 21)
+
+    def key(r):
+        return tuple((getattr(r, c) is not None, getattr(r, c)) for c in CITY_STATION_ORDER)
+
+    got = {(r.city, r.station_id): r for r in A.station_scorecard(staged).collect()}
+    assert set(got) == set(by)
+    for k, seq in by.items():
+        seq.sort(key=key)
+        last = seq[-1]
+        status = "Empty" if last.free_bikes == 0 else "Full" if last.empty_slots == 0 else "Healthy"
+        week = [r for r in seq if r.timestamp >= cut]
+        g = got[k]
+        assert (g.latest_status, g.last_updated) == (status, last.timestamp)
+        assert g.snapshots_7d == (len(week) or None)
+        if week:
+            assert g.percent_empty_7d == pytest.approx(100 * sum(r.free_bikes == 0 for r in week) / len(week))
+        daily = collections.Counter()
+        for prev, cur in zip(seq, seq[1:]):
+            if prev.free_bikes is not None:
+                daily[cur.timestamp.date()] += abs(cur.free_bikes - prev.free_bikes) if cur.free_bikes is not None else 0
+                daily.setdefault(cur.timestamp.date(), 0)
+        if daily:
+            assert g.avg_daily_velocity == pytest.approx(sum(daily.values()) / len(daily))
+        else:
+            assert g.avg_daily_velocity is None

@@ -319,3 +319,115 @@ def test_select_networks(spark):
     assert I.select_networks(fetches, []).count() == 0
     both = I.select_networks(I.select_networks(fetches, ids), ids[1:])
     assert both.count() == I.select_networks(fetches, ids[1:]).count()
+
+
+# --------------------------------------------------------------------------- documents and catalogs
+
+def _text(v):
+    return v if isinstance(v, str) else None
+
+
+def test_parse_documents_matches_the_rules(spark, landed):
+    _, fetches = landed
+    got = {r.fetch_id: tuple(r) for r in I.parse_feed_documents(fetches).collect()}
+    for r in fetches.dropDuplicates(["fetch_id"]).collect():
+        try:
+            doc = json.loads(r.body) if r.body is not None else None
+        except ValueError:
+            doc = None
+        net = doc.get("network") if isinstance(doc, dict) else None
+        if not isinstance(net, dict):
+            assert got[r.fetch_id][1:] == (False,) + (None,) * 10
+            continue
+        loc = net.get("location") if isinstance(net.get("location"), dict) else {}
+        comp = net.get("company")
+        companies = [comp] if isinstance(comp, str) else comp if isinstance(comp, list) else None
+        st = net.get("stations")
+        veh = net.get("vehicles", MISSING)
+        n_veh = 0 if veh is MISSING or veh is None else (len(veh) if isinstance(veh, list) else None)
+        eb = net.get("ebikes")
+        want = (r.fetch_id, True, _text(net.get("id")), _text(net.get("name")), _text(loc.get("city")),
+                _text(loc.get("country")), companies, float(loc["latitude"]) if "latitude" in loc else None,
+                float(loc["longitude"]) if "longitude" in loc else None, eb if isinstance(eb, bool) else None,
+                len(st) if isinstance(st, list) else None, n_veh)
+        assert got[r.fetch_id] == want
+
+
+def catalog_entries_by_rule(body):
+    try:
+        doc = json.loads(body)
+    except ValueError:
+        return None
+    nets = doc.get("networks") if isinstance(doc, dict) else None
+    if not isinstance(nets, list):
+        return None
+    out = []
+    for n in nets:
+        if not isinstance(n, dict):
+            return None
+        loc = n.get("location")
+        comp = n.get("company", MISSING)
+        ok = (isinstance(n.get("id"), str) and isinstance(n.get("name"), str) and isinstance(n.get("href"), str)
+              and (isinstance(comp, str) or (isinstance(comp, list) and all(isinstance(c, str) for c in comp)))
+              and isinstance(loc, dict) and isinstance(loc.get("city"), str) and isinstance(loc.get("country"), str)
+              and is_num(loc.get("latitude", MISSING)) and is_num(loc.get("longitude", MISSING))
+              and opt(n.get("gbfs_href", MISSING), lambda x: isinstance(x, str))
+              and opt(n.get("ebikes", MISSING), lambda x: isinstance(x, bool)))
+        if not ok:
+            return None
+        out.append(n)
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_catalog_flattening_and_changes(spark, scale):
+    catalogs = tables.read_network_catalog(spark, dataset(scale))
+    rows = sorted(catalogs.collect(), key=lambda r: (r.fetched_at, r.catalog_id))
+    want, valid_docs = [], []
+    for r in rows:
+        entries = catalog_entries_by_rule(r.body)
+        if entries is None:
+            continue
+        valid_docs.append((r.catalog_id, {e["id"] for e in entries}))
+        for pos, e in enumerate(entries):
+            comp = e["company"]
+            want.append((r.catalog_id, pos, e["id"], e["name"], e["href"], [comp] if isinstance(comp, str) else comp,
+                         e["location"]["city"], e["location"]["country"], float(e["location"]["latitude"]),
+                         float(e["location"]["longitude"]), e.get("gbfs_href"), e.get("ebikes")))
+    got = sorted((tuple(r) for r in I.flatten_catalogs(catalogs).collect()), key=repr)
+    assert got == sorted(want, key=repr)
+    changes = set()
+    for (_, before), (cid, after) in zip(valid_docs, valid_docs[1:]):
+        changes |= {(cid, n, "added") for n in after - before} | {(cid, n, "removed") for n in before - after}
+    assert {tuple(r) for r in I.catalog_changes(catalogs).collect()} == changes
+
+
+def test_fetch_health_and_run_summary(spark, landed):
+    _, fetches = landed
+    valid = {r.fetch_id: r.valid for r in I.validate_feed_payloads(fetches).collect()}
+    health = {}
+    for r in fetches.dropDuplicates(["fetch_id"]).collect():
+        k = (r.network, r.run_at.date())
+        h = health.setdefault(k, [0, 0, 0, 0, 0, 0.0])
+        h[0] += 1
+        h[1] += r.http_status is None
+        h[2] += r.http_status is not None and r.http_status != 200
+        h[3] += r.http_status == 200 and not valid[r.fetch_id]
+        h[4] += valid[r.fetch_id]
+        h[5] += (r.fetched_at - r.run_at).total_seconds()
+    got = {(r.network, r.day): r for r in I.network_fetch_health(fetches).collect()}
+    assert set(got) == set(health)
+    for k, (n, t, e, inv, ok, delay) in health.items():
+        g = got[k]
+        assert (g.fetches, g.timeouts, g.http_errors, g.invalid, g.ok) == (n, t, e, inv, ok)
+        assert g.success_rate == pytest.approx(ok / n) and g.avg_delay_seconds == pytest.approx(delay / n)
+    summary = {r.run_at: r for r in I.ingest_run_summary(fetches).collect()}
+    flat = I.flatten_assessed(I.assess_fetches(fetches))
+    _, refused = I.check_snapshots(flat)
+    for run, s in summary.items():
+        run_rows = [r for r in fetches.collect() if r.run_at == run]
+        ids = [r.fetch_id for r in run_rows]
+        assert s.networks_ok == sum(valid[i] for i in ids)
+        assert s.networks_failed == sum(not valid[i] for i in ids)
+        assert s.stations == flat.where(flat.run_at == run).count()
+        assert s.rows_quarantined == refused.where(refused.run_at == run).count()
