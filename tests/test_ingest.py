@@ -214,6 +214,8 @@ def test_ingest_is_idempotent(spark, landed):
 
 # --------------------------------------------------------------------------- hand-built payloads
 
+# The feed documents below are made up for the tests; some are broken on purpose
+# (truncated JSON, wrong types, missing fields).
 NOW = dt.datetime(2024, 1, 5, 9, 0, tzinfo=dt.timezone.utc)
 
 

@@ -34,7 +34,7 @@ def split_files(src: str, out_dir: str, parts: int, order: str):
 
 @pytest.fixture(scope="module")
 def lake_parts():
-    """The odd lake table in four arrival-ordered files, in two landing folders."""
+    """The odd lake table split into four arrival-ordered files."""
     root = tempfile.mkdtemp(prefix="lake-parts-")
     src = os.path.join(dataset("odd"), "lake_snapshots.parquet")
     files = split_files(src, os.path.join(root, "all"), 4, "lake_folder")
@@ -143,6 +143,7 @@ def test_archive_files_by_record_time(spark):
     import datetime as dt
     import json
 
+    # A made-up change record for the test.
     after = {"station_id": "s1", "name": "n", "latitude": 1.0, "longitude": 2.0, "free_bikes": 1, "empty_slots": 2,
              "slots": 3, "timestamp": "2024-01-05T23:59:00Z", "ingestion_timestamp": "2024-01-05T23:59:30Z",
              "city": "X", "extra": None}
@@ -160,6 +161,7 @@ def test_unwrap_operations(spark):
     import datetime as dt
     import json
 
+    # Made-up change records for the test.
     img = {"station_id": "s1", "name": "n", "latitude": 1.0, "longitude": 2.0, "free_bikes": 1, "empty_slots": 2,
            "slots": 3, "timestamp": "2024-01-05T08:00:00Z", "ingestion_timestamp": "2024-01-05T08:05:00Z",
            "city": "X", "extra": None}
