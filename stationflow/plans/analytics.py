@@ -266,18 +266,25 @@ def station_positions(staged: DataFrame) -> DataFrame:
 def nearby_pairs(positions: DataFrame, radius_m: float) -> DataFrame:
     """Pairs of stations of one city within ``radius_m`` of each other (a < b).
 
-    A grid join: each station falls in one cell of a metric grid with cells
-    four radii wide, and meets the stations of its own and the eight
-    neighbouring cells. Only candidate pairs that are near each other are
-    generated, never all pairs of a city.
+    A grid join: cells are at least two radii tall and wide everywhere in a
+    city (their longitude width is set from the city's largest |latitude|,
+    where a degree of longitude is shortest), so two stations within the
+    radius always sit in the same or neighbouring cells. Each station meets
+    only the stations of its own and the eight neighbouring cells; the exact
+    great-circle test then keeps the pairs within the radius. Only nearby
+    candidates are generated, never all pairs of a city.
     """
-    cell = 4.0 * radius_m
-    y = F.col("latitude") * METERS_PER_DEGREE
-    x = F.col("longitude") * METERS_PER_DEGREE * F.cos(F.radians("latitude"))
-    p = positions.withColumn("cy", F.floor(y / cell)).withColumn("cx", F.floor(x / cell))
+    cell_m = 2.0 * radius_m
+    lat_step = cell_m / METERS_PER_DEGREE
+    widest = positions.groupBy("city").agg(F.max(F.abs("latitude")).alias("top"))
+    lon_step = F.lit(cell_m / METERS_PER_DEGREE) / F.greatest(
+        F.cos(F.radians(F.least(F.col("top") + F.lit(lat_step), F.lit(89.9)))), F.lit(1e-6))
+    p = positions.join(widest, "city").withColumn("lon_step", lon_step) \
+        .withColumn("cy", F.floor(F.col("latitude") / F.lit(lat_step))) \
+        .withColumn("cx", F.floor(F.col("longitude") / F.col("lon_step")))
     offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
                         for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
-    probe = p.select(F.col("city"), F.col("station_id").alias("a"), F.col("latitude").alias("alat"),
+    probe = p.select("city", F.col("station_id").alias("a"), F.col("latitude").alias("alat"),
                      F.col("longitude").alias("alon"), F.explode(offsets).alias("o"), "cy", "cx") \
         .select("city", "a", "alat", "alon", (F.col("cy") + F.col("o.dy")).alias("cy"),
                 (F.col("cx") + F.col("o.dx")).alias("cx"))

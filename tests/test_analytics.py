@@ -228,3 +228,18 @@ def test_scorecard_against_row_walk(spark, staged):
             assert g.avg_daily_velocity == pytest.approx(sum(daily.values()) / len(daily))
         else:
             assert g.avg_daily_velocity is None
+
+
+def test_clusters_far_north_and_east(spark):
+    """Near 70 N and 179.9 E a degree of longitude is short; 45 m apart east-west
+    must still link, 60 m must not."""
+    from stationflow import schemas
+
+    t = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    lat = 70.0
+    per_deg = 6_371_000.0 * math.pi / 180 * math.cos(math.radians(lat))
+    rows = [("p", "p", lat, 179.9, 1, 1, 2, t, t, "N"), ("q", "q", lat, 179.9 + 45 / per_deg, 1, 1, 2, t, t, "N"),
+            ("r", "r", lat, 179.9 - 60 / per_deg, 1, 1, 2, t, t, "N")]
+    got = {r.station_id: (r.cluster_id, r.cluster_size)
+           for r in A.station_colocation_clusters(spark.createDataFrame(rows, schemas.STAGED)).collect()}
+    assert got == {"p": ("p", 2), "q": ("p", 2), "r": ("r", 1)}
