@@ -328,7 +328,12 @@ def station_colocation_clusters(staged: DataFrame, radius_m: float = 50.0) -> Da
     chains included; the cluster id is the least station id in it."""
     spark = staged.sparkSession
     pos = station_positions(staged)
-    edges = nearby_pairs(pos, radius_m)
+    # Stations at exactly the same spot are linked to that spot's least id, so
+    # the grid join only ever compares distinct positions.
+    spots = pos.groupBy("city", "latitude", "longitude").agg(F.min("station_id").alias("station_id"))
+    star = pos.join(spots.withColumnRenamed("station_id", "a"), ["city", "latitude", "longitude"]) \
+        .where(F.col("station_id") != F.col("a")).select("city", "a", F.col("station_id").alias("b"))
+    edges = nearby_pairs(spots, radius_m).unionByName(star)
     labels = connected_components(spark, pos.select("city", F.col("station_id").alias("node")), edges)
     sizes = labels.groupBy("city", "label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, ["city", "label"]).select(

@@ -243,3 +243,13 @@ def test_clusters_far_north_and_east(spark):
     got = {r.station_id: (r.cluster_id, r.cluster_size)
            for r in A.station_colocation_clusters(spark.createDataFrame(rows, schemas.STAGED)).collect()}
     assert got == {"p": ("p", 2), "q": ("p", 2), "r": ("r", 1)}
+
+
+def test_clusters_with_many_stations_on_one_spot(spark):
+    from stationflow import schemas
+
+    t = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(f"s{i:03d}", "n", 0.0, 0.0, 1, 1, 2, t, t, "Z") for i in range(300)]
+    rows.append(("t", "t", 0.0003, 0.0, 1, 1, 2, t, t, "Z"))
+    got = A.station_colocation_clusters(spark.createDataFrame(rows, schemas.STAGED)).collect()
+    assert {(r.cluster_id, r.cluster_size) for r in got} == {("s000", 301)}
