@@ -95,11 +95,6 @@ def iso_utc_text(c) -> Column:
     return F.when(us.isNotNull(), text)
 
 
-def as_of_midnight(as_of: _dt.date | str) -> Column:
-    """A literal instant for UTC midnight of ``as_of``."""
-    return instant_at(utc_midnight_micros(as_of))
-
-
 def utc_midnight_micros(as_of: _dt.date | str, days_before: int = 0) -> int:
     """Epoch microseconds of UTC midnight ``days_before`` days before ``as_of``."""
     d = _dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of

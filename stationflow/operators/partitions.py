@@ -22,10 +22,10 @@ from pyspark.sql import types as T
 PLACEHOLDER = "placeholder_"
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str = "parquet") -> None:
     """Replace the partitions of ``path`` that ``df`` has rows for; keep all others."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+     .partitionBy(*partition_cols).format(fmt).save(path))
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:

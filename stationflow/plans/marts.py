@@ -213,15 +213,12 @@ def commuter_flow(staged: DataFrame, hours: tuple[int, int] = (7, 9), ratio: flo
 
 
 def _ratio_terms(ratio: float) -> tuple[int, int]:
-    """``ratio`` as an exact fraction num/den, so 'a > ratio * b' becomes 'a * den > b * num'."""
-    frac = _dt_fraction(ratio)
-    return frac.numerator, frac.denominator
-
-
-def _dt_fraction(x: float):
+    """``ratio`` as an exact fraction num/den (from its decimal text, so 1.5 is
+    3/2), so 'a > ratio * b' becomes 'a * den > b * num' in integers."""
     from fractions import Fraction
 
-    return Fraction(str(x)).limit_denominator(10_000)
+    frac = Fraction(str(ratio))
+    return frac.numerator, frac.denominator
 
 
 COMMUTER_FLOW_SQL = f"""

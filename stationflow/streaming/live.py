@@ -354,7 +354,7 @@ def maintain_station_ingest(stream: DataFrame, paths: I.IngestPaths, available_n
             accepted, refused = I.check_snapshots(flat)
             bid = F.lit(batch_id).cast("long")
             overwrite_partitions(I.failure_entries(assessed).withColumn("batch_id", bid), paths.failure_log,
-                                 ["batch_id"])
+                                 ["batch_id"], fmt="json")
             overwrite_partitions(refused.select("fetch_id", "position", "station_id", "city", "reasons", "run_at")
                                  .withColumn("batch_id", bid), paths.quarantine, ["batch_id"])
             stored = read_or_empty(spark, paths.station_table, table_schema).where(F.col("batch_id") != bid)

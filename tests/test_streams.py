@@ -194,3 +194,45 @@ def test_replica_stream_matches_batch(spark):
     live.maintain_replica(stream_of(spark, landing, schemas.CHANGE_RECORDS), work).awaitTermination()
     want = C.replicate(C.decode_changes(tables.read_change_records(spark, d)))
     assert rows_of_spark(live.read_replica(spark, work)) == rows_of_spark(want)
+
+
+def test_streaming_ingest_matches_batch_ingest(spark):
+    from stationflow.plans import ingest as I
+
+    d = dataset("odd")
+    src = os.path.join(d, "feed_fetches.parquet")
+    files = split_files(src, tempfile.mkdtemp(prefix="fetches-"), 3, "run_at")
+    landing = tempfile.mkdtemp(prefix="landing-fetches-")
+    root = tempfile.mkdtemp(prefix="live-ingest-")
+    paths = I.IngestPaths.under(root)
+    from pyspark.sql import functions as F
+
+    tables.read_station_table(spark, d).withColumn("batch_id", F.lit(-1).cast("long")) \
+        .write.partitionBy("batch_id").parquet(paths.station_table)
+    land(files, landing, 1)
+    live.maintain_station_ingest(stream_of(spark, landing, schemas.FEED_FETCHES), paths).awaitTermination()
+    land(files, landing, 3)
+    live.maintain_station_ingest(stream_of(spark, landing, schemas.FEED_FETCHES), paths).awaitTermination()
+    streamed = spark.read.parquet(paths.station_table).where("batch_id >= 0").select(*schemas.STATION_COLUMNS)
+    batch = I.ingest_station_feeds(spark, d)
+    assert rows_of_spark(streamed) == rows_of_spark(batch)
+    failures = spark.read.json(paths.failure_log).count()
+    assert failures == I.ingest_failure_log(tables.read_feed_fetches(spark, d)).count()
+
+
+def test_streaming_staging_uses_per_batch_marks(spark, lake_parts):
+    _, files = lake_parts
+    landing = tempfile.mkdtemp(prefix="landing-stg-")
+    work = tempfile.mkdtemp(prefix="live-stg-")
+    land(files, landing, 4)
+    live.maintain_incremental_staging(stage(stream_of(spark, landing)), work).awaitTermination()
+    got = rows_of_spark(live.read_staged_by_stream(spark, work))
+    want, mark = [], None
+    for f in files:
+        rows = stage(spark.read.schema(schemas.LAKE_TABLE).parquet(f))
+        new = rows if mark is None else rows.where(rows.timestamp > mark)
+        want += rows_of_spark(new)
+        top = rows.agg({"timestamp": "max"}).first()[0]
+        newest = new.agg({"timestamp": "max"}).first()[0]
+        mark = max([m for m in (mark, newest) if m is not None], default=None) if top is not None else mark
+    assert got == sorted(want, key=repr)
