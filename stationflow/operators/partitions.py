@@ -24,7 +24,9 @@ PLACEHOLDER = "placeholder_"
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str = "parquet") -> None:
     """Replace the partitions of ``path`` that ``df`` has rows for; keep all others."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rebalance on the partition columns: adaptive execution then writes few
+    # files per partition and splits an oversized partition over several tasks.
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).format(fmt).save(path))
 
 

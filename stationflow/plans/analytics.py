@@ -792,7 +792,8 @@ def station_daily_rollup_job(spark, dataset_dir):
 
     out = fresh_work_dir(spark, "rollup")
     roll = station_daily_rollup(_staged(spark, dataset_dir))
-    roll.withColumn("event_date", F.to_date(utc_date("date"))).write.partitionBy("event_date").parquet(out)
+    roll.withColumn("event_date", utc_date("date")).hint("rebalance", "event_date") \
+        .write.partitionBy("event_date").parquet(out)
     return spark.read.parquet(out).select(*roll.columns)
 
 

@@ -54,6 +54,7 @@ def stage_into_table(spark: SparkSession, raw: DataFrame, database: str) -> Data
     load_id = uuid.uuid4().hex
     batch = new_since_mark(stage(raw), mark)
     (batch.withColumn("load_id", F.lit(load_id)).withColumn("event_date", utc_date("timestamp"))
+     .hint("rebalance", "event_date")
      .write.mode("append").format("parquet").partitionBy("event_date").saveAsTable(name))
     return spark.table(name).where(F.col("load_id") == load_id).select(*schemas.STAGED_COLUMNS)
 

@@ -164,6 +164,8 @@ def write_lake_version(spark: SparkSession, lake: DataFrame, root: str, partitio
     rows = folder_parts(lake).drop("lake_folder")
     if partitions:
         rows = rows.repartitionByRange(partitions, "year", "month", "day", "city", "station_id", "timestamp")
+    else:
+        rows = rows.hint("rebalance", "year", "month", "day")
     writer = rows.write.partitionBy("year", "month", "day")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)

@@ -105,6 +105,7 @@ def append_staging(batch: DataFrame, staging_dir: str, load_id: str) -> None:
     """
     (batch.withColumn("load_id", F.lit(load_id))
      .withColumn("event_date", utc_date("timestamp"))
+     .hint("rebalance", "event_date")
      .write.mode("append").partitionBy("event_date").parquet(staging_dir))
 
 
