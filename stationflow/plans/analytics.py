@@ -904,3 +904,34 @@ def hourly_city_windows_job(spark, dataset_dir):
 
 def weekly_active_stations_job(spark, dataset_dir):
     return weekly_active_stations(_staged(spark, dataset_dir))
+
+
+def station_report_gaps(staged: DataFrame) -> DataFrame:
+    """How regularly each station reports: per station and UTC day, the distinct
+    report times, and the mean and longest minutes since the previous report.
+
+    A station repeats its report time until it reports again, so rows are
+    first reduced to distinct (city, station_id, timestamp); a gap belongs to
+    the day of the later report, and the first report of a station has none.
+    """
+    reports = staged.select(*STATION, "timestamp").where(F.col("timestamp").isNotNull()).distinct()
+    paired = neighbours(reports, STATION, ["timestamp"], day_bucket(), previous=["timestamp"], keep_bucket="date")
+    gap = F.when(F.col("has_prev"), seconds_between("timestamp", "prev_timestamp") / F.lit(60.0))
+    return paired.groupBy(*STATION, "date").agg(
+        F.count(F.lit(1)).alias("reports"), F.avg(gap).alias("mean_gap_minutes"),
+        F.max(gap).alias("max_gap_minutes"))
+
+
+STATION_REPORT_GAPS_SQL = f"""
+WITH staged AS ({STAGE_SQL}),
+r AS (SELECT DISTINCT city, station_id, "timestamp" FROM staged),
+p AS (SELECT *, lag("timestamp") OVER (PARTITION BY city, station_id ORDER BY "timestamp") AS prev FROM r)
+SELECT city, station_id, date_trunc('day', "timestamp") AS date, count(*) AS reports,
+       avg(epoch_us("timestamp" - prev) / 60e6) AS mean_gap_minutes,
+       max(epoch_us("timestamp" - prev) / 60e6) AS max_gap_minutes
+FROM p GROUP BY 1, 2, 3
+"""
+
+
+def station_report_gaps_job(spark, dataset_dir):
+    return station_report_gaps(_staged(spark, dataset_dir))

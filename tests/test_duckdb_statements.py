@@ -43,6 +43,7 @@ PAIRS = {
     "station_id_collisions": (A.station_id_collisions_job, A.STATION_ID_COLLISIONS_SQL),
     "availability_alerts": (lambda s, d: A.availability_alerts(S.staged_lake(s, d)), A.AVAILABILITY_ALERTS_SQL),
     "hourly_city_windows": (lambda s, d: A.hourly_city_windows(S.staged_lake(s, d)), A.HOURLY_CITY_WINDOWS_SQL),
+    "station_report_gaps": (A.station_report_gaps_job, A.STATION_REPORT_GAPS_SQL),
     "capture_station_changes": (K.capture_station_changes, K.CAPTURED_ROWS_SQL),
     "archive_change_topic": (K.archive_change_topic, K.ARCHIVED_ROWS_SQL),
     "replica": (lambda s, d: C.replicate(C.decode_change_records_job(s, d)), C.REPLICA_SQL),
