@@ -49,11 +49,11 @@ def without_placeholders(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a Parquet table with ``schema``; an empty DataFrame when it does not exist yet."""
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """Read a table with ``schema``; an empty DataFrame when it does not exist yet."""
     from pyspark.errors import AnalysisException
 
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).format(fmt).load(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)

@@ -25,6 +25,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stationflow import schemas
 from stationflow.functions import payloads as P
@@ -291,6 +292,33 @@ class IngestPaths:
         return cls(*(os.path.join(root, n) for n in ("stations", "failures", "quarantine", "summary", "runs")))
 
 
+QUARANTINE = T.StructType([
+    T.StructField("fetch_id", T.LongType()), T.StructField("position", T.IntegerType()),
+    T.StructField("station_id", T.StringType()), T.StructField("city", T.StringType()),
+    T.StructField("reasons", T.ArrayType(T.StringType())), T.StructField("run_at", T.TimestampType()),
+])
+SUMMARY = T.StructType([
+    T.StructField("run_at", T.TimestampType()), T.StructField("networks_ok", T.LongType()),
+    T.StructField("networks_failed", T.LongType()), T.StructField("stations", T.LongType()),
+    T.StructField("rows_quarantined", T.LongType()),
+])
+
+
+def append_unseen(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str], schema: T.StructType,
+                  fmt: str = "parquet") -> None:
+    """Append the rows whose ``keys`` the table at ``path`` does not hold yet.
+
+    Rows of one run that share a key (a fetch landed twice) are all appended;
+    a rerun of the same input finds their keys stored and appends nothing.
+    The keys used here are never NULL.
+    """
+    from stationflow.operators.partitions import read_or_empty
+
+    stored = read_or_empty(spark, path, schema, fmt).select(*keys).distinct()
+    fresh = rows.join(stored, list(keys), "left_anti")
+    fresh.write.mode("append").format(fmt).save(path)
+
+
 def read_stations(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.STATION_TABLE).parquet(path)
 
@@ -307,10 +335,11 @@ def ingest(spark: SparkSession, fetches: DataFrame, paths: IngestPaths) -> DataF
     try:
         flat = flatten_assessed(assessed)
         accepted, refused = check_snapshots(flat)
-        failure_entries(assessed).write.mode("append").json(paths.failure_log)
-        refused.select("fetch_id", "position", "station_id", "city", "reasons", "run_at") \
-            .write.mode("append").parquet(paths.quarantine)
-        run_summary(assessed, flat, refused).write.mode("append").parquet(paths.summary)
+        append_unseen(spark, failure_entries(assessed), paths.failure_log, ["network", "timestamp", "error"],
+                      schemas.FAILURES, "json")
+        append_unseen(spark, refused.select("fetch_id", "position", "station_id", "city", "reasons", "run_at"),
+                      paths.quarantine, ["fetch_id", "position"], QUARANTINE)
+        append_unseen(spark, run_summary(assessed, flat, refused), paths.summary, ["run_at"], SUMMARY)
         batch = accepted.select(*schemas.STATION_COLUMNS, *BATCH_ORDER)
         fresh = new_snapshots(batch, read_stations(spark, paths.station_table))
         run_dir = os.path.join(paths.runs, uuid.uuid4().hex)

@@ -206,8 +206,14 @@ def test_ingest_is_idempotent(spark, landed):
     keys = first.select("city", "station_id", "timestamp")
     assert keys.distinct().count() == n
     assert spark.read.parquet(paths.station_table).count() == before + n
+    logged = spark.read.json(paths.failure_log).count()
+    quarantined = spark.read.parquet(paths.quarantine).count()
+    summarised = spark.read.parquet(paths.summary).count()
     assert I.ingest(spark, fetches, paths).count() == 0
     assert spark.read.parquet(paths.station_table).count() == before + n
+    assert logged == I.ingest_failure_log(fetches).count()
+    assert (spark.read.json(paths.failure_log).count(), spark.read.parquet(paths.quarantine).count(),
+            spark.read.parquet(paths.summary).count()) == (logged, quarantined, summarised)
     stored = tables.read_station_table(spark, d).select("city", "station_id", "timestamp")
     assert keys.join(stored, ["city", "station_id", "timestamp"]).count() == 0
 
