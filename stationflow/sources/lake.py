@@ -12,7 +12,6 @@ Both are read with an explicit schema.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
