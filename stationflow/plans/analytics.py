@@ -168,25 +168,34 @@ def _distinct_rows(staged: DataFrame, extra=()) -> DataFrame:
 
 def empty_full_episodes(staged: DataFrame) -> DataFrame:
     """Maximal runs of snapshots in which a station stayed empty (no bikes) or full
-    (no free docks); a NULL count ends a run."""
+    (no free docks); a NULL count ends a run.
+
+    Both kinds are stacked into one sequence keyed by (station, kind), and only
+    rows inside a run are kept before numbering the runs: a run starts where
+    the previous snapshot was outside one, so a running count of starts over
+    the in-run rows alone numbers them.
+    """
     seq_order = ORDER + TIEBREAK
     rows = _distinct_rows(staged)
     rows = neighbours(rows, STATION, seq_order, day_bucket(), previous=["free_bikes", "empty_slots"],
                       following=["timestamp"])
-    out = None
-    for kind, c in (("empty", "free_bikes"), ("full", "empty_slots")):
+
+    def kind(name, c):
         inside = F.coalesce(F.col(c) == 0, F.lit(False))
         before = F.coalesce(F.col(f"prev_{c}") == 0, F.lit(False))
-        k = rows.withColumn("in_run", inside).withColumn("starts", (inside & ~before).cast("long"))
-        k = running_sum(k, STATION, seq_order, "starts", day_bucket(), "run_no").where("in_run")
-        last_row = F.max(F.struct(*[F.col(x) for x in seq_order], F.col("next_timestamp"), F.col("has_next")))
-        ep = k.groupBy(*STATION, "run_no").agg(
-            F.min("timestamp").alias("started"), last_row.alias("last_"), F.sum(WEIGHT).alias("snapshots"))
-        ep = ep.select(*STATION, F.lit(kind).alias("kind"), "started",
-                       F.when(F.col("last_.has_next"), F.col("last_.next_timestamp")).alias("ended"),
-                       F.col("snapshots").cast("long").alias("snapshots"))
-        out = ep if out is None else out.unionByName(ep)
-    return out.withColumn("duration_minutes", seconds_between("ended", "started") / F.lit(60.0))
+        return F.struct(F.lit(name).alias("kind"), inside.alias("inside"), (inside & ~before).alias("starts"))
+
+    stacked = rows.select("*", F.explode(F.array(kind("empty", "free_bikes"), kind("full", "empty_slots"))).alias("k"))
+    runs = stacked.where("k.inside").select(*rows.columns, F.col("k.kind").alias("kind"),
+                                            F.col("k.starts").cast("long").alias("starts"))
+    runs = running_sum(runs, [*STATION, "kind"], seq_order, "starts", day_bucket(), "run_no")
+    last_row = F.max(F.struct(*[F.col(x) for x in seq_order], F.col("next_timestamp"), F.col("has_next")))
+    ep = runs.groupBy(*STATION, "kind", "run_no").agg(
+        F.min("timestamp").alias("started"), last_row.alias("last_"), F.sum(WEIGHT).alias("snapshots"))
+    ep = ep.select(*STATION, "kind", "started",
+                   F.when(F.col("last_.has_next"), F.col("last_.next_timestamp")).alias("ended"),
+                   F.col("snapshots").cast("long").alias("snapshots"))
+    return ep.withColumn("duration_minutes", seconds_between("ended", "started") / F.lit(60.0))
 
 
 EMPTY_FULL_EPISODES_SQL = f"""
