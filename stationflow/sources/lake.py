@@ -61,3 +61,16 @@ def write_day_folders(df: DataFrame, root: str, max_records_per_file: int | None
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.parquet(root)
+
+
+def read_archive_since(spark: SparkSession, root: str, since, schema: T.StructType = schemas.STATION_TABLE
+                       ) -> DataFrame:
+    """Archive rows filed on or after the date ``since`` (a ``datetime.date``).
+
+    Rows are filed by the day of their record time, which never precedes the
+    row's own times, so a mart that needs rows with ``timestamp >= since`` can
+    read only these folders: the predicate on ``year, month, day`` prunes the
+    older ones before any file is opened.
+    """
+    filed = F.make_date(F.col("year"), F.col("month"), F.col("day"))
+    return read_archive(spark, root, schema).where(filed >= F.lit(since))

@@ -56,3 +56,22 @@ def test_latest_row_is_an_aggregate_not_a_window(spark):
     plan = plan_of(M.station_health_latest(staged_lake(spark, dataset("sf0.001"))))
     assert "Window" not in plan
     assert re.search(r"(Sort|Hash)Aggregate\(key=\[station_id#\d+\], functions=\[partial_max", plan)
+
+
+def test_archive_date_bound_prunes_folders(spark, tmp_path):
+    import datetime as dt
+
+    from stationflow import schemas
+    from stationflow.sources import lake
+    from stationflow.streaming.capture import with_record_day
+
+    rows = tables.read_station_table(spark, dataset("sf0.001"))
+    root = str(tmp_path / "archive")
+    with_record_day(rows, "ingestion_timestamp").write.partitionBy("year", "month", "day").parquet(root)
+    since = dt.date(2024, 3, 27)
+    df = lake.read_archive_since(spark, root, since)
+    plan = plan_of(df)
+    assert re.search(r"PartitionFilters: \[[^\]]+\]", plan)
+    want = rows.where(rows.ingestion_timestamp >= dt.datetime(2024, 3, 27, tzinfo=dt.timezone.utc)).count()
+    assert df.count() == want
+    assert set(df.columns) >= set(schemas.STATION_COLUMNS)
