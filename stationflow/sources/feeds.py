@@ -86,6 +86,10 @@ def fetch_feeds(networks: DataFrame, base_url: str, transport: Transport = http_
     list) and optionally ``page``; ``base_url`` is the feed API root, under
     which ``/v2/networks/<id>`` serves a network's document. Returns the
     landed fetches.
+
+    Fetching is not repeatable: a task that is retried fetches again. Write
+    the result once (for example with ``write.parquet``) and read the written
+    table for every later step.
     """
     cols = networks.columns
     src = networks.select("network", "ordinal", *(["page"] if "page" in cols else []))

@@ -180,3 +180,24 @@ def test_returns_minus_rentals_is_last_minus_first(example):
     for sid, seq in seqs.items():
         if len(seq) > 1:
             assert net[sid] == seq[-1] - seq[0]
+
+
+def test_results_do_not_depend_on_the_session_zone(spark, example):
+    from pyspark.sql import functions as F
+
+    def as_epochs(df):
+        cols = [F.unix_micros(c.name).alias(c.name) if c.dataType.typeName() == "timestamp" else F.col(c.name)
+                for c in df.schema.fields]
+        return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
+
+    builds = [M.daily_city_metrics, M.city_hourly_trends, M.station_velocity, M.commuter_flow,
+              lambda s: M.rebalancing_needs(s, AS_OF),
+              lambda s: M.station_anomalies(s, M.station_health_latest(s), AS_OF)]
+    before = [as_epochs(b(example)) for b in builds]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = [as_epochs(b(example)) for b in builds]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert after == before
