@@ -60,26 +60,43 @@ def stage_into_table(spark: SparkSession, raw: DataFrame, database: str) -> Data
 
 
 def materialize_marts(spark: SparkSession, staged: DataFrame, database: str,
-                      as_of: _dt.date | str = M.AS_OF) -> list[str]:
+                      as_of: _dt.date | str = M.AS_OF, workers: int = 4) -> list[str]:
     """Replace each mart table of ``database`` with a full recomputation.
 
     station_health_latest and station_velocity are written first; the marts
-    built on them read the stored tables.
+    built on them read the stored tables. Marts that do not depend on each
+    other are stored by ``workers`` concurrent Spark jobs.
     """
     def store(name: str, df: DataFrame) -> None:
         df.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
 
-    store("station_health_latest", M.station_health_latest(staged))
-    store("station_velocity", M.station_velocity(staged))
+    in_parallel([lambda: store("station_health_latest", M.station_health_latest(staged)),
+                 lambda: store("station_velocity", M.station_velocity(staged))], workers)
     latest = spark.table(f"`{database}`.`station_health_latest`")
     velocity = spark.table(f"`{database}`.`station_velocity`")
     built = M.build_marts(staged, as_of, latest=latest, velocity=velocity)
-    for name in M.MART_NAMES:
-        if name not in FIRST_LEVEL:
-            store(name, built[name])
+    in_parallel([(lambda n=name: store(n, built[n])) for name in M.MART_NAMES if name not in FIRST_LEVEL], workers)
     return list(M.MART_NAMES)
 
 
+def in_parallel(actions, workers: int) -> None:
+    """Run independent Spark actions from a few driver threads at once.
+
+    Each action is its own Spark job; submitting several together lets the
+    scheduler fill the cluster while small ones finish. The first failure is
+    raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if workers <= 1:
+        for act in actions:
+            act()
+        return
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for f in [pool.submit(a) for a in actions]:
+            f.result()
+
+
 def row_counts(spark: SparkSession, database: str, names: list[str], label: str = "mart") -> DataFrame:
     """One row per table: its name and row count, computed in one Spark job."""
     parts = [spark.table(f"`{database}`.`{n}`").agg(F.count(F.lit(1)).alias("rows"))
@@ -98,7 +115,7 @@ def refresh(spark: SparkSession, raw_lake: DataFrame, database: str, as_of: _dt.
 
 
 def publish(spark: SparkSession, source_db: str, target_db: str, location: str | None = None,
-            skip: tuple[str, ...] = (STAGING_TABLE,)) -> DataFrame:
+            skip: tuple[str, ...] = (STAGING_TABLE,), workers: int = 4) -> DataFrame:
     """Copy every table and view of ``source_db`` except staging to ``target_db``.
 
     The target database is created if missing; a same-named table or view
@@ -106,12 +123,16 @@ def publish(spark: SparkSession, source_db: str, target_db: str, location: str |
     """
     create_database(spark, target_db, location)
     names = sorted(t.name for t in spark.catalog.listTables(source_db) if t.name not in skip)
+    views = {t.name for t in spark.catalog.listTables(target_db) if t.tableType == "VIEW"}
     for n in names:
-        target = f"`{target_db}`.`{n}`"
-        existing = [t for t in spark.catalog.listTables(target_db) if t.name == n]
-        if existing and existing[0].tableType == "VIEW":
-            spark.sql(f"DROP VIEW {target}")
-        spark.table(f"`{source_db}`.`{n}`").write.mode("overwrite").format("parquet").saveAsTable(target)
+        if n in views:
+            spark.sql(f"DROP VIEW `{target_db}`.`{n}`")
+
+    def copy(n: str) -> None:
+        spark.table(f"`{source_db}`.`{n}`").write.mode("overwrite").format("parquet") \
+            .saveAsTable(f"`{target_db}`.`{n}`")
+
+    in_parallel([(lambda n=n: copy(n)) for n in names], workers)
     return row_counts(spark, target_db, names, label="table_name")
 
 

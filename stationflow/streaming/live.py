@@ -107,7 +107,8 @@ def recompute_dates(spark: SparkSession, root: str, dates: list[_dt.date], resul
     overwrite_partitions(out, f"{root}/mart", ["event_date"])
 
 
-def read_mart(spark: SparkSession, root: str, columns: Sequence[str]) -> DataFrame:
+def read_mart(spark: SparkSession, root: str, columns: Sequence[str]) -> DataFrame | None:
+    """The maintained mart under ``root``; None before the first batch wrote it."""
     from pyspark.errors import AnalysisException
 
     try:
