@@ -31,6 +31,7 @@ from stationflow import schemas
 from stationflow.functions import payloads as P
 from stationflow.functions.times import iso_utc_text, seconds_between, utc_date
 from stationflow.operators.latest import last_per_key
+from stationflow.session import in_parallel
 from stationflow.sources import tables
 
 # Allow-lists longer than this are joined as a broadcast table instead of an IN list.
@@ -328,22 +329,30 @@ def ingest(spark: SparkSession, fetches: DataFrame, paths: IngestPaths) -> DataF
 
     The new rows are written once to a run folder and appended from there, so
     what is returned is exactly what was appended, and the anti-join against
-    the stored table makes a rerun append nothing.
+    the stored table makes a rerun append nothing. The four outputs (failure
+    log, quarantine, run summary, new rows) are independent and are written
+    by concurrent Spark jobs over the once-computed assessment.
     """
     assessed = assess_fetches(fetches).drop("body")
     assessed.persist()
     try:
         flat = flatten_assessed(assessed)
         accepted, refused = check_snapshots(flat)
-        append_unseen(spark, failure_entries(assessed), paths.failure_log, ["network", "timestamp", "error"],
-                      schemas.FAILURES, "json")
-        append_unseen(spark, refused.select("fetch_id", "position", "station_id", "city", "reasons", "run_at"),
-                      paths.quarantine, ["fetch_id", "position"], QUARANTINE)
-        append_unseen(spark, run_summary(assessed, flat, refused), paths.summary, ["run_at"], SUMMARY)
-        batch = accepted.select(*schemas.STATION_COLUMNS, *BATCH_ORDER)
-        fresh = new_snapshots(batch, read_stations(spark, paths.station_table))
         run_dir = os.path.join(paths.runs, uuid.uuid4().hex)
-        fresh.write.parquet(run_dir)
+
+        def land_new_rows() -> None:
+            batch = accepted.select(*schemas.STATION_COLUMNS, *BATCH_ORDER)
+            new_snapshots(batch, read_stations(spark, paths.station_table)).write.parquet(run_dir)
+
+        in_parallel([
+            lambda: append_unseen(spark, failure_entries(assessed), paths.failure_log,
+                                  ["network", "timestamp", "error"], schemas.FAILURES, "json"),
+            lambda: append_unseen(spark, refused.select("fetch_id", "position", "station_id", "city", "reasons",
+                                                        "run_at"), paths.quarantine, ["fetch_id", "position"],
+                                  QUARANTINE),
+            lambda: append_unseen(spark, run_summary(assessed, flat, refused), paths.summary, ["run_at"], SUMMARY),
+            land_new_rows,
+        ], workers=4)
     finally:
         assessed.unpersist()
     appended = read_stations(spark, run_dir)

@@ -21,6 +21,7 @@ from stationflow import schemas
 from stationflow.functions.times import utc_date
 from stationflow.plans import marts as M
 from stationflow.plans.staging import new_since_mark, stage
+from stationflow.session import in_parallel
 from stationflow.sources import tables
 
 STAGING_TABLE = "stg_stations"
@@ -79,24 +80,6 @@ def materialize_marts(spark: SparkSession, staged: DataFrame, database: str,
     return list(M.MART_NAMES)
 
 
-def in_parallel(actions, workers: int) -> None:
-    """Run independent Spark actions from a few driver threads at once.
-
-    Each action is its own Spark job; submitting several together lets the
-    scheduler fill the cluster while small ones finish. The first failure is
-    raised.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-
-    if workers <= 1:
-        for act in actions:
-            act()
-        return
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        for f in [pool.submit(a) for a in actions]:
-            f.result()
-
-
 def row_counts(spark: SparkSession, database: str, names: list[str], label: str = "mart") -> DataFrame:
     """One row per table: its name and row count, computed in one Spark job."""
     parts = [spark.table(f"`{database}`.`{n}`").agg(F.count(F.lit(1)).alias("rows"))

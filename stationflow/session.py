@@ -1,4 +1,5 @@
-"""Session helpers: where jobs keep their checkpoints and work tables.
+"""Session helpers: where jobs keep their checkpoints and work tables, and
+running independent Spark jobs side by side.
 
 Jobs that write (staging tables, mart tables, stream checkpoints, quarantine
 tables) keep them under the session's checkpoint folder, which a cluster
@@ -38,3 +39,21 @@ def work_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the work root for one run of one job."""
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def in_parallel(actions, workers: int) -> None:
+    """Run independent Spark actions from a few driver threads at once.
+
+    Each action is its own Spark job; submitting several together lets the
+    scheduler fill the cluster while small ones finish. The first failure is
+    raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if workers <= 1:
+        for act in actions:
+            act()
+        return
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for f in [pool.submit(a) for a in actions]:
+            f.result()
