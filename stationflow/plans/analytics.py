@@ -578,9 +578,12 @@ def station_history(staged: DataFrame) -> DataFrame:
                                F.col("f_.name").alias("name"), F.col("f_.latitude").alias("latitude"),
                                F.col("f_.longitude").alias("longitude"), F.col("f_.timestamp").alias("valid_from"),
                                F.col("snapshots").cast("long").alias("snapshots"))
-    nxt = adjacent(versions, STATION, ["version"], ["valid_from"], utc_midnight("valid_from"), direction="next")
-    return nxt.select(*STATION, "version", "name", "latitude", "longitude", "valid_from",
-                      F.col("next_valid_from").alias("valid_to"), "snapshots")
+    # Versions are numbered 1, 2, ... per station, so the next version is a
+    # keyed lookup on version + 1.
+    following = versions.select(*STATION, (F.col("version") - 1).alias("version"),
+                                F.col("valid_from").alias("valid_to"))
+    return versions.join(following, [*STATION, "version"], "left").select(
+        *STATION, "version", "name", "latitude", "longitude", "valid_from", "valid_to", "snapshots")
 
 
 STATION_HISTORY_SQL = f"""
