@@ -112,3 +112,21 @@ def test_end_to_end_cycle(spark):
     assert grown.count() >= seed.count()
     want = M.station_health_latest(grown.select(*schemas.STAGED_COLUMNS))
     assert rows_of_spark(health) == rows_of_spark(want)
+
+
+def test_day_folders_in_both_layouts(spark):
+    """Plain YYYY/MM/DD folders and year=/month=/day= folders read the same way;
+    folder names never become columns."""
+    from stationflow.sources import lake
+
+    root = tempfile.mkdtemp(prefix="days-")
+    cols = schemas.SNAPSHOT_TEXT.fieldNames()
+    part = tables.read_lake_table(spark, dataset("sf0.001")).select(*cols).limit(50).coalesce(1)
+    part.write.parquet(os.path.join(root, "2024", "03", "05"))
+    part.write.parquet(os.path.join(root, "year=2024", "month=3", "day=6"))
+    df = lake.read_day_folders(spark, root)
+    assert df.columns == cols + ["lake_folder"]
+    folders = sorted(r.lake_folder for r in df.select("lake_folder").distinct().collect())
+    assert folders == ["2024/03/05", "2024/03/06"] and df.count() == 100
+    staged = S.stage_day_folders(spark, root, os.path.join(root + "-stg", "stg"))
+    assert staged.count() == 100
