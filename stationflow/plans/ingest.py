@@ -321,7 +321,10 @@ def append_unseen(spark: SparkSession, rows: DataFrame, path: str, keys: Sequenc
 
 
 def read_stations(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.STATION_TABLE).parquet(path)
+    """The station table at ``path``; empty when no run has written it yet."""
+    from stationflow.operators.partitions import read_or_empty
+
+    return read_or_empty(spark, path, schemas.STATION_TABLE)
 
 
 def ingest(spark: SparkSession, fetches: DataFrame, paths: IngestPaths) -> DataFrame:

@@ -439,3 +439,9 @@ def test_fetch_health_and_run_summary(spark, landed):
         assert s.networks_failed == sum(not valid[i] for i in ids)
         assert s.stations == flat.where(flat.run_at == run).count()
         assert s.rows_quarantined == refused.where(refused.run_at == run).count()
+
+
+def test_first_ingest_creates_the_station_table(spark):
+    paths = I.IngestPaths.under(tempfile.mkdtemp(prefix="ingest-"))
+    appended = I.ingest(spark, fetch_frame(spark, [body([station()])]), paths).count()
+    assert appended == 1 and spark.read.parquet(paths.station_table).count() == 1
