@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.llm.batches import group_starts, whole_groups
 from stationflow.operators.components import connected_components
 from stationflow.session import fresh_work_dir
 
@@ -110,32 +111,19 @@ def stars(prints: np.ndarray, max_bits: int = MAX_BITS) -> list[tuple[np.ndarray
 
 def _links(max_bits: int):
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Batches are sorted by anchor; an anchor's rows can go on in the next batch."""
-        anchor_kept, prints_kept = np.zeros(0, np.int64), np.zeros(0, np.uint64)
-        for batch in _and_end(batches):
-            last = batch is None
-            if not last:
-                anchor_kept = np.concatenate([anchor_kept, batch.column("anchor").to_numpy()])
-                prints_kept = np.concatenate([prints_kept, batch.column("fingerprint").to_numpy().view(np.uint64)])
-            edges = np.flatnonzero(np.diff(anchor_kept)) + 1
-            bounds = np.concatenate([[0], edges, [len(anchor_kept)] if last else []]).astype(np.int64)
-            members, centres = [], []
-            for k in np.flatnonzero(np.diff(bounds) > 1):
-                for front, centre in stars(prints_kept[bounds[k]:bounds[k + 1]], max_bits):
-                    members.append(front)
-                    centres.append(np.full(len(front), centre))
-            if members:
-                yield pa.record_batch([pa.array(np.concatenate(x).view(np.int64)) for x in (members, centres)], ["src", "dst"])
-            anchor_kept, prints_kept = anchor_kept[bounds[-1]:], prints_kept[bounds[-1]:]
+        for group in whole_groups(batches, "anchor"):
+            points = group.column("anchor").to_numpy()
+            prints = group.column("fingerprint").to_numpy().view(np.uint64)
+            bounds = np.append(group_starts(points), len(points))
+            found = [x for k in np.flatnonzero(np.diff(bounds) > 1) for x in stars(prints[bounds[k]:bounds[k + 1]], max_bits)]
+            if found:
+                members = np.concatenate([front for front, _ in found])
+                centres = np.repeat(np.array([centre for _, centre in found]), [len(front) for front, _ in found])
+                yield pa.record_batch([pa.array(members.view(np.int64)), pa.array(centres.view(np.int64))], ["src", "dst"])
 
     return compute
 
 
-def _and_end(batches: Iterator) -> Iterator:
-    yield from batches
-    yield None
-
-
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row for each row of ``docs`` (doc_id, text): doc_id, fingerprint (long), component_id.
 

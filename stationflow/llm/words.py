@@ -6,7 +6,6 @@ a word's bytes alone, so they agree between batches, tasks and runs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -111,13 +110,3 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     for k in range(length):
         out = out * np.uint64(_BASE) + hashes[k:k + count]
     return mixed(out)
-
-
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The batch in parts of whole rows whose ``column`` holds about ``max_bytes`` at most, or one row."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    ends, at = np.cumsum(sizes, dtype=np.int64), 0
-    while at < len(ends):
-        until = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + max_bytes, "right")))
-        yield batch.slice(at, until - at)
-        at = until
