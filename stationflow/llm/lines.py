@@ -40,15 +40,16 @@ def line_key(line: Column) -> Column:
 def _keyed(docs: DataFrame) -> DataFrame:
     """A document is told apart by its id and its text; one without an id comes before all others."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("document"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("owner"), F.xxhash64(text).alias("text_key"), text.alias("text"), others.alias("document"))
 
 
 def _long_lines(docs: DataFrame, min_length: int) -> DataFrame:
     lines = F.split("text", "\n", -1)
     placed = (_keyed(docs).where(F.length("text") >= min_length)
-              .select("document", "text_key", F.size(lines).alias("n_lines"), F.posexplode(lines).alias("position", "line"))
-              .select("document", "text_key", "n_lines", "position", line_key(F.col("line")).alias("key")))
-    return placed.where(F.length("key") >= min_length).select(F.xxhash64("key").alias("line_hash"), "document", "text_key", "n_lines", "position")
+              .select("owner", "text_key", F.size(lines).alias("n_lines"), F.posexplode(lines).alias("position", "line"))
+              .select("owner", "text_key", "n_lines", "position", line_key(F.col("line")).alias("key")))
+    return placed.where(F.length("key") >= min_length).select(F.xxhash64("key").alias("line_hash"), "owner", "text_key", "n_lines", "position")
 
 
 def _repeats(min_documents: int):
@@ -64,15 +65,15 @@ def _repeats(min_documents: int):
             yield decide(before, {first, before.column("line_hash")[-1].as_py()})
 
     def decide(rows: pa.Table, open_hashes: set[int]) -> pa.RecordBatch:
-        hashes, document, text_key = (rows.column(c).to_numpy() for c in ("line_hash", "document", "text_key"))
+        hashes, owner, text_key = (rows.column(c).to_numpy() for c in ("line_hash", "owner", "text_key"))
         starts = group_starts(hashes)
         new = np.ones(len(hashes), bool)
-        new[1:] = (hashes[1:] != hashes[:-1]) | (document[1:] != document[:-1]) | (text_key[1:] != text_key[:-1])
+        new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]) | (text_key[1:] != text_key[:-1])
         sizes = np.diff(np.append(starts, len(hashes)))
         repeated = np.repeat(np.add.reduceat(new, starts, dtype=np.int64) >= min_documents, sizes)
         is_open = np.isin(hashes, list(open_hashes))
-        out = np.flatnonzero(is_open | repeated & (document != np.repeat(document[starts], sizes)))
-        kept = rows.select(["document", "text_key", "n_lines", "position"]).take(out).combine_chunks()
+        out = np.flatnonzero(is_open | repeated & (owner != np.repeat(owner[starts], sizes)))
+        kept = rows.select(["owner", "text_key", "n_lines", "position"]).take(out).combine_chunks()
         marks = [pa.array(hashes[out], mask=~is_open[out]), pa.array(new[out].astype(np.int32))]
         return pa.record_batch([*(c.combine_chunks() for c in kept.columns), *marks], [*kept.column_names, "open_hash", "is_new"])
 
@@ -86,7 +87,7 @@ def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keep = np.ones(n_lines, bool)
             keep[dropped.values.to_numpy()] = False
             bitmaps.append(zlib.compress(np.packbits(keep).tobytes()))
-        yield pa.record_batch([batch.column("document"), batch.column("text_key"), pa.array(bitmaps, pa.binary())], ["document", "text_key", "keep"])
+        yield pa.record_batch([batch.column("owner"), batch.column("text_key"), pa.array(bitmaps, pa.binary())], ["owner", "text_key", "keep"])
 
 
 def keep_bitmaps(docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -94,26 +95,26 @@ def keep_bitmaps(docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: i
 
     Lines whose key has ``min_length`` code points and occurs in
     ``min_documents`` documents stay in the largest doc_id that holds them
-    only. Returns document (doc_id), text_key, and keep: one bit for each
+    only. Returns owner (doc_id), text_key, and keep: one bit for each
     line, the first line highest, compressed with zlib. Repeated rows count
     as one document.
     """
     spark = docs.sparkSession
     path = fresh_work_dir(spark, "repeated-lines")
-    order = [F.col("line_hash"), F.col("document").desc()]
+    order = [F.col("line_hash"), F.col("owner").desc()]
     (_long_lines(docs, min_length).repartitionByRange(*order).sortWithinPartitions(*order, "text_key", "position")
-     .mapInArrow(_repeats(min_documents), "document long, text_key long, n_lines int, position int, open_hash long, is_new int")
+     .mapInArrow(_repeats(min_documents), "owner long, text_key long, n_lines int, position int, open_hash long, is_new int")
      .write.parquet(path))
     found = spark.read.parquet(path)
     left_open = found.where("open_hash is not null")
-    totals = (left_open.groupBy("open_hash").agg(F.sum("is_new").alias("n_documents"), F.max("document").alias("largest"))
+    totals = (left_open.groupBy("open_hash").agg(F.sum("is_new").alias("n_documents"), F.max("owner").alias("largest"))
               .where(F.col("n_documents") >= min_documents))
-    columns = ["document", "text_key", "n_lines", "position"]
+    columns = ["owner", "text_key", "n_lines", "position"]
     # Two rows from each task of the sorted pass at most, so the totals can be broadcast.
-    settled = left_open.join(F.broadcast(totals), "open_hash").where("document != largest").select(columns)
+    settled = left_open.join(F.broadcast(totals), "open_hash").where("owner != largest").select(columns)
     return (found.where("open_hash is null").select(columns).union(settled)
-            .groupBy("document", "text_key").agg(F.max("n_lines").alias("n_lines"), F.collect_list("position").alias("dropped"))
-            .mapInArrow(_bitmaps, "document long, text_key long, keep binary"))
+            .groupBy("owner", "text_key").agg(F.max("n_lines").alias("n_lines"), F.collect_list("position").alias("dropped"))
+            .mapInArrow(_bitmaps, "owner long, text_key long, keep binary"))
 
 
 def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,18 +131,18 @@ def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def drop_repeated_lines(docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """All rows of ``docs`` with doc_id, the text that is left, n_lines it had and n_dropped of them.
+    """All rows of ``docs`` (doc_id, text, others) without the lines that ``keep_bitmaps`` leaves out.
 
-    ``keep_bitmaps`` says which lines stay. A null or empty text is one empty
-    line. Other columns are not returned.
+    Returns document (the row without its text), the text that is left,
+    n_lines it had and n_dropped of them. A null or empty text is one empty
+    line.
     """
-    bitmaps = keep_bitmaps(docs, min_length, min_documents)
-    return (_keyed(docs).join(bitmaps, ["document", "text_key"], "left").select("document", "text", "keep")
-            .mapInArrow(_apply, "document long, text string, n_lines long, n_dropped long")
-            .select(F.when(F.col("document") != _NO_ID, F.col("document")).alias("doc_id"), "text", "n_lines", "n_dropped"))
+    joined = _keyed(docs).join(keep_bitmaps(docs, min_length, min_documents), ["owner", "text_key"], "left").select("document", "text", "keep")
+    kind = joined.schema["document"].dataType.simpleString()
+    return joined.mapInArrow(_apply, f"document {kind}, text string, n_lines long, n_dropped long")
 
 
 def document_lines(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """What each document keeps once lines repeated across documents are dropped."""
-    left = drop_repeated_lines(spark.read.parquet(f"{dataset_dir}/documents.parquet"))
-    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    left = drop_repeated_lines(spark.read.parquet(f"{dataset_dir}/documents.parquet").select("doc_id", "text"))
+    return left.select("document.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

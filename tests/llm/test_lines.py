@@ -36,7 +36,7 @@ def test_matches_the_plain_rule(spark, documents, partitions):
     docs = documents([(d, t, None, None, None) for d, t in [*rows, (103, None)]]).selectExpr("*", "0 as position", "'k' as line_hash")
     spark.conf.set("spark.sql.shuffle.partitions", partitions)
     try:
-        got = sorted(((r.doc_id, r.text) for r in lines.drop_repeated_lines(docs).collect()), key=repr)
+        got = sorted(((r.document.doc_id, r.text) for r in lines.drop_repeated_lines(docs).collect()), key=repr)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", 8)
     want = plain_drop([*rows, (103, "")])
