@@ -90,9 +90,10 @@ def _anchors(length: int):
             again = np.repeat(np.diff(np.append(starts, len(order))) > 1, np.diff(np.append(starts, len(order))))
             spare = again.copy()
             spare[starts] = False
-            key = np.where(spare, mixed(order.astype(np.uint64)), key[order])
-            places = places[order]
-            yield _rows(batch, windows.row[places], key, windows.position(places), again)
+            settled = np.zeros(len(order), bool)
+            settled[order] = again
+            key[order[spare]] = mixed(order[spare].astype(np.uint64))
+            yield _rows(batch, windows.row[places], key, windows.position(places), settled)
 
     return compute
 
@@ -130,14 +131,12 @@ def _candidates(length: int):
             key, row, place = run_hashes(windows.hashes, length)[starts], windows.row[starts], windows.position(starts)
             document = batch.column("document").to_numpy()[row]
             order = np.lexsort((place, document, key))
-            key, row, place, document = key[order], row[order], place[order], document[order]
-            first = np.zeros(len(key), np.int64)
-            groups = group_starts(key)
-            first[groups] = groups
-            first = np.maximum.accumulate(first) if len(first) else first
+            groups = group_starts(key[order])
+            first = np.empty(len(order), np.int64)
+            first[order] = np.repeat(order[groups], np.diff(np.append(groups, len(order))))
             later = (document != document[first]) | (place != place[first])
-            key = np.where(later, mixed(order.astype(np.uint64)), key)
-            yield _rows(batch, row, key, place, later)
+            # Rows stay in the order of the text, in which neighbours compress well.
+            yield _rows(batch, row, np.where(later, mixed(np.arange(len(key), dtype=np.uint64)), key), place, later)
 
     return compute
 
