@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from stationflow.llm.batches import slices
 from stationflow.llm.packing import default_tokenizer
-from stationflow.llm.tokens import WordTokenizer
+from stationflow.llm.tokens import word_tokenizer
 
 #: Tokens of a window, and how many of them may repeat earlier turns besides the system turn.
 BUDGET = 2048
@@ -112,7 +112,7 @@ def format_conversations(rows: DataFrame, budget: int = BUDGET, history: int = H
     path = tokenizer or default_tokenizer()
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, current = WordTokenizer(path), None
+        encoder, current = word_tokenizer(path), None
         for batch in (part for b in batches for part in slices(b, "text")):
             texts, found = batch.column("text").to_pylist(), []
             for conv_id, role, text, ids in zip(batch.column("conv_id").to_pylist(), batch.column("role").to_pylist(), texts, encoder.encode([t.encode() for t in texts]), strict=True):

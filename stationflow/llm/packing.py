@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationflow.llm.batches import slices
-from stationflow.llm.tokens import WordTokenizer
+from stationflow.llm.tokens import word_tokenizer
 from stationflow.session import fresh_work_dir
 
 SEQUENCE_TOKENS = 4096
@@ -38,7 +38,7 @@ def default_tokenizer() -> str:
 def pieces(docs: DataFrame, tokenizer: str, size: int) -> DataFrame:
     """Each document's tokens in pieces of ``size``: doc_id, piece, start, length, ids_crc32."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordTokenizer(tokenizer), np.array([END_ID], "<u4").tobytes()
+        encoder, end = word_tokenizer(tokenizer), np.array([END_ID], "<u4").tobytes()
         for batch in (part for b in batches for part in slices(b, "text")):
             rows = []
             for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").cast(pa.binary()).to_pylist()), strict=True):

@@ -8,6 +8,7 @@ across it, and each common word is tokenized once.
 from __future__ import annotations
 
 import os
+from functools import cache
 
 import numpy as np
 
@@ -16,6 +17,12 @@ _REMEMBERED = 300_000
 _MARK = "\x01"
 
 
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The process's tokenizer for a file; its tasks share what it remembers."""
+    return WordTokenizer(path)
+
+
 class WordTokenizer:
     """Packed little-endian unsigned 32-bit ids of UTF-8 texts, by a tokenizers file."""
 
@@ -34,9 +41,10 @@ class WordTokenizer:
         """Many words in one go, told apart by a mark that is a token of its own."""
         plain = [w for w in words if b"\x01" not in w]
         ids = np.array(self._ids([f" {_MARK} ".join(w.decode() for w in plain)])[0], "<u4")
-        parts = np.split(ids, np.flatnonzero(ids == self._mark[0])) if len(self._mark) == 1 else []
-        if len(parts) == len(plain):
-            self._known |= {w: (p[1:] if k else p).tobytes() for k, (w, p) in enumerate(zip(plain, parts, strict=True))}
+        marks = np.flatnonzero(ids == self._mark[0]) if len(self._mark) == 1 else []
+        if len(marks) == len(plain) - 1:
+            packed, starts, ends = ids.tobytes(), [0, *(4 * marks + 4).tolist()], [*(4 * marks).tolist(), 4 * len(ids)]
+            self._known.update(zip(plain, [packed[a:b] for a, b in zip(starts, ends, strict=True)], strict=True))
         unknown = [w for w in words if w not in self._known]
         self._known |= {w: np.array(i, "<u4").tobytes() for w, i in zip(unknown, self._ids([w.decode() for w in unknown]), strict=True)}
 
