@@ -17,24 +17,23 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm.batches import group_starts, whole_groups
-from stationflow.llm.words import WHITE_SPACE
+from stationflow.llm.batches import group_starts, slices, whole_groups
 from stationflow.session import fresh_work_dir
 
 #: Keys shorter than this many code points are left alone.
 MIN_LENGTH = 40
 #: A key found in at least this many documents is repeated.
 MIN_DOCUMENTS = 5
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _NO_ID = -(2**63)
 
 
-def line_key(line: Column) -> Column:
-    """A line without outer ASCII white space, A-Z lower-cased."""
-    return F.translate(F.trim(line, F.expr(f"'{WHITE_SPACE}'")), _CAPITALS, _CAPITALS.lower())
+def line_key(line: bytes) -> bytes:
+    """A UTF-8 line without outer ASCII white space, A-Z lower-cased."""
+    return line.strip().lower()
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -44,12 +43,23 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("owner"), F.xxhash64(text).alias("text_key"), text.alias("text"), others.alias("document"))
 
 
-def _long_lines(docs: DataFrame, min_length: int) -> DataFrame:
-    lines = F.split("text", "\n", -1)
-    placed = (_keyed(docs).where(F.length("text") >= min_length)
-              .select("owner", "text_key", F.size(lines).alias("n_lines"), F.posexplode(lines).alias("position", "line"))
-              .select("owner", "text_key", "n_lines", "position", line_key(F.col("line")).alias("key")))
-    return placed.where(F.length("key") >= min_length).select(F.xxhash64("key").alias("line_hash"), "owner", "text_key", "n_lines", "position")
+def _long_lines(min_length: int):
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for b in batches for part in slices(b, "text")):
+            row, hashes, n_lines, position = [], [], [], []
+            for k, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
+                lines = text.split(b"\n")
+                for place, line in enumerate(lines):
+                    if len(line) >= min_length and len(key := line_key(line)) >= min_length and (key.isascii() or len(key.decode()) >= min_length):
+                        row.append(k)
+                        hashes.append(xxhash.xxh64_intdigest(key))
+                        n_lines.append(len(lines))
+                        position.append(place)
+            owners = [batch.column(c).take(pa.array(row, pa.int64())) for c in ("owner", "text_key")]
+            yield pa.record_batch([pa.array(np.array(hashes, np.uint64).view(np.int64)), *owners, pa.array(n_lines, pa.int32()), pa.array(position, pa.int32())],
+                                  ["line_hash", "owner", "text_key", "n_lines", "position"])
+
+    return compute
 
 
 def _repeats(min_documents: int):
@@ -102,7 +112,8 @@ def keep_bitmaps(docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: i
     spark = docs.sparkSession
     path = fresh_work_dir(spark, "repeated-lines")
     order = [F.col("line_hash"), F.col("owner").desc()]
-    (_long_lines(docs, min_length).repartitionByRange(*order).sortWithinPartitions(*order, "text_key", "position")
+    lines = _keyed(docs).select("owner", "text_key", "text").mapInArrow(_long_lines(min_length), "line_hash long, owner long, text_key long, n_lines int, position int")
+    (lines.repartitionByRange(*order).sortWithinPartitions(*order, "text_key", "position")
      .mapInArrow(_repeats(min_documents), "owner long, text_key long, n_lines int, position int, open_hash long, is_new int")
      .write.parquet(path))
     found = spark.read.parquet(path)
