@@ -2,12 +2,14 @@
 
 Text is cut at ASCII white space before it is tokenized. That gives the same
 ids as whole texts for tokenizers that drop white space or never join text
-across it, and each common word is tokenized once.
+across it, and each common word is tokenized once. Where the tokenizer ignores
+case and sets punctuation apart, fewer words have to be told apart.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from functools import cache
 
 import numpy as np
@@ -15,6 +17,7 @@ import numpy as np
 #: Words a task remembers; beyond it the memory starts afresh.
 _REMEMBERED = 300_000
 _MARK = "\x01"
+_LAST_MARK = re.compile(rb"[.,](?<=[a-z0-9][.,])(?=\s)")
 
 
 @cache
@@ -33,6 +36,9 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[bytes, bytes] = {}
         self._mark = self._ids([_MARK])[0]
+        self._special = [t.content.lower().encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
+        capital, small, letter, stop = self._ids(["Ab1.", "ab1.", "ab1", "."])
+        self._plain = capital == small == letter + stop
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -48,9 +54,15 @@ class WordTokenizer:
         unknown = [w for w in words if w not in self._known]
         self._known |= {w: np.array(i, "<u4").tobytes() for w, i in zip(unknown, self._ids([w.decode() for w in unknown]), strict=True)}
 
+    def _words(self, text: bytes) -> list[bytes]:
+        folded = text.lower()
+        if self._plain and not any(t in folded for t in self._special):
+            text = _LAST_MARK.sub(rb" \g<0>", folded)
+        return text.split()
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text; several texts at a time save most."""
-        words = [t.split() for t in texts]
+        words = [self._words(t) for t in texts]
         new = list({w for own in words for w in own if w not in self._known})
         if new:
             if len(self._known) + len(new) > _REMEMBERED:
