@@ -95,9 +95,9 @@ def iso_utc_text(c) -> Column:
     return F.when(us.isNotNull(), text)
 
 
-def utc_midnight_micros(as_of: _dt.date | str, days_before: int = 0) -> int:
-    """Epoch microseconds of UTC midnight ``days_before`` days before ``as_of``."""
-    d = _dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+def utc_midnight_micros(as_of: _dt.date | str | None, days_before: int = 0) -> int:
+    """Epoch microseconds of UTC midnight ``days_before`` days before ``as_of``, by default today."""
+    d = _dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of or _dt.datetime.now(_dt.timezone.utc).date()
     d = d - _dt.timedelta(days=days_before)
     return (d - _dt.date(1970, 1, 1)).days * MICROS_PER_DAY
 

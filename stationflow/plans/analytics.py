@@ -23,6 +23,7 @@ from stationflow.operators.latest import last_per_key
 from stationflow.operators.sequence import (
     WEIGHT, adjacent, collapse_copies, neighbours, running_last, running_sum,
 )
+from stationflow.operators.components import connected_components
 from stationflow.plans.marts import AS_OF, _pairs, _ratio_terms
 from stationflow.plans.staging import STAGE_SQL, staged_lake
 
@@ -90,7 +91,7 @@ def _explode_until_next(df: DataFrame, keys, day_col: str, first_day: int, last_
     return spans.withColumn("as_of_day", F.explode(F.sequence("lo_", "hi_"))).drop("lo_", "hi_")
 
 
-def anomaly_history(staged: DataFrame, first: _dt.date | str = "2024-03-08", last: _dt.date | str = AS_OF,
+def anomaly_history(staged: DataFrame, first: _dt.date | str, last: _dt.date | str,
                     z: float = 2.0) -> DataFrame:
     """The station_anomalies mart as it would have read on each as-of day.
 
@@ -304,38 +305,9 @@ def nearby_pairs(positions: DataFrame, radius_m: float) -> DataFrame:
     return near.select("city", "a", "b").distinct()
 
 
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every node with the least node id of its connected component.
-
-    ``nodes``: (city, node); ``edges``: (city, a, b). Minimum-label propagation:
-    each round every node takes the least label among itself and its
-    neighbours, until no label changes. Rounds are bounded by the component
-    diameter; each round's labels are checkpointed, which cuts the lineage.
-    """
-    from stationflow.session import work_root
-
-    work_root(spark)
-    und = edges.select("city", "a", "b").unionByName(edges.select("city", F.col("b").alias("a"), F.col("a").alias("b")))
-    und = und.checkpoint()
-    labels = nodes.select("city", "node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offers = und.join(labels.select("city", F.col("node").alias("b"), F.col("label").alias("offer")),
-                          ["city", "b"]).groupBy("city", "a").agg(F.min("offer").alias("offer"))
-        new = labels.join(offers.withColumnRenamed("a", "node"), ["city", "node"], "left") \
-            .select("city", "node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                    (F.coalesce(F.col("offer") < F.col("label"), F.lit(False))).alias("changed"))
-        new = new.checkpoint()
-        changed = new.where("changed").limit(1).count()
-        labels = new.drop("changed")
-        if changed == 0:
-            break
-    return labels
-
-
 def station_colocation_clusters(staged: DataFrame, radius_m: float = 50.0) -> DataFrame:
     """Clusters of stations of one city standing within ``radius_m`` of each other,
     chains included; the cluster id is the least station id in it."""
-    spark = staged.sparkSession
     pos = station_positions(staged)
     # Stations at exactly the same spot are linked to that spot's least id, so
     # the grid join only ever compares distinct positions.
@@ -343,10 +315,12 @@ def station_colocation_clusters(staged: DataFrame, radius_m: float = 50.0) -> Da
     star = pos.join(spots.withColumnRenamed("station_id", "a"), ["city", "latitude", "longitude"]) \
         .where(F.col("station_id") != F.col("a")).select("city", "a", F.col("station_id").alias("b"))
     edges = nearby_pairs(spots, radius_m).unionByName(star)
-    labels = connected_components(spark, pos.select("city", F.col("station_id").alias("node")), edges)
-    sizes = labels.groupBy("city", "label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, ["city", "label"]).select(
-        "city", F.col("node").alias("station_id"), F.col("label").alias("cluster_id"), "cluster_size")
+    links = edges.select(F.struct("city", F.col("a").alias("id")).alias("src"), F.struct("city", F.col("b").alias("id")).alias("dst"))
+    found = connected_components(links).select("node.city", F.col("node.id").alias("station_id"), F.col("component.id").alias("linked"))
+    labels = pos.select("city", "station_id").join(found, ["city", "station_id"], "left") \
+        .select("city", "station_id", F.coalesce("linked", "station_id").alias("cluster_id"))
+    sizes = labels.groupBy("city", "cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, ["city", "cluster_id"]).select("city", "station_id", "cluster_id", "cluster_size")
 
 
 # --------------------------------------------------------------------------- sketches and samples
@@ -390,10 +364,12 @@ def approx_hourly_bike_quantiles(staged: DataFrame, accuracy: int = 2000) -> Dat
 def sampled_city_metrics(staged: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """City averages from a Bernoulli sample of snapshots, scaled back up.
 
-    Each row is kept independently with probability ``fraction``; the sample
-    repeats for a fixed seed and input partitioning.
+    A seeded hash of a row's values keeps it with probability ``fraction``,
+    so the sample repeats for a fixed seed however the table is stored or
+    split. Exact copies stay or go together.
     """
-    sample = staged.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64(F.lit(seed), *staged.columns), F.lit(1 << 32))
+    sample = staged.where(draw < int(fraction * (1 << 32)))
     return sample.groupBy("city").agg(F.count(F.lit(1)).alias("sampled_rows"),
                                       F.avg("free_bikes").alias("est_avg_free_bikes")) \
         .select("city", "sampled_rows", (F.col("sampled_rows") / F.lit(fraction)).alias("est_rows"),
@@ -545,7 +521,7 @@ FROM lake_snapshots GROUP BY station_id HAVING count(DISTINCT city) >= 2
 
 # --------------------------------------------------------------------------- scorecard and history
 
-def station_scorecard(staged: DataFrame, as_of: _dt.date | str = AS_OF, days: int = 7) -> DataFrame:
+def station_scorecard(staged: DataFrame, as_of: _dt.date | str | None = None, days: int = 7) -> DataFrame:
     """Per (city, station_id): latest status, last week's empty and full shares,
     and mean daily activity."""
     latest = last_per_key(staged, STATION, ORDER + TIEBREAK, ["free_bikes", "empty_slots", "timestamp"]) \
@@ -557,7 +533,8 @@ def station_scorecard(staged: DataFrame, as_of: _dt.date | str = AS_OF, days: in
     daily = station_pair_velocity(staged).groupBy(*STATION, utc_unix_date("timestamp").alias("d_")) \
         .agg(F.sum("velocity").alias("v")).groupBy(*STATION).agg(F.avg("v").alias("avg_daily_velocity"))
     out = latest.join(week, STATION, "left").join(daily, STATION, "left")
-    return out.select(*STATION, "latest_status", "last_updated", "snapshots_7d",
+    return out.select(*STATION, "latest_status", "last_updated",
+                      F.coalesce("snapshots_7d", F.lit(0)).cast("long").alias("snapshots_7d"),
                       st.percent("e_", "snapshots_7d").alias("percent_empty_7d"),
                       st.percent("f_", "snapshots_7d").alias("percent_full_7d"), "avg_daily_velocity")
 
@@ -706,7 +683,7 @@ def station_persona_clusters(staged: DataFrame, k: int = 4, seed: int = 7) -> Da
 
 # --------------------------------------------------------------------------- forecast
 
-def free_bikes_forecast(staged: DataFrame, train_end: _dt.date | str = "2024-03-27",
+def free_bikes_forecast(staged: DataFrame, train_end: _dt.date | str,
                         horizon_minutes: int = 60) -> DataFrame:
     """One-hour-ahead forecast of each station's bikes, blending the last known
     count with the station's usual count for the target hour.
@@ -759,7 +736,7 @@ def top_velocity_stations_job(spark, dataset_dir):
 
 
 def anomaly_history_job(spark, dataset_dir):
-    return anomaly_history(_staged(spark, dataset_dir))
+    return anomaly_history(_staged(spark, dataset_dir), AS_OF - _dt.timedelta(days=20), AS_OF)
 
 
 def empty_full_episodes_job(spark, dataset_dir):
@@ -791,7 +768,7 @@ def city_daily_dashboard_job(spark, dataset_dir):
 
 
 def station_scorecard_job(spark, dataset_dir):
-    return station_scorecard(_staged(spark, dataset_dir))
+    return station_scorecard(_staged(spark, dataset_dir), AS_OF)
 
 
 def station_history_job(spark, dataset_dir):
@@ -840,7 +817,7 @@ def station_persona_clusters_job(spark, dataset_dir):
 
 
 def free_bikes_forecast_job(spark, dataset_dir):
-    return free_bikes_forecast(_staged(spark, dataset_dir))
+    return free_bikes_forecast(_staged(spark, dataset_dir), AS_OF - _dt.timedelta(days=1))
 
 
 # --------------------------------------------------------------------------- alerts and windows

@@ -34,9 +34,6 @@ from stationflow.operators.latest import last_per_key
 from stationflow.session import in_parallel
 from stationflow.sources import tables
 
-# Allow-lists longer than this are joined as a broadcast table instead of an IN list.
-INLINE_ID_LIMIT = 1000
-
 # Networks the ingest job reads when no list is given: the feed API ids of
 # twelve high-volume German networks.
 DEFAULT_NETWORKS = [
@@ -53,12 +50,7 @@ BATCH_ORDER = ["run_at", "ordinal", "page", "fetch_id", "position"]
 
 def select_networks(fetches: DataFrame, ids: Sequence[str]) -> DataFrame:
     """Fetches whose network id equals one of ``ids`` exactly; all columns unchanged."""
-    ids = list(dict.fromkeys(ids))
-    if len(ids) <= INLINE_ID_LIMIT:
-        return fetches.where(F.col("network").isin(ids)) if ids else fetches.limit(0)
-    spark = fetches.sparkSession
-    allow = spark.createDataFrame([(i,) for i in ids], "network string")
-    return fetches.join(F.broadcast(allow), "network", "left_semi").select(*fetches.columns)
+    return fetches.where(F.col("network").isin(list(dict.fromkeys(ids))))
 
 
 # --------------------------------------------------------------------------- 2
@@ -213,29 +205,6 @@ def first_per_key(rows: DataFrame, order: Sequence[str] = BATCH_ORDER) -> DataFr
     return first.select(*schemas.STATION_COLUMNS)
 
 
-# Batches with at most this many distinct keys probe the stored table through a
-# broadcast of their keys; larger ones fall back to a shuffled join.
-BROADCAST_KEY_LIMIT = 500_000
-
-
-def stored_keys_for(batch: DataFrame, existing: DataFrame) -> DataFrame:
-    """Keys of ``existing`` that also occur in ``batch``.
-
-    The stored side is first cut to the batch's range of ``timestamp`` (a
-    pushed-down filter that skips row groups and date partitions), then
-    semi-joined with the batch's keys (``batch`` holds one row per key). When
-    the batch holds a bounded number of keys, checked by counting them in the
-    same pass that finds the range, those keys are broadcast and the stored
-    table is read once without a shuffle.
-    """
-    keys = batch.select(*KEY)
-    lo, hi, n = keys.agg(F.min("timestamp"), F.max("timestamp"), F.count(F.lit(1))).first()
-    if lo is None:
-        return keys.limit(0)
-    stored = existing.select(*KEY).where(F.col("timestamp").between(F.lit(lo), F.lit(hi)))
-    return stored.join(F.broadcast(keys) if n <= BROADCAST_KEY_LIMIT else keys, KEY, "left_semi")
-
-
 def new_snapshots(batch: DataFrame, existing: DataFrame, order: Sequence[str] | None = BATCH_ORDER) -> DataFrame:
     """Rows of ``batch`` whose key is not in ``existing``, first row per key.
 
@@ -243,8 +212,7 @@ def new_snapshots(batch: DataFrame, existing: DataFrame, order: Sequence[str] |
     keys compare exactly, so case and spaces matter.
     """
     first = first_per_key(batch, order) if order else batch.dropDuplicates(KEY)
-    found = stored_keys_for(first, existing)
-    return first.join(found, KEY, "left_anti").select(*schemas.STATION_COLUMNS)
+    return first.join(existing.select(*KEY), KEY, "left_anti").select(*schemas.STATION_COLUMNS)
 
 
 # --------------------------------------------------------------------------- 6

@@ -61,7 +61,7 @@ def stage_into_table(spark: SparkSession, raw: DataFrame, database: str) -> Data
 
 
 def materialize_marts(spark: SparkSession, staged: DataFrame, database: str,
-                      as_of: _dt.date | str = M.AS_OF, workers: int = 4) -> list[str]:
+                      as_of: _dt.date | str | None = None, workers: int = 4) -> list[str]:
     """Replace each mart table of ``database`` with a full recomputation.
 
     station_health_latest and station_velocity are written first; the marts
@@ -87,7 +87,7 @@ def row_counts(spark: SparkSession, database: str, names: list[str], label: str
     return functools.reduce(DataFrame.unionByName, parts)
 
 
-def refresh(spark: SparkSession, raw_lake: DataFrame, database: str, as_of: _dt.date | str = M.AS_OF,
+def refresh(spark: SparkSession, raw_lake: DataFrame, database: str, as_of: _dt.date | str | None = None,
             location: str | None = None) -> DataFrame:
     """Stage the lake incrementally, rebuild all ten marts and report their row counts."""
     create_database(spark, database, location)
@@ -140,7 +140,7 @@ def publish_marts_job(spark: SparkSession, dataset_dir: str) -> DataFrame:
     return publish(spark, db, serving, serving_location)
 
 
-def end_to_end(spark: SparkSession, fetches: DataFrame, work: str, as_of: _dt.date | str = M.AS_OF,
+def end_to_end(spark: SparkSession, fetches: DataFrame, work: str, as_of: _dt.date | str | None = None,
                station_table_seed: DataFrame | None = None) -> DataFrame:
     """One full cycle under ``work``: ingest landed fetches into the station table
     (with failure log, quarantine and run summary), capture the table to a
@@ -170,7 +170,7 @@ def end_to_end_refresh_job(spark: SparkSession, dataset_dir: str) -> DataFrame:
     from stationflow.session import fresh_work_dir
 
     work = fresh_work_dir(spark, "cycle")
-    return end_to_end(spark, tables.read_feed_fetches(spark, dataset_dir), work,
+    return end_to_end(spark, tables.read_feed_fetches(spark, dataset_dir), work, M.AS_OF,
                       station_table_seed=tables.read_station_table(spark, dataset_dir))
 
 

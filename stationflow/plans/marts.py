@@ -29,6 +29,7 @@ from stationflow.operators.latest import last_per_key
 from stationflow.operators.sequence import WEIGHT, adjacent, collapse_copies
 from stationflow.plans.staging import STAGE_SQL, staged_lake
 
+#: The last day of the datasets that the ``_job`` functions read.
 AS_OF = _dt.date(2024, 3, 28)
 
 MART_NAMES = [
@@ -268,7 +269,7 @@ FROM s GROUP BY 1, 2 ORDER BY date DESC, city
 
 # --------------------------------------------------------------------------- M7
 
-def rebalancing_needs(staged: DataFrame, as_of: _dt.date | str = AS_OF, days: int = 7) -> DataFrame:
+def rebalancing_needs(staged: DataFrame, as_of: _dt.date | str | None = None, days: int = 7) -> DataFrame:
     """Share of recent snapshots in which each station was empty or full.
 
     Covers everything from UTC midnight ``days`` days before ``as_of`` on,
@@ -338,7 +339,7 @@ def score_anomalies(latest: DataFrame, baseline: DataFrame, z: float = 2.0,
     )
 
 
-def station_anomalies(staged: DataFrame, latest: DataFrame, as_of: _dt.date | str = AS_OF,
+def station_anomalies(staged: DataFrame, latest: DataFrame, as_of: _dt.date | str | None = None,
                       z: float = 2.0) -> DataFrame:
     """Stations whose latest bike count is far from their usual count for that hour.
 
@@ -435,7 +436,7 @@ FROM latest GROUP BY 1, 2, 3
 
 # --------------------------------------------------------------------------- all
 
-def build_marts(staged: DataFrame, as_of: _dt.date | str = AS_OF,
+def build_marts(staged: DataFrame, as_of: _dt.date | str | None = None,
                 latest: DataFrame | None = None, velocity: DataFrame | None = None) -> dict[str, DataFrame]:
     """All ten marts as DataFrames. ``latest`` and ``velocity`` may be stored copies
     of station_health_latest and station_velocity, so the second-level marts read

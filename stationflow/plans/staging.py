@@ -63,27 +63,30 @@ def high_water_mark(target: DataFrame | None):
     return target.agg(F.max("timestamp").alias("m")).first()["m"]
 
 
-def latest_partition(spark: SparkSession, table_dir: str, column: str = "event_date") -> str | None:
-    """The greatest ``column=value`` folder name under ``table_dir`` (file listing only)."""
+def dated_partitions(spark: SparkSession, table_dir: str, column: str = "event_date") -> list[str]:
+    """The values of ``column=value`` folders under ``table_dir``, newest first (file listing only).
+
+    The folder of rows without a date is not among them.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
-        return None
+        return []
     names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
-    values = sorted(n.split("=", 1)[1] for n in names if n.startswith(f"{column}="))
-    return values[-1] if values else None
+    values = (n.split("=", 1)[1] for n in names if n.startswith(f"{column}="))
+    return sorted((v for v in values if v != "__HIVE_DEFAULT_PARTITION__"), reverse=True)
 
 
 def staging_mark(spark: SparkSession, table_dir: str):
     """The staging table's latest ``timestamp``, read from its newest event-date
-    folder only: a row's event date is the UTC date of its timestamp, so the
-    greatest one lies there. None when the table is missing or empty."""
-    newest = latest_partition(spark, table_dir)
-    if newest is None:
-        return None
-    part = spark.read.schema(schemas.STAGED).parquet(f"{table_dir.rstrip('/')}/event_date={newest}")
-    return high_water_mark(part)
+    folder that has rows: a row's event date is the UTC date of its timestamp,
+    so the greatest one lies there. None when the table is missing or empty."""
+    for day in dated_partitions(spark, table_dir):
+        mark = high_water_mark(spark.read.schema(schemas.STAGED).parquet(f"{table_dir.rstrip('/')}/event_date={day}"))
+        if mark is not None:
+            return mark
+    return None
 
 
 def new_since_mark(staged: DataFrame, mark) -> DataFrame:

@@ -57,13 +57,14 @@ def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
 def store_rows(batch: DataFrame, rows_dir: str, batch_id: int) -> list[_dt.date]:
     """Write a batch's staged rows under (event_date, batch_id) and return its dates.
 
-    The list of dates is collected: at most one entry per calendar day.
+    The list of dates is collected: at most one entry per calendar day. Rows
+    without a readable time are stored but belong to no date.
     """
     tagged = batch.select(*schemas.STAGED_COLUMNS).withColumn("event_date", utc_date("timestamp")) \
         .withColumn("batch_id", F.lit(batch_id).cast("long"))
     tagged.persist()
     try:
-        dates = sorted(r[0] for r in tagged.select("event_date").distinct().collect())
+        dates = sorted(r[0] for r in tagged.where("event_date is not null").select("event_date").distinct().collect())
         if dates:
             overwrite_partitions(tagged, rows_dir, ["event_date", "batch_id"])
     finally:

@@ -109,14 +109,14 @@ def test_quantiles_within_rank_bound(spark, staged):
 
 def test_sample_is_repeatable(spark, staged):
     a = sorted(tuple(r) for r in A.sampled_city_metrics(staged).collect())
-    b = sorted(tuple(r) for r in A.sampled_city_metrics(staged).collect())
+    b = sorted(tuple(r) for r in A.sampled_city_metrics(staged.repartition(13)).collect())
     assert a == b
     assert all(r[2] == r[1] * 100 for r in a)
 
 
 def test_forecast_beats_last_value(spark):
     staged = staged_lake(spark, dataset("sf0.01"))
-    pred = A.free_bikes_forecast(staged)
+    pred = A.free_bikes_forecast(staged, "2024-03-27")
     known = staged.where("free_bikes IS NOT NULL")
     actual = known.groupBy("city", "station_id", "timestamp").agg(F.avg("free_bikes").alias("actual"))
     cut = instant_at(utc_midnight_micros("2024-03-27"))
@@ -167,7 +167,7 @@ def test_transfer_plan_respects_surplus_and_deficit(spark, staged):
 
 
 def test_scorecard_keeps_cities_apart(spark, staged):
-    card = A.station_scorecard(staged)
+    card = A.station_scorecard(staged, "2024-03-28")
     n = staged.select("city", "station_id").distinct().count()
     assert card.count() == n
     assert card.where("percent_empty_7d > 100 OR percent_full_7d > 100").count() == 0
@@ -207,7 +207,7 @@ def test_scorecard_against_row_walk(spark, staged):
     def key(r):
         return tuple((getattr(r, c) is not None, getattr(r, c)) for c in CITY_STATION_ORDER)
 
-    got = {(r.city, r.station_id): r for r in A.station_scorecard(staged).collect()}
+    got = {(r.city, r.station_id): r for r in A.station_scorecard(staged, "2024-03-28").collect()}
     assert set(got) == set(by)
     for k, seq in by.items():
         seq.sort(key=key)
@@ -216,7 +216,7 @@ def test_scorecard_against_row_walk(spark, staged):
         week = [r for r in seq if r.timestamp >= cut]
         g = got[k]
         assert (g.latest_status, g.last_updated) == (status, last.timestamp)
-        assert g.snapshots_7d == (len(week) or None)
+        assert g.snapshots_7d == len(week)
         if week:
             assert g.percent_empty_7d == pytest.approx(100 * sum(r.free_bikes == 0 for r in week) / len(week))
         daily = collections.Counter()
@@ -253,3 +253,12 @@ def test_clusters_with_many_stations_on_one_spot(spark):
     rows.append(("t", "t", 0.0003, 0.0, 1, 1, 2, t, t, "Z"))
     got = A.station_colocation_clusters(spark.createDataFrame(rows, schemas.STAGED)).collect()
     assert {(r.cluster_id, r.cluster_size) for r in got} == {("s000", 301)}
+
+
+def test_a_chain_of_stations_is_one_cluster(spark, staged):
+    """180 stations, each 40 m from the next."""
+    row = staged.where("latitude is not null and longitude is not null").orderBy("city", "station_id", "timestamp").limit(1)
+    chain = row.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(179)))) \
+        .withColumn("station_id", F.format_string("s%03d", "k")).withColumn("latitude", F.lit(50.0) + F.col("k") * 0.00036).drop("k")
+    got = A.station_colocation_clusters(spark.createDataFrame(chain.collect(), staged.schema)).collect()
+    assert {(r.cluster_id, r.cluster_size) for r in got} == {("s000", 180)}
