@@ -14,7 +14,7 @@ from functools import cache
 
 import numpy as np
 
-#: Words a task remembers; beyond it the memory starts afresh.
+#: Words a process remembers; beyond it, those not in the texts at hand are forgotten.
 _REMEMBERED = 300_000
 _MARK = "\x01"
 _LAST_MARK = re.compile(rb"[.,](?<=[a-z0-9][.,])(?=\s)")
@@ -63,10 +63,9 @@ class WordTokenizer:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text; several texts at a time save most."""
         words = [self._words(t) for t in texts]
-        new = list({w for own in words for w in own if w not in self._known})
-        if new:
-            if len(self._known) + len(new) > _REMEMBERED:
-                self._known.clear()
-                new = list({w for own in words for w in own})
+        distinct = set().union(*words)
+        if len(self._known) + len(distinct) > _REMEMBERED:
+            self._known = {w: ids for w, ids in self._known.items() if w in distinct}
+        if new := [w for w in distinct if w not in self._known]:
             self._learn(new)
         return [b"".join(map(self._known.__getitem__, own)) for own in words]
