@@ -27,7 +27,7 @@ MARTS = {
     "station_personas": lambda s: M.station_personas(M.station_velocity(s)),
     "neighborhood_density": lambda s: M.neighborhood_density(M.station_health_latest(s)),
     "time_weighted_availability": A.time_weighted_availability, "empty_full_episodes": A.empty_full_episodes,
-    "station_history": A.station_history, "anomaly_history": A.anomaly_history,
+    "station_history": A.station_history, "anomaly_history": lambda s: A.anomaly_history(s, "2024-03-08", "2024-03-28"),
 }
 
 
