@@ -85,6 +85,29 @@ CHANGE_RECORDS = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 
+# Stored daily summaries of stations, from before the lake begins.
+STATION_DAYS = T.StructType([
+    T.StructField("city", T.StringType()),
+    T.StructField("station_id", T.StringType()),
+    T.StructField("date", T.TimestampType()),
+    T.StructField("snapshots", T.LongType()),
+    T.StructField("min_free_bikes", T.IntegerType()),
+    T.StructField("max_free_bikes", T.IntegerType()),
+    T.StructField("avg_free_bikes", T.DoubleType()),
+    T.StructField("first_free_bikes", T.IntegerType()),
+    T.StructField("last_free_bikes", T.IntegerType()),
+    T.StructField("max_slots", T.IntegerType()),
+])
+
+# Detail documents of networks, kept for audit.
+NETWORK_DOCUMENTS = T.StructType([
+    T.StructField("document_id", T.LongType()),
+    T.StructField("network", T.StringType()),
+    T.StructField("page", T.IntegerType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+])
+
 # Failure log entries.
 FAILURES = T.StructType([
     T.StructField("network", T.StringType()),
@@ -98,4 +121,6 @@ TABLE_SCHEMAS = {
     "feed_fetches": FEED_FETCHES,
     "network_catalog": NETWORK_CATALOG,
     "change_records": CHANGE_RECORDS,
+    "station_days": STATION_DAYS,
+    "network_documents": NETWORK_DOCUMENTS,
 }
