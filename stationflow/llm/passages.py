@@ -33,10 +33,10 @@ _SLICE_BYTES = 8 << 20
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """A document is told apart by its id and a small hash of its text; one without an id comes after all others."""
+    """A document is told apart by a 64-bit key of its id and text; one without an id comes after all others."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("document"),
-                       F.pmod(F.hash(text), F.lit(1 << 16)).alias("version"), text.alias("text"))
+    document = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
+    return docs.select(document.alias("document"), F.xxhash64(document, text).alias("key"), text.alias("text"))
 
 
 class _Windows:
@@ -66,14 +66,10 @@ class _Windows:
         return word - self.first[self.row[word]]
 
 
-def _rows(batch: pa.RecordBatch, row: np.ndarray, key: np.ndarray, place: np.ndarray, settled: np.ndarray) -> pa.RecordBatch:
-    document, version = batch.column("document").to_numpy()[row], batch.column("version").to_numpy()[row]
-    spot = version.astype(np.int64) << 40 | place.astype(np.int64) << 1 | settled
-    return pa.record_batch([pa.array(key.view(np.int64)), pa.array(document), pa.array(spot)], ["hash", "document", "spot"])
-
-
-def _place(spot: np.ndarray) -> np.ndarray:
-    return spot >> 1 & ((1 << 39) - 1)
+def _rows(batch: pa.RecordBatch, columns: list[str], row: np.ndarray, hashes: np.ndarray, place: np.ndarray, settled: np.ndarray) -> pa.RecordBatch:
+    """Hashes with ``columns`` of the texts they are from; a spot is a place in the text and whether it is settled."""
+    spot = place.astype(np.int64) << 1 | settled
+    return pa.record_batch([pa.array(hashes.view(np.int64)), *(pa.array(batch.column(c).to_numpy()[row]) for c in columns), pa.array(spot)], ["hash", *columns, "spot"])
 
 
 def _anchors(length: int):
@@ -93,7 +89,7 @@ def _anchors(length: int):
             settled = np.zeros(len(order), bool)
             settled[order] = again
             key[order[spare]] = mixed(order[spare].astype(np.uint64))
-            yield _rows(batch, windows.row[places], key, windows.position(places), settled)
+            yield _rows(batch, ["key"], windows.row[places], key, windows.position(places), settled)
 
     return compute
 
@@ -104,11 +100,11 @@ def _met_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, spot = group.column("hash").to_numpy(), group.column("spot").to_numpy()
         sizes = np.diff(np.append(group_starts(hashes), len(hashes)))
         out = np.flatnonzero(np.repeat(sizes > 1, sizes) | (spot & 1 == 1))
-        yield _found(group.column("document").to_numpy()[out], spot[out])
+        yield _found(group.column("key").to_numpy()[out], spot[out])
 
 
-def _found(document: np.ndarray, spot: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(document), pa.array((spot >> 40).astype(np.int32)), pa.array(_place(spot).astype(np.int32))], ["document", "version", "place"])
+def _found(key: np.ndarray, spot: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(key), pa.array((spot >> 1).astype(np.int32))], ["key", "place"])
 
 
 def _marked(batch: pa.RecordBatch, first: np.ndarray, size: int) -> np.ndarray:
@@ -128,35 +124,35 @@ def _candidates(length: int):
             if not len(windows.starts):
                 continue
             starts = windows.starts[_marked(batch, windows.first, len(windows.hashes))[windows.anchor]]
-            key, row, place = run_hashes(windows.hashes, length)[starts], windows.row[starts], windows.position(starts)
-            document = batch.column("document").to_numpy()[row]
-            order = np.lexsort((place, document, key))
-            groups = group_starts(key[order])
+            hashes, row, place = run_hashes(windows.hashes, length)[starts], windows.row[starts], windows.position(starts)
+            document, key = (batch.column(c).to_numpy()[row] for c in ("document", "key"))
+            order = np.lexsort((place, key, document, hashes))
+            groups = group_starts(hashes[order])
             first = np.empty(len(order), np.int64)
             first[order] = np.repeat(order[groups], np.diff(np.append(groups, len(order))))
-            later = (document != document[first]) | (place != place[first])
+            later = (key != key[first]) | (place != place[first])
             # Rows stay in the order of the text, in which neighbours compress well.
-            yield _rows(batch, row, np.where(later, mixed(np.arange(len(key), dtype=np.uint64)), key), place, later)
+            yield _rows(batch, ["document", "key"], row, np.where(later, mixed(np.arange(len(hashes), dtype=np.uint64)), hashes), place, later)
 
     return compute
 
 
 def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows that another one comes before. Rows come by hash, document and spot; settled ones are alone."""
+    """Windows that another one comes before. Rows come by hash, document, key and spot; settled ones are alone."""
     known = (None, None, None)
     for batch in batches:
         if not len(batch):
             continue
-        hashes, document, spot = (batch.column(c).to_numpy() for c in ("hash", "document", "spot"))
+        hashes, key, spot = (batch.column(c).to_numpy() for c in ("hash", "key", "spot"))
         starts = group_starts(hashes)
         sizes = np.diff(np.append(starts, len(hashes)))
-        place = _place(spot)
-        first_document, first_place = document[starts], place[starts]
+        place = spot >> 1
+        first_key, first_place = key[starts], place[starts]
         if known[0] == hashes[0]:
-            first_document[0], first_place[0] = known[1:]
-        known = (hashes[-1], first_document[-1], first_place[-1])
-        out = np.flatnonzero((document != np.repeat(first_document, sizes)) | (place != np.repeat(first_place, sizes)) | (spot & 1 == 1))
-        yield _found(document[out], spot[out])
+            first_key[0], first_place[0] = known[1:]
+        known = (hashes[-1], first_key[-1], first_place[-1])
+        out = np.flatnonzero((key != np.repeat(first_key, sizes)) | (place != np.repeat(first_place, sizes)) | (spot & 1 == 1))
+        yield _found(key[out], spot[out])
 
 
 def _cut(length: int):
@@ -175,8 +171,9 @@ def _cut(length: int):
     return compute
 
 
-_ROW = "hash long, document long, spot long"
-_FOUND = "document long, version int, place int"
+_ANCHOR = "hash long, key long, spot long"
+_WINDOW = "hash long, document long, key long, spot long"
+_FOUND = "key long, place int"
 
 
 def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -184,20 +181,21 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     A word goes if it lies in a window of ``length`` words that also starts
     earlier: in a smaller doc_id, or further ahead in the same document.
-    Windows are judged on the texts as they come. Repeated rows count as one
-    document, a null doc_id as the largest, and a null text as empty. Other
-    columns are not returned.
+    Different texts with one doc_id, or without any, are documents of their
+    own, in the order of a hash. Windows are judged on the texts as they come.
+    Repeated rows count as one document, a null doc_id as the largest, and a
+    null text as empty. Other columns are not returned.
     """
-    texts = _keyed(docs).repartition("document", "version")
+    texts = _keyed(docs).repartition("key")
 
     def with_places(found: DataFrame) -> DataFrame:
-        by_document = found.groupBy("document", "version").agg(F.collect_list("place").alias("places"))
-        return texts.join(by_document, ["document", "version"], "left").select("document", "version", "text", "places")
+        by_document = found.groupBy("key").agg(F.collect_list("place").alias("places"))
+        return texts.join(by_document, "key", "left").select("document", "key", "text", "places")
 
-    anchors = texts.mapInArrow(_anchors(length), _ROW)
+    anchors = texts.mapInArrow(_anchors(length), _ANCHOR)
     repeated = anchors.repartition("hash").sortWithinPartitions("hash").mapInArrow(_met_again, _FOUND)
-    windows = with_places(repeated).mapInArrow(_candidates(length), _ROW)
-    later = windows.repartition("hash").sortWithinPartitions("hash", "document", F.expr("spot & 1099511627775")).mapInArrow(_later, _FOUND)
+    windows = with_places(repeated).mapInArrow(_candidates(length), _WINDOW)
+    later = windows.repartition("hash").sortWithinPartitions("hash", "document", "key", "spot").mapInArrow(_later, _FOUND)
     return (with_places(later).mapInArrow(_cut(length), "document long, text string, n_words long, n_removed long")
             .select(F.when(F.col("document") != _NO_ID, F.col("document")).alias("doc_id"), "text", "n_words", "n_removed"))
 

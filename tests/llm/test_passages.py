@@ -63,3 +63,18 @@ def test_word_hashes_depend_on_the_word_alone():
     spelled = [words.data[a:b].tobytes() for a, b in zip(words.starts, words.ends)]
     assert np.diff(words.first).tolist() == [3, 0, 0, 1, 2, 900_000]
     assert len(set(zip(spelled, hashes.tolist()))) == len(set(spelled)) == len(set(hashes.tolist())) == 3
+
+
+def test_different_texts_without_an_id_are_told_apart(documents):
+    """Each has a passage of its own twice, and one that all share at the same place."""
+    passage = " ".join(f"p{k}" for k in range(30))
+    rows = []
+    for k in range(1500):
+        own = " ".join(f"o{k}.{j}" for j in range(25))
+        rows.append((None if k % 3 else 7, f"{passage} y{k} {own} {own} z{k}", None, None, None))
+    got = passages.drop_repeated_passages(documents(rows)).collect()
+    whole = [r for r in got if r.n_removed == 25]
+    assert len(got) == 1500
+    assert [r.doc_id for r in whole] == [7]
+    assert all(r.n_removed == 55 for r in got if r not in whole)
+    assert len({r.text.split()[-1] for r in got}) == 1500
