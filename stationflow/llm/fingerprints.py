@@ -43,16 +43,20 @@ def simhash(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(votes * 2 > len(hashes)).view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint (the 64 bits as a signed long) of each row of ``docs`` (doc_id, text)."""
+def _with_fingerprints(rows: DataFrame, keep: str, shingle_words: int) -> DataFrame:
+    """Column ``keep`` and the fingerprint (the 64 bits as a signed long) of each text."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").cast(pa.binary())
             prints = np.fromiter((simhash(t.as_py(), shingle_words) for t in texts), np.uint64, len(texts))
-            yield pa.record_batch([batch.column("doc_id"), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.record_batch([batch.column(keep), pa.array(prints.view(np.int64))], [keep, "fingerprint"])
+
+    return rows.select(keep, "text").mapInArrow(compute, f"{keep} {rows.schema[keep].dataType.simpleString()}, fingerprint long")
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(compute, "doc_id long, fingerprint long")
+
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """doc_id and fingerprint (the 64 bits as a signed long) of each row of ``docs`` (doc_id, text)."""
+    return _with_fingerprints(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), "doc_id", shingle_words)
 
 
 def _pair_flips() -> np.ndarray:
@@ -124,6 +128,16 @@ def _links(max_bits: int):
     return compute
 
 
+def _components(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """Rows of ``distinct``, one for each fingerprint, with the component that it belongs to."""
+    if not 0 <= max_bits <= MAX_BITS:
+        raise ValueError(f"max_bits must be between 0 and {MAX_BITS}")
+    met = distinct.select("fingerprint").mapInArrow(_to_anchors, "anchor long, fingerprint long")
+    links = met.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_links(max_bits), "src long, dst long")
+    components = connected_components(links).withColumnRenamed("node", "fingerprint")
+    return distinct.join(components, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row for each row of ``docs`` (doc_id, text): doc_id, fingerprint (long), component_id.
 
@@ -132,22 +146,36 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     included. Documents without words have fingerprint 0 and are linked like
     any other. A null doc_id never names a component that has another one.
     """
-    if not 0 <= max_bits <= MAX_BITS:
-        raise ValueError(f"max_bits must be between 0 and {MAX_BITS}")
     spark = docs.sparkSession
     path = fresh_work_dir(spark, "fingerprints")
     fingerprints(docs, shingle_words).write.parquet(path)
     rows = spark.read.parquet(path)
     distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    met = distinct.select("fingerprint").mapInArrow(_to_anchors, "anchor long, fingerprint long")
-    links = met.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_links(max_bits), "src long, dst long")
-    components = connected_components(links).withColumnRenamed("node", "fingerprint")
-    members = distinct.join(components, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    members = _components(distinct, max_bits)
     named = members.groupBy("component").agg(F.min("least").alias("component_id"))
     classes = members.join(named, "component").select("fingerprint", "component_id")
     return rows.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row of ``docs`` (doc_id, text, others) for each component of ``near_duplicates``.
+
+    The least doc_id stays, null last; among texts that share it, the one
+    with the least hash. Rows are numbered as they are stored, so that one
+    of several identical rows stays.
+    """
+    spark = docs.sparkSession
+    stored, prints = fresh_work_dir(spark, "numbered-documents"), fresh_work_dir(spark, "fingerprints")
+    docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("number")).write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    text = F.col("document.text").cast("string")
+    rank = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), F.col("document.doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), "number")
+    _with_fingerprints(rows.select(rank.alias("rank"), text.alias("text")), "rank", shingle_words).write.parquet(prints)
+    distinct = spark.read.parquet(prints).groupBy("fingerprint").agg(F.min("rank").alias("least"))
+    kept = _components(distinct, max_bits).groupBy("component").agg(F.min("least").alias("least")).select("least.number")
+    return rows.join(kept, "number", "left_semi").select("document.*")
+
+
 def document_near_duplicates(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     docs = spark.read.parquet(f"{dataset_dir}/documents.parquet")

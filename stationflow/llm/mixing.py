@@ -27,7 +27,7 @@ def word_count(text: Column) -> Column:
 def _placed(docs: DataFrame, seed: int) -> DataFrame:
     """Each document as a struct, with its size, its place in the random order and its source."""
     return docs.select(F.struct("*").alias("document"), word_count(F.col("text")).alias("size"),
-                       F.xxhash64(F.lit(seed), F.col("doc_id")).alias("place"), F.col("source").cast("string").alias("source"))
+                       F.xxhash64(F.lit(seed), F.col("doc_id"), F.xxhash64("text")).alias("place"), F.col("source").cast("string").alias("source"))
 
 
 def water_fill(sources: DataFrame, share: float, max_epochs: float) -> DataFrame:
@@ -87,8 +87,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float, max_epochs: f
     as many as ``max_epochs`` allows. Returns document (the input row), size,
     source_size, target (its source's), taken (words, repeats counted), and
     copies: taken as whole documents, where a part of half or more counts.
-    Rows that share a doc_id stand in one place of the order and share what
-    is taken there.
+    Rows that share both doc_id and text stand in one place of the order and
+    share what is taken there.
     """
     placed = _placed(docs, seed)
     plan = _plan(placed, weights, share, max_epochs)

@@ -44,3 +44,14 @@ def test_empty_and_odd_documents(spark, documents, tmp_path):
     odd = documents([(1, None, None, None, None), (1, "", None, None, None), (2, "x " * 100_000, None, None, 5), (None, "no id", "en", "a", 5)])
     write(spark, tmp_path / "odd", odd, [(1, None, None), (None, 1, 0)])
     assert corpus_pipeline.run(spark, os.fspath(tmp_path / "odd")).count() > 0
+
+
+def test_one_document_of_each_group_stays(spark, documents):
+    """Made up for the test: identical rows, copies without an id, and an id that two texts share."""
+    rng = random.Random(8)
+    first, second, third, fourth = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(80)) for _ in range(4))
+    rows = [(5, first), (5, first), (None, second), (None, second), (None, second), (1, third), (9, third), (9, fourth)]
+    docs = documents([(k, text, "en", "a", len(text)) for k, text in rows])
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert kept.schema.simpleString() == docs.schema.simpleString()
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(5, first), (0, second), (1, third), (9, fourth)])

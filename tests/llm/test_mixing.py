@@ -53,3 +53,9 @@ def test_unnamed_sources_and_empty_tables(spark, documents):
     weights = spark.createDataFrame([("x", 1.0), ("y", -1.0)], "source string, weight double")
     assert {r.document.doc_id: r.taken for r in mixing.mix_sources(docs, weights, 1.0, 3).collect()} == {1: 4, 2: 0}
     assert mixing.mix_sources(documents([]), weights, 1.0, 3).collect() == []
+
+
+def test_a_source_without_ids_is_taken_in_part(spark, documents):
+    docs = documents([(None, f"a b c{k}", None, "x", None) for k in range(100)])
+    weights = spark.createDataFrame([("x", 1.0)], "source string, weight double")
+    assert mixing.mixed_documents(mixing.mix_sources(docs, weights, 0.4, 1)).count() == 40
