@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 #: Bytes hashed at a time; bounds the working arrays, not the result.
@@ -43,12 +45,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def find_words(column: pa.Array) -> Words:
+def find_words(column: pa.Array, apart: np.ndarray = _IS_SPACE) -> Words:
+    """Words of each row; ``apart`` says for each byte value whether it parts words."""
     data, offsets = text_bytes(column)
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(data, offsets, none, none, np.zeros(len(offsets), np.int64))
-    inside = ~_IS_SPACE[data]
+    inside = ~apart[data]
     opens, closes = np.ones(len(data), bool), np.ones(len(data), bool)
     opens[1:] = ~inside[:-1]
     closes[:-1] = ~inside[1:]
@@ -60,6 +63,11 @@ def find_words(column: pa.Array) -> Words:
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets))
 
 
+def lowered(words: Words) -> Words:
+    """The same words with A-Z in lower case."""
+    return words._replace(data=_LOWER[words.data])
+
+
 _powers: tuple[np.ndarray, np.ndarray] = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
