@@ -9,7 +9,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import dataset
+from helpers import dataset
 from stationflow.functions.times import instant_at, utc_midnight_micros
 from stationflow.plans import analytics as A
 from stationflow.plans import marts as M

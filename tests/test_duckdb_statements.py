@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, dataset, rows_of_duckdb, rows_of_spark
+from helpers import assert_same_rows, dataset, rows_of_duckdb, rows_of_spark
 from stationflow.plans import analytics as A
 from stationflow.plans import changes as C
 from stationflow.plans import lake_audit as L

@@ -8,7 +8,7 @@ import json
 
 import pytest
 
-from conftest import assert_same_rows, dataset, rows_of_duckdb, rows_of_spark
+from helpers import assert_same_rows, dataset, rows_of_duckdb, rows_of_spark
 from stationflow import schemas
 from stationflow.plans import fleet
 from stationflow.plans.staging import staged_lake

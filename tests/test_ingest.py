@@ -14,7 +14,7 @@ import tempfile
 
 import pytest
 
-from conftest import dataset
+from helpers import dataset
 from stationflow import schemas
 from stationflow.plans import ingest as I
 from stationflow.sources import tables

@@ -9,7 +9,7 @@ import uuid
 
 import pyarrow.parquet as pq
 
-from conftest import dataset, rows_of_spark
+from helpers import dataset, rows_of_spark
 from stationflow import schemas
 from stationflow.plans import ingest as I
 from stationflow.plans import jobs as J

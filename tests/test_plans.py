@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from conftest import dataset
+from helpers import dataset
 from stationflow.plans import analytics as A
 from stationflow.plans import ingest as I
 from stationflow.plans import marts as M

@@ -9,7 +9,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import dataset, rows_of_spark
+from helpers import dataset, rows_of_spark
 from stationflow import schemas
 from stationflow.plans import analytics as A
 from stationflow.plans import changes as C

@@ -160,7 +160,7 @@ def test_one_id_in_two_cities(spark):
 
 
 def test_results_do_not_depend_on_partitioning(example):
-    from conftest import rows_of_spark
+    from helpers import rows_of_spark
 
     for build in (M.station_velocity, M.commuter_flow, M.station_health_latest, M.daily_city_metrics):
         assert rows_of_spark(build(example)) == rows_of_spark(build(example.repartition(7))) \
