@@ -1,10 +1,10 @@
 """Whole jobs: refresh the marts, publish them, and one full ingest-to-mart cycle.
 
-Marts are stored as catalog tables of one database. A refresh stages the
-lake incrementally into the database's staging table, then replaces every
-mart with a full recomputation over the whole staging table. The two marts
-other marts read (station_health_latest, station_velocity) are stored first
-and read back, so the second-level marts reuse them instead of recomputing.
+Marts are views of one database's served release. A refresh stages the lake
+incrementally into the database's staging table, recomputes every mart in
+full over the whole staging table, and then switches all of them at once.
+The two marts other marts read (station_health_latest, station_velocity) are
+stored first and read back, so the second-level marts reuse them.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from stationflow.functions.times import utc_date
 from stationflow.plans import marts as M
 from stationflow.plans.staging import new_since_mark, stage
 from stationflow.session import in_parallel
-from stationflow.sources import tables
+from stationflow.sources import releases, tables
 
 STAGING_TABLE = "stg_stations"
 FIRST_LEVEL = ["station_health_latest", "station_velocity"]
@@ -60,24 +60,35 @@ def stage_into_table(spark: SparkSession, raw: DataFrame, database: str) -> Data
     return spark.table(name).where(F.col("load_id") == load_id).select(*schemas.STAGED_COLUMNS)
 
 
-def materialize_marts(spark: SparkSession, staged: DataFrame, database: str,
-                      as_of: _dt.date | str | None = None, workers: int = 4) -> list[str]:
-    """Replace each mart table of ``database`` with a full recomputation.
+def release_marts(spark: SparkSession, staged: DataFrame, database: str,
+                  as_of: _dt.date | str | None = None, workers: int = 4) -> str:
+    """Recompute every mart of ``database`` in full, then serve all of them at once; returns the release.
 
-    station_health_latest and station_velocity are written first; the marts
+    station_health_latest and station_velocity are stored first; the marts
     built on them read the stored tables. Marts that do not depend on each
-    other are stored by ``workers`` concurrent Spark jobs.
+    other are stored by ``workers`` concurrent Spark jobs. If one fails, the
+    database goes on showing the marts it had.
     """
+    release = releases.new_release()
+
     def store(name: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
+        releases.store(spark, database, release, name, df)
 
     in_parallel([lambda: store("station_health_latest", M.station_health_latest(staged)),
                  lambda: store("station_velocity", M.station_velocity(staged))], workers)
-    latest = spark.table(f"`{database}`.`station_health_latest`")
-    velocity = spark.table(f"`{database}`.`station_velocity`")
+    latest, velocity = (releases.stored(spark, database, release, name) for name in FIRST_LEVEL)
     built = M.build_marts(staged, as_of, latest=latest, velocity=velocity)
     in_parallel([(lambda n=name: store(n, built[n])) for name in M.MART_NAMES if name not in FIRST_LEVEL], workers)
-    return list(M.MART_NAMES)
+    releases.complete(spark, database, release, M.MART_NAMES)
+    releases.serve(spark, database, release)
+    return release
+
+
+def mart_changes(spark: SparkSession, database: str, before: str, after: str) -> DataFrame:
+    """One row per mart: its rows in two releases, and how many were added, removed or changed between them."""
+    parts = [releases.changes(*(releases.stored(spark, database, r, name) for r in (before, after)), M.MART_KEYS[name])
+             .select(F.lit(name).alias("mart"), "*") for name in M.MART_NAMES]
+    return functools.reduce(DataFrame.unionByName, parts)
 
 
 def row_counts(spark: SparkSession, database: str, names: list[str], label: str = "mart") -> DataFrame:
@@ -93,29 +104,24 @@ def refresh(spark: SparkSession, raw_lake: DataFrame, database: str, as_of: _dt.
     create_database(spark, database, location)
     stage_into_table(spark, raw_lake, database)
     staged = spark.table(f"`{database}`.`{STAGING_TABLE}`").select(*schemas.STAGED_COLUMNS)
-    names = materialize_marts(spark, staged, database, as_of)
-    return row_counts(spark, database, names)
+    release_marts(spark, staged, database, as_of)
+    return row_counts(spark, database, M.MART_NAMES)
 
 
 def publish(spark: SparkSession, source_db: str, target_db: str, location: str | None = None,
             skip: tuple[str, ...] = (STAGING_TABLE,), workers: int = 4) -> DataFrame:
     """Copy every table and view of ``source_db`` except staging to ``target_db``.
 
-    The target database is created if missing; a same-named table or view
-    there is replaced, other tables stay.
+    The target database is created if missing. A same-named table or view
+    there is replaced once all copies are complete; other tables stay.
     """
     create_database(spark, target_db, location)
-    names = sorted(t.name for t in spark.catalog.listTables(source_db) if t.name not in skip)
-    views = {t.name for t in spark.catalog.listTables(target_db) if t.tableType == "VIEW"}
-    for n in names:
-        if n in views:
-            spark.sql(f"DROP VIEW `{target_db}`.`{n}`")
-
-    def copy(n: str) -> None:
-        spark.table(f"`{source_db}`.`{n}`").write.mode("overwrite").format("parquet") \
-            .saveAsTable(f"`{target_db}`.`{n}`")
-
-    in_parallel([(lambda n=n: copy(n)) for n in names], workers)
+    names = sorted(t.name for t in spark.catalog.listTables(source_db) if t.name not in (*skip, releases.SERVED))
+    release = releases.new_release()
+    in_parallel([(lambda n=n: releases.store(spark, target_db, release, n, spark.table(f"`{source_db}`.`{n}`")))
+                 for n in names], workers)
+    releases.complete(spark, target_db, release, names)
+    releases.serve(spark, target_db, release)
     return row_counts(spark, target_db, names, label="table_name")
 
 
@@ -140,6 +146,16 @@ def publish_marts_job(spark: SparkSession, dataset_dir: str) -> DataFrame:
     return publish(spark, db, serving, serving_location)
 
 
+def release_marts_job(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Release the marts of the lake as it was before its last day, then those of the whole lake, and compare them."""
+    db, location = _run_database(spark, "analytics")
+    create_database(spark, db, location)
+    lake = tables.read_lake_table(spark, dataset_dir)
+    earlier = lake.where(F.col("lake_folder") < f"{M.AS_OF:%Y/%m/%d}")
+    before, after = (release_marts(spark, stage(rows), db, M.AS_OF) for rows in (earlier, lake))
+    return mart_changes(spark, db, before, after)
+
+
 def end_to_end(spark: SparkSession, fetches: DataFrame, work: str, as_of: _dt.date | str | None = None,
                station_table_seed: DataFrame | None = None) -> DataFrame:
     """One full cycle under ``work``: ingest landed fetches into the station table

@@ -38,6 +38,20 @@ MART_NAMES = [
     "station_personas", "neighborhood_density",
 ]
 
+#: The columns that tell the rows of each mart apart.
+MART_KEYS = {
+    "daily_city_metrics": ["city", "date"],
+    "city_hourly_trends": ["city", "day_of_week", "hour_of_day"],
+    "station_health_latest": ["station_id"],
+    "station_velocity": ["station_id", "name", "city", "date"],
+    "commuter_flow": ["station_id", "name", "city", "latitude", "longitude"],
+    "fleet_size_daily": ["city", "date"],
+    "rebalancing_needs": ["station_id", "name", "city", "latitude", "longitude"],
+    "station_anomalies": ["station_id"],
+    "station_personas": ["station_id", "name", "city"],
+    "neighborhood_density": ["city", "grid_lat", "grid_lon"],
+}
+
 HEALTH_COLUMNS = ["station_id", "name", "city", "latitude", "longitude", "free_bikes", "empty_slots",
                   "slots", "last_updated", "status"]
 VELOCITY_COLUMNS = ["station_id", "name", "city", "date", "estimated_rentals", "estimated_returns",
