@@ -19,6 +19,7 @@ Everything is row-local until step 5, which shuffles once on the key.
 
 from __future__ import annotations
 
+import functools
 import os
 import uuid
 from collections.abc import Sequence
@@ -31,6 +32,7 @@ from stationflow import schemas
 from stationflow.functions import payloads as P
 from stationflow.functions.times import iso_utc_text, seconds_between, utc_date
 from stationflow.operators.latest import last_per_key
+from stationflow.operators.partitions import read_or_empty
 from stationflow.session import in_parallel
 from stationflow.sources import tables
 
@@ -205,6 +207,23 @@ def first_per_key(rows: DataFrame, order: Sequence[str] = BATCH_ORDER) -> DataFr
     return first.select(*schemas.STATION_COLUMNS)
 
 
+def append_stations(rows: DataFrame, path: str) -> None:
+    """Append rows to the station table at ``path``, in folders of their UTC event date."""
+    (rows.select(*schemas.STATION_COLUMNS).withColumn("event_date", utc_date("timestamp"))
+     .hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(path))
+
+
+def on_dates_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Rows of the stored station table on the event dates of ``batch``.
+
+    A key includes the snapshot's time, so no other date can hold it. The
+    dates become a filter on folders: an append reads the days it touches,
+    not the whole table. The driver collects one value for each day.
+    """
+    dates = [r[0] for r in batch.select(utc_date("timestamp")).distinct().collect()]
+    return stored.where(F.col("event_date").isin(dates))
+
+
 def new_snapshots(batch: DataFrame, existing: DataFrame, order: Sequence[str] | None = BATCH_ORDER) -> DataFrame:
     """Rows of ``batch`` whose key is not in ``existing``, first row per key.
 
@@ -223,16 +242,23 @@ def failure_entries(assessed: DataFrame) -> DataFrame:
         "network", F.col("reason").alias("error"), iso_utc_text("fetched_at").alias("timestamp"))
 
 
-def run_summary(assessed: DataFrame, flat: DataFrame, refused: DataFrame) -> DataFrame:
+SUMMARY_COUNTS = ["networks_ok", "networks_failed", "stations", "rows_quarantined"]
+
+
+def run_summary(assessed: DataFrame, flat: DataFrame, refused: DataFrame, keys: Sequence[str] = ("run_at",)) -> DataFrame:
     """Per run: networks that succeeded and failed, stations extracted, rows quarantined."""
-    fetch_counts = assessed.groupBy("run_at").agg(
-        F.count_if("valid").alias("networks_ok"), F.count_if(~F.col("valid")).alias("networks_failed"))
-    station_counts = flat.groupBy("run_at").agg(F.count(F.lit(1)).alias("stations"))
-    refused_counts = refused.groupBy("run_at").agg(F.count(F.lit(1)).alias("rows_quarantined"))
-    out = fetch_counts.join(station_counts, "run_at", "left").join(refused_counts, "run_at", "left")
-    return out.select("run_at", "networks_ok", "networks_failed",
-                      F.coalesce("stations", F.lit(0)).cast("long").alias("stations"),
-                      F.coalesce("rows_quarantined", F.lit(0)).cast("long").alias("rows_quarantined"))
+    parts = {"networks_ok": assessed.where("valid"), "networks_failed": assessed.where(~F.col("valid")),
+             "stations": flat, "rows_quarantined": refused}
+    counts = [rows.groupBy(*keys).agg(*(F.count(F.lit(1)).alias(c) if c == name else F.lit(0).cast("long").alias(c)
+                                        for c in SUMMARY_COUNTS)) for name, rows in parts.items()]
+    return functools.reduce(DataFrame.unionByName, counts).groupBy(*keys).agg(*(F.sum(c).alias(c) for c in SUMMARY_COUNTS))
+
+
+def read_run_summary(spark: SparkSession, path: str) -> DataFrame:
+    """The stored summary of all runs. Counts are stored for each fetch, so those of a run
+    that was ingested in several calls add up."""
+    stored = read_or_empty(spark, path, FETCH_SUMMARY)
+    return stored.groupBy("run_at").agg(*(F.sum(c).alias(c) for c in SUMMARY_COUNTS))
 
 
 def ingest_failure_log(fetches: DataFrame) -> DataFrame:
@@ -266,11 +292,8 @@ QUARANTINE = T.StructType([
     T.StructField("station_id", T.StringType()), T.StructField("city", T.StringType()),
     T.StructField("reasons", T.ArrayType(T.StringType())), T.StructField("run_at", T.TimestampType()),
 ])
-SUMMARY = T.StructType([
-    T.StructField("run_at", T.TimestampType()), T.StructField("networks_ok", T.LongType()),
-    T.StructField("networks_failed", T.LongType()), T.StructField("stations", T.LongType()),
-    T.StructField("rows_quarantined", T.LongType()),
-])
+FETCH_SUMMARY = T.StructType([T.StructField("fetch_id", T.LongType()), T.StructField("run_at", T.TimestampType()),
+                              *(T.StructField(c, T.LongType()) for c in SUMMARY_COUNTS)])
 
 
 def append_unseen(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str], schema: T.StructType,
@@ -281,8 +304,6 @@ def append_unseen(spark: SparkSession, rows: DataFrame, path: str, keys: Sequenc
     a rerun of the same input finds their keys stored and appends nothing.
     The keys used here are never NULL.
     """
-    from stationflow.operators.partitions import read_or_empty
-
     stored = read_or_empty(spark, path, schema, fmt).select(*keys).distinct()
     fresh = rows.join(stored, list(keys), "left_anti")
     fresh.write.mode("append").format(fmt).save(path)
@@ -290,9 +311,7 @@ def append_unseen(spark: SparkSession, rows: DataFrame, path: str, keys: Sequenc
 
 def read_stations(spark: SparkSession, path: str) -> DataFrame:
     """The station table at ``path``; empty when no run has written it yet."""
-    from stationflow.operators.partitions import read_or_empty
-
-    return read_or_empty(spark, path, schemas.STATION_TABLE)
+    return read_or_empty(spark, path, schemas.STORED_STATIONS)
 
 
 def ingest(spark: SparkSession, fetches: DataFrame, paths: IngestPaths) -> DataFrame:
@@ -313,7 +332,8 @@ def ingest(spark: SparkSession, fetches: DataFrame, paths: IngestPaths) -> DataF
 
         def land_new_rows() -> None:
             batch = accepted.select(*schemas.STATION_COLUMNS, *BATCH_ORDER)
-            new_snapshots(batch, read_stations(spark, paths.station_table)).write.parquet(run_dir)
+            stored = on_dates_of(read_stations(spark, paths.station_table), batch)
+            new_snapshots(batch, stored).write.parquet(run_dir)
 
         in_parallel([
             lambda: append_unseen(spark, failure_entries(assessed), paths.failure_log,
@@ -321,20 +341,21 @@ def ingest(spark: SparkSession, fetches: DataFrame, paths: IngestPaths) -> DataF
             lambda: append_unseen(spark, refused.select("fetch_id", "position", "station_id", "city", "reasons",
                                                         "run_at"), paths.quarantine, ["fetch_id", "position"],
                                   QUARANTINE),
-            lambda: append_unseen(spark, run_summary(assessed, flat, refused), paths.summary, ["run_at"], SUMMARY),
+            lambda: append_unseen(spark, run_summary(assessed, flat, refused, ["fetch_id", "run_at"]), paths.summary,
+                                  ["fetch_id"], FETCH_SUMMARY),
             land_new_rows,
         ], workers=4)
     finally:
         assessed.unpersist()
-    appended = read_stations(spark, run_dir)
-    appended.write.mode("append").parquet(paths.station_table)
-    return read_stations(spark, run_dir)
+    appended = read_or_empty(spark, run_dir, schemas.STATION_TABLE)
+    append_stations(appended, paths.station_table)
+    return appended
 
 
 def seed_station_table(spark: SparkSession, dataset_dir: str, root: str) -> IngestPaths:
     """A writable station table under ``root`` holding the dataset's station rows."""
     paths = IngestPaths.under(root)
-    tables.read_station_table(spark, dataset_dir).write.parquet(paths.station_table)
+    append_stations(tables.read_station_table(spark, dataset_dir), paths.station_table)
     return paths
 
 
@@ -519,11 +540,13 @@ def append_new_snapshots(spark: SparkSession, lake: DataFrame, station_table: st
     so a rerun, which finds their keys stored, appends nothing.
     """
     batch = lake_batch_in_file_order(lake)
-    fresh = new_snapshots(batch, read_stations(spark, station_table), order=["file_path", "row_index"])
+    stored = on_dates_of(read_stations(spark, station_table), batch)
+    fresh = new_snapshots(batch, stored, order=["file_path", "row_index"])
     run_dir = f"{station_table.rstrip('/')}_runs/{uuid.uuid4().hex}"
     fresh.write.parquet(run_dir)
-    read_stations(spark, run_dir).write.mode("append").parquet(station_table)
-    return read_stations(spark, run_dir)
+    appended = read_or_empty(spark, run_dir, schemas.STATION_TABLE)
+    append_stations(appended, station_table)
+    return appended
 
 
 def append_new_snapshots_job(spark: SparkSession, dataset_dir: str) -> DataFrame:

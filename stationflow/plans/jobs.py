@@ -168,10 +168,10 @@ def end_to_end(spark: SparkSession, fetches: DataFrame, work: str, as_of: _dt.da
 
     paths = I.IngestPaths.under(f"{work}/ingest")
     if station_table_seed is not None:
-        station_table_seed.select(*schemas.STATION_COLUMNS).write.parquet(paths.station_table)
+        I.append_stations(station_table_seed, paths.station_table)
     I.ingest(spark, fetches, paths)
 
-    stream = spark.readStream.schema(schemas.STATION_TABLE).parquet(paths.station_table)
+    stream = spark.readStream.schema(schemas.STORED_STATIONS).parquet(paths.station_table)
     capture.capture_table(stream, f"{work}/lake", f"{work}/capture-checkpoint").awaitTermination()
     archived = lake_io.read_archive(spark, f"{work}/lake")
 

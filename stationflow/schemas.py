@@ -33,6 +33,9 @@ def _snapshot(time_type: T.DataType, with_extra: bool = True) -> T.StructType:
 # The operational station table: typed instants, key (city, station_id, timestamp).
 STATION_TABLE = _snapshot(T.TimestampType())
 
+# The station table as it is stored: in folders of the UTC date of each snapshot.
+STORED_STATIONS = T.StructType(STATION_TABLE.fields + [T.StructField("event_date", T.DateType())])
+
 # A row image as it travels through the change topic or lands in the lake:
 # both times are ISO-8601 text.
 SNAPSHOT_TEXT = _snapshot(T.StringType())

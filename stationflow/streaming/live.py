@@ -346,7 +346,7 @@ def maintain_station_ingest(stream: DataFrame, paths: I.IngestPaths, available_n
     earlier batch. Failure log, quarantine and new rows are all keyed by the
     batch id, so a repeated batch rewrites them instead of adding copies.
     """
-    table_schema = T.StructType(schemas.STATION_TABLE.fields + [T.StructField("batch_id", T.LongType())])
+    table_schema = T.StructType(schemas.STORED_STATIONS.fields + [T.StructField("batch_id", T.LongType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -360,11 +360,11 @@ def maintain_station_ingest(stream: DataFrame, paths: I.IngestPaths, available_n
             overwrite_partitions(refused.select("fetch_id", "position", "station_id", "city", "reasons", "run_at")
                                  .withColumn("batch_id", bid), paths.quarantine, ["batch_id"])
             stored = read_or_empty(spark, paths.station_table, table_schema).where(F.col("batch_id") != bid)
-            fresh = I.new_snapshots(accepted.select(*schemas.STATION_COLUMNS, *I.BATCH_ORDER), stored)
-            fresh = materialize(fresh.withColumn("batch_id", bid), f"{paths.runs}/fresh")
+            fresh = I.new_snapshots(accepted.select(*schemas.STATION_COLUMNS, *I.BATCH_ORDER), I.on_dates_of(stored, accepted))
+            fresh = materialize(fresh.withColumn("event_date", utc_date("timestamp")).withColumn("batch_id", bid), f"{paths.runs}/fresh")
         finally:
             assessed.unpersist()
-        overwrite_partitions(fresh, paths.station_table, ["batch_id"])
+        overwrite_partitions(fresh, paths.station_table, ["event_date", "batch_id"])
 
     return run_stream(stream, handle, f"{paths.runs}/checkpoint", available_now)
 
@@ -462,11 +462,16 @@ def stream_incremental_staging(spark: SparkSession, dataset_dir: str) -> DataFra
     return read_staged_by_stream(spark, root)
 
 
+def seed_streamed_stations(rows: DataFrame, paths: I.IngestPaths) -> None:
+    """Start the station table of a continuous ingest from rows that no batch brought."""
+    dated = rows.withColumn("event_date", utc_date("timestamp")).withColumn("batch_id", F.lit(-1).cast("long"))
+    overwrite_partitions(dated, paths.station_table, ["event_date", "batch_id"])
+
+
 def stream_ingest_feeds(spark: SparkSession, dataset_dir: str) -> DataFrame:
     root = _root(spark, "live-ingest")
     paths = I.IngestPaths.under(root)
-    tables.read_station_table(spark, dataset_dir).withColumn("batch_id", F.lit(-1).cast("long")) \
-        .write.partitionBy("batch_id").parquet(paths.station_table)
+    seed_streamed_stations(tables.read_station_table(spark, dataset_dir), paths)
     maintain_station_ingest(streams.table_stream(spark, dataset_dir, "feed_fetches"), paths).awaitTermination()
     table = spark.read.parquet(paths.station_table)
     return table.where(F.col("batch_id") >= 0).select(*schemas.STATION_COLUMNS)

@@ -310,7 +310,7 @@ def test_long_texts_are_quarantined(spark):
 def test_first_write_wins_and_cities_stay_apart(spark):
     root = tempfile.mkdtemp(prefix="ingest-")
     paths = I.IngestPaths.under(root)
-    spark.createDataFrame([], schemas.STATION_TABLE).write.parquet(paths.station_table)
+    I.append_stations(spark.createDataFrame([], schemas.STATION_TABLE), paths.station_table)
     docs = [body([station(free_bikes=3)]), body([station(free_bikes=9)]),
             body([station()], location={"city": "Beta", "country": "DE", "latitude": 1.0, "longitude": 2.0})]
     appended = I.ingest(spark, fetch_frame(spark, docs), paths).collect()
@@ -445,3 +445,25 @@ def test_first_ingest_creates_the_station_table(spark):
     paths = I.IngestPaths.under(tempfile.mkdtemp(prefix="ingest-"))
     appended = I.ingest(spark, fetch_frame(spark, [body([station()])]), paths).count()
     assert appended == 1 and spark.read.parquet(paths.station_table).count() == 1
+
+
+def test_a_run_in_two_calls_gives_one_summary(spark, landed):
+    _, fetches = landed
+    whole, parts = (I.IngestPaths.under(tempfile.mkdtemp(prefix="ingest-")) for _ in range(2))
+    I.ingest(spark, fetches, whole)
+    for part in (fetches.where("fetch_id % 2 = 0"), fetches.where("fetch_id % 3 > 0"), fetches):
+        I.ingest(spark, part, parts)
+    summaries = [sorted(map(tuple, I.read_run_summary(spark, p.summary).select("run_at", *I.SUMMARY_COUNTS).collect())) for p in (whole, parts)]
+    want = I.ingest_run_summary(fetches).select("run_at", *I.SUMMARY_COUNTS).collect()
+    assert summaries[0] == summaries[1] == sorted(map(tuple, want))
+
+
+def test_an_append_reads_only_the_dates_of_its_batch(spark, landed):
+    d, fetches = landed
+    paths = I.seed_station_table(spark, d, tempfile.mkdtemp(prefix="ingest-"))
+    accepted, _ = I.check_snapshots(I.flatten_assessed(I.assess_fetches(fetches)))
+    day = accepted.where("timestamp >= '2024-03-28'")
+    stored = I.on_dates_of(I.read_stations(spark, paths.station_table), day)
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "PartitionFilters: []" not in plan
+    assert {r.event_date for r in stored.select("event_date").distinct().collect()} == {r[0] for r in day.selectExpr("date(timestamp)").distinct().collect()}

@@ -205,10 +205,7 @@ def test_streaming_ingest_matches_batch_ingest(spark):
     landing = tempfile.mkdtemp(prefix="landing-fetches-")
     root = tempfile.mkdtemp(prefix="live-ingest-")
     paths = I.IngestPaths.under(root)
-    from pyspark.sql import functions as F
-
-    tables.read_station_table(spark, d).withColumn("batch_id", F.lit(-1).cast("long")) \
-        .write.partitionBy("batch_id").parquet(paths.station_table)
+    live.seed_streamed_stations(tables.read_station_table(spark, d), paths)
     land(files, landing, 1)
     live.maintain_station_ingest(stream_of(spark, landing, schemas.FEED_FETCHES), paths).awaitTermination()
     land(files, landing, 3)
