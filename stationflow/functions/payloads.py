@@ -179,6 +179,12 @@ def _first_invalid(items: Column, check) -> Column:
     return F.array_position(F.transform(items, lambda e: check(e)), False)
 
 
+def header_problem(n: Column) -> Column:
+    """What is wrong with a network detail object itself, whatever its stations and vehicles are like, or NULL."""
+    return F.coalesce(network_summary_problem(n), _optional_extras_problem(n),
+                      F.when(~is_array(field(n, "$.stations")), "network.stations is not a list"))
+
+
 def detail_problem(n: Column) -> Column:
     """Why a network detail object is invalid, or NULL when it is valid."""
     stations = field(n, "$.stations")
@@ -187,9 +193,7 @@ def detail_problem(n: Column) -> Column:
     bad_vehicle = _first_invalid(F.coalesce(elements(vehicles), F.array().cast("array<variant>")),
                                  vehicle_is_valid)
     return F.coalesce(
-        network_summary_problem(n),
-        _optional_extras_problem(n),
-        F.when(~is_array(stations), "network.stations is not a list"),
+        header_problem(n),
         F.when(~optional(vehicles, is_array), "network.vehicles is not a list"),
         F.when(bad_station > 0, F.concat(F.lit("invalid station at position "), (bad_station - 1).cast("string"))),
         F.when(bad_vehicle > 0, F.concat(F.lit("invalid vehicle at position "), (bad_vehicle - 1).cast("string"))),

@@ -124,14 +124,22 @@ FLAT_COLUMNS = ["fetch_id", "position", "station_id", "name", "latitude", "longi
                 "empty_slots", "slots", "ingestion_timestamp", "city", "extra", "timestamp_text", "timestamp"]
 
 
-def flatten_assessed(assessed: DataFrame) -> DataFrame:
-    """Snapshots of the valid fetches, keeping run_at, ordinal and page for ordering."""
-    valid = assessed.where("valid")
-    exploded = valid.select(
-        "fetch_id", "run_at", "ordinal", "page", "fetched_at",
+def listed_stations(documents: DataFrame) -> DataFrame:
+    """One row per entry ``s`` of each document's station list, with its position."""
+    return documents.select(
+        "fetch_id", "run_at", "ordinal", "page", "network", "fetched_at",
         F.try_variant_get(F.col("net"), "$.location.city", "string").alias("city"),
         F.posexplode(P.elements(P.field(F.col("net"), "$.stations"))).alias("position", "s"),
     )
+
+
+def flatten_assessed(assessed: DataFrame) -> DataFrame:
+    """Snapshots of the valid fetches, keeping run_at, ordinal and page for ordering."""
+    return normalized(listed_stations(assessed.where("valid")))
+
+
+def normalized(exploded: DataFrame) -> DataFrame:
+    """Station entries as snapshots in the station table's form."""
     s = F.col("s")
     extra = P.field(s, "$.extra")
     free = P.as_integer(P.field(s, "$.free_bikes"))

@@ -14,7 +14,7 @@ KEY = ["city", "station_id", "timestamp"]
 VALUE_COLUMNS = ["name", "latitude", "longitude", "free_bikes", "empty_slots", "slots", "ingestion_timestamp", "extra"]
 
 
-def _typed_lake(lake: DataFrame) -> DataFrame:
+def typed_lake(lake: DataFrame) -> DataFrame:
     """Lake rows with both times as instants; all other columns as stored."""
     return lake.withColumn("timestamp", parse_instant("timestamp")) \
         .withColumn("ingestion_timestamp", parse_instant("ingestion_timestamp"))
@@ -22,21 +22,25 @@ def _typed_lake(lake: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- late rows
 
-def late_rows_audit(lake: DataFrame) -> DataFrame:
-    """Per day folder, how many rows a high-water-mark staging run would skip.
+def with_lateness(lake: DataFrame) -> DataFrame:
+    """Rows (lake_folder, timestamp as an instant, others) with high_water_mark and ``late``: whether staging skipped them.
 
     Folders are staged in ascending order; the mark before a folder is the
     greatest timestamp of all earlier folders. The folder table has one row
     per day folder, so it is ordered in one window and broadcast back.
     """
-    staged = _typed_lake(lake).select("lake_folder", "timestamp")
-    folders = staged.groupBy("lake_folder").agg(F.max("timestamp").alias("folder_max"))
+    folders = lake.groupBy("lake_folder").agg(F.max("timestamp").alias("folder_max"))
     earlier = Window.orderBy("lake_folder").rowsBetween(Window.unboundedPreceding, -1)
     marks = folders.select("lake_folder", F.max("folder_max").over(earlier).alias("high_water_mark"))
-    joined = staged.join(F.broadcast(marks), "lake_folder")
     late = F.coalesce(F.col("timestamp") <= F.col("high_water_mark"), F.lit(False))
+    return lake.join(F.broadcast(marks), "lake_folder").withColumn("late", late)
+
+
+def late_rows_audit(lake: DataFrame) -> DataFrame:
+    """Per day folder, how many rows a high-water-mark staging run would skip."""
+    joined = with_lateness(typed_lake(lake).select("lake_folder", "timestamp"))
     return joined.groupBy("lake_folder", "high_water_mark").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows")) \
+        F.count(F.lit(1)).alias("rows"), F.count_if("late").alias("late_rows")) \
         .select("lake_folder", "rows", "late_rows", "high_water_mark")
 
 
@@ -58,7 +62,7 @@ def duplicate_keys_audit(lake: DataFrame) -> DataFrame:
 
     Two combinable aggregations: distinct rows with their counts, then per key.
     """
-    rows = _typed_lake(lake)
+    rows = typed_lake(lake)
     cols = rows.columns
     per_row = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
     return per_row.groupBy(*KEY).agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions")) \
@@ -87,7 +91,7 @@ def reconcile(lake: DataFrame, table: DataFrame) -> DataFrame:
     bounds = table.agg(F.min("ingestion_timestamp").alias("lo"), F.max("ingestion_timestamp").alias("hi"))
     lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
     its = F.col("ingestion_timestamp")
-    lake_rows = _typed_lake(lake).where(its.between(lo, hi)).select(*KEY, *VALUE_COLUMNS).distinct()
+    lake_rows = typed_lake(lake).where(its.between(lo, hi)).select(*KEY, *VALUE_COLUMNS).distinct()
     table_rows = table.where(its.between(lo, hi)).select(*KEY, *[F.col(c).alias(f"t_{c}") for c in VALUE_COLUMNS],
                                                           F.lit(True).alias("in_table"))
     lake_rows = lake_rows.withColumn("in_lake", F.lit(True))
