@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions import station as st
@@ -256,7 +256,6 @@ def time_weighted_availability(staged: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- positions and clusters
 
 EARTH_RADIUS_M = 6_371_000.0
-METERS_PER_DEGREE = EARTH_RADIUS_M * 3.141592653589793 / 180.0
 
 
 def haversine_m(lat1, lon1, lat2, lon2):
@@ -273,36 +272,31 @@ def station_positions(staged: DataFrame) -> DataFrame:
     return last_per_key(known, STATION, ORDER + TIEBREAK, ["latitude", "longitude"])
 
 
+def in_cells(places: DataFrame, width_m: Column, around: bool = False) -> DataFrame:
+    """Places with the cell ``x, y, z`` that they lie in, or with that and each cell next to it.
+
+    Cells divide space, not the map, so they have no edge at a meridian or
+    pole. Places at most ``width_m`` apart are in the same or touching cells.
+    """
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    placed = places.withColumns({axis: F.floor((value + 1) * EARTH_RADIUS_M / width_m) for axis, value in axes.items()})
+    for axis in axes if around else ():
+        placed = placed.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+    return placed
+
+
 def nearby_pairs(positions: DataFrame, radius_m: float) -> DataFrame:
     """Pairs of stations of one city within ``radius_m`` of each other (a < b).
 
-    A grid join: cells are at least two radii tall and wide everywhere in a
-    city (their longitude width is set from the city's largest |latitude|,
-    where a degree of longitude is shortest), so two stations within the
-    radius always sit in the same or neighbouring cells. Each station meets
-    only the stations of its own and the eight neighbouring cells; the exact
-    great-circle test then keeps the pairs within the radius. Only nearby
-    candidates are generated, never all pairs of a city.
+    A grid join: each station meets only those of its own and the touching
+    cells, and the exact great-circle test keeps the pairs within the radius.
     """
-    cell_m = 2.0 * radius_m
-    lat_step = cell_m / METERS_PER_DEGREE
-    widest = positions.groupBy("city").agg(F.max(F.abs("latitude")).alias("top"))
-    lon_step = F.lit(cell_m / METERS_PER_DEGREE) / F.greatest(
-        F.cos(F.radians(F.least(F.col("top") + F.lit(lat_step), F.lit(89.9)))), F.lit(1e-6))
-    p = positions.join(widest, "city").withColumn("lon_step", lon_step) \
-        .withColumn("cy", F.floor(F.col("latitude") / F.lit(lat_step))) \
-        .withColumn("cx", F.floor(F.col("longitude") / F.col("lon_step")))
-    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
-                        for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
-    probe = p.select("city", F.col("station_id").alias("a"), F.col("latitude").alias("alat"),
-                     F.col("longitude").alias("alon"), F.explode(offsets).alias("o"), "cy", "cx") \
-        .select("city", "a", "alat", "alon", (F.col("cy") + F.col("o.dy")).alias("cy"),
-                (F.col("cx") + F.col("o.dx")).alias("cx"))
-    build = p.select("city", F.col("station_id").alias("b"), F.col("latitude").alias("blat"),
-                     F.col("longitude").alias("blon"), "cy", "cx")
-    cand = probe.join(build, ["city", "cy", "cx"]).where(F.col("a") < F.col("b"))
-    near = cand.where(haversine_m("alat", "alon", "blat", "blon") <= radius_m)
-    return near.select("city", "a", "b").distinct()
+    width = F.lit(2.0 * radius_m)
+    sides = [in_cells(positions, width, around).select("city", "x", "y", "z", F.col("station_id").alias(side), F.col("latitude").alias(f"{side}_lat"), F.col("longitude").alias(f"{side}_lon"))
+             for side, around in (("a", True), ("b", False))]
+    pairs = sides[0].join(sides[1], ["city", "x", "y", "z"]).where(F.col("a") < F.col("b"))
+    return pairs.where(haversine_m("a_lat", "a_lon", "b_lat", "b_lon") <= radius_m).select("city", "a", "b").distinct()
 
 
 def station_colocation_clusters(staged: DataFrame, radius_m: float = 50.0) -> DataFrame:
@@ -364,12 +358,14 @@ def approx_hourly_bike_quantiles(staged: DataFrame, accuracy: int = 2000) -> Dat
 def sampled_city_metrics(staged: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """City averages from a Bernoulli sample of snapshots, scaled back up.
 
-    A seeded hash of a row's values keeps it with probability ``fraction``,
-    so the sample repeats for a fixed seed however the table is stored or
-    split. Exact copies stay or go together.
+    A seeded hash of a row's values and of the copy's number keeps it with
+    probability ``fraction``, so each copy of a row is drawn by itself and
+    the sample repeats for a fixed seed however the table is stored or split.
+    Only hashes are shuffled to number the copies.
     """
-    draw = F.pmod(F.xxhash64(F.lit(seed), *staged.columns), F.lit(1 << 32))
-    sample = staged.where(draw < int(fraction * (1 << 32)))
+    copies = staged.groupBy("city", "free_bikes", F.xxhash64(*staged.columns).alias("row")).agg(F.count(F.lit(1)).alias("copies"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "row", "copy"), F.lit(1 << 32))
+    sample = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).where(draw < int(fraction * (1 << 32)))
     return sample.groupBy("city").agg(F.count(F.lit(1)).alias("sampled_rows"),
                                       F.avg("free_bikes").alias("est_avg_free_bikes")) \
         .select("city", "sampled_rows", (F.col("sampled_rows") / F.lit(fraction)).alias("est_rows"),

@@ -15,7 +15,7 @@ from stationflow.functions import payloads as P
 from stationflow.functions import station as st
 from stationflow.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_micros, utc_unix_date
 from stationflow.operators.latest import last_per_key
-from stationflow.plans.analytics import EARTH_RADIUS_M, haversine_m
+from stationflow.plans.analytics import haversine_m, in_cells
 from stationflow.plans.staging import STAGE_SQL, staged_lake
 from stationflow.sources import tables
 
@@ -143,18 +143,9 @@ GROUP BY ALL
 
 
 def _in_cells(places: DataFrame, level: Column, around: bool = False) -> DataFrame:
-    """Places with their cell of a level, or that and all cells next to it.
-
-    Cells divide space, not the map, so they have no edge at a meridian or pole.
-    """
+    """Places with their cell of a level, or that and all cells next to it."""
     width = F.lit(FINEST_CELL_M) * F.pow(F.lit(4.0), F.col("level"))
-    lat, lon = F.radians("latitude"), F.radians("longitude")
-    axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
-    placed = places.withColumn("level", level).withColumns(
-        {axis: F.floor((value + 1) * EARTH_RADIUS_M / width) for axis, value in axes.items()})
-    for axis in axes if around else ():
-        placed = placed.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
-    return placed
+    return in_cells(places.withColumn("level", level), width, around)
 
 
 def nearest_available_station(staged: DataFrame) -> DataFrame:

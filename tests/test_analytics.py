@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import dataset
+from stationflow import schemas
 from stationflow.functions.times import instant_at, utc_midnight_micros
 from stationflow.plans import analytics as A
 from stationflow.plans import marts as M
@@ -262,3 +263,17 @@ def test_a_chain_of_stations_is_one_cluster(spark, staged):
         .withColumn("station_id", F.format_string("s%03d", "k")).withColumn("latitude", F.lit(50.0) + F.col("k") * 0.00036).drop("k")
     got = A.station_colocation_clusters(spark.createDataFrame(chain.collect(), staged.schema)).collect()
     assert {(r.cluster_id, r.cluster_size) for r in got} == {("s000", 180)}
+
+
+def test_neighbours_across_the_date_line_are_one_cluster(spark):
+    at = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, i, lat, lon, 1, 2, 3, at, at, "X") for i, lat, lon in (("a", 0.0, 179.9999), ("b", 0.0, -179.9999), ("c", 0.0, 179.9), ("d", 89.99999, 0.0), ("e", 89.99999, 180.0))]
+    got = {r.station_id: r.cluster_id for r in A.station_colocation_clusters(spark.createDataFrame(rows, schemas.STAGED)).collect()}
+    assert got == {"a": "a", "b": "a", "c": "c", "d": "d", "e": "d"}
+
+
+def test_copies_are_sampled_one_by_one(spark):
+    at = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, i, 1.0, 2.0, 1, 2, 3, at, at, "X") for i in "ab" for _ in range(1000)]
+    (got,) = A.sampled_city_metrics(spark.createDataFrame(rows, schemas.STAGED), fraction=0.5).collect()
+    assert 900 < got.sampled_rows < 1100 and got.est_rows == 2 * got.sampled_rows
