@@ -128,13 +128,20 @@ def _links(max_bits: int):
     return compute
 
 
+def links_by_anchor(met: DataFrame, max_bits: int) -> DataFrame:
+    """Links (src, dst) between fingerprints that meet in ``met`` (anchor, fingerprint).
+
+    Rows are fully sorted, so that a task that runs again finds the same centres.
+    """
+    return met.repartition("anchor").sortWithinPartitions("anchor", "fingerprint").mapInArrow(_links(max_bits), "src long, dst long")
+
+
 def _components(distinct: DataFrame, max_bits: int) -> DataFrame:
     """Rows of ``distinct``, one for each fingerprint, with the component that it belongs to."""
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be between 0 and {MAX_BITS}")
     met = distinct.select("fingerprint").mapInArrow(_to_anchors, "anchor long, fingerprint long")
-    links = met.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_links(max_bits), "src long, dst long")
-    components = connected_components(links).withColumnRenamed("node", "fingerprint")
+    components = connected_components(links_by_anchor(met, max_bits)).withColumnRenamed("node", "fingerprint")
     return distinct.join(components, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
 
 

@@ -186,7 +186,8 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Repeated rows count as one document, a null doc_id as the largest, and a
     null text as empty. Other columns are not returned.
     """
-    texts = _keyed(docs).repartition("key")
+    # In a fixed order, so that a task that runs again settles the same windows.
+    texts = _keyed(docs).repartition("key").sortWithinPartitions("key")
 
     def with_places(found: DataFrame) -> DataFrame:
         by_document = found.groupBy("key").agg(F.collect_list("place").alias("places"))

@@ -82,3 +82,13 @@ def test_empty_table_and_bad_distance(documents):
     assert fp.near_duplicates(documents([])).collect() == []
     with pytest.raises(ValueError):
         fp.near_duplicates(documents(["a"]), max_bits=4)
+
+
+def test_links_do_not_depend_on_the_order_of_rows(spark):
+    rows = [(anchor, print_) for anchor in range(3) for print_ in (0, 1, 2, 7, 255)]
+    found = set()
+    for seed in range(4):
+        shuffled = spark.createDataFrame(random.Random(seed).sample(rows, len(rows)), "anchor long, fingerprint long").repartition(5)
+        links = fp.links_by_anchor(shuffled, 1).collect()
+        found.add(tuple(sorted(map(tuple, links))))
+    assert len(found) == 1
