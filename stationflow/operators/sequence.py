@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 WEIGHT = "copies_"
@@ -27,8 +27,12 @@ _CARRY = "seq_carry_"
 
 
 def collapse_copies(df: DataFrame, columns: Sequence[str], weight: str = WEIGHT) -> DataFrame:
-    """One row per distinct value of ``columns`` with ``weight`` = its number of rows."""
-    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(weight))
+    """One row per distinct value of ``columns`` with ``weight`` = its number of rows.
+
+    The condition always holds. It makes every use of the result need all of
+    its columns, so that Spark scans and shuffles the rows once for all uses.
+    """
+    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(weight)).where(F.col(weight) > 0)
 
 
 def _edge_struct(order: Sequence[str], values: Sequence[str]) -> Column:
@@ -37,14 +41,26 @@ def _edge_struct(order: Sequence[str], values: Sequence[str]) -> Column:
     return F.struct(*fields)
 
 
-def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
+def _beside(df: DataFrame, within: WindowSpec, previous: Sequence[str], following: Sequence[str]) -> DataFrame:
+    """Columns of the rows next to each row of one window."""
+    cols = {f"prev_{c}": F.lag(c).over(within) for c in previous}
+    cols.update({f"next_{c}": F.lead(c).over(within) for c in following})
+    if previous:
+        cols["has_prev"] = F.lag(F.lit(1)).over(within).isNotNull()
+    if following:
+        cols["has_next"] = F.lead(F.lit(1)).over(within).isNotNull()
+    return df.withColumns(cols)
+
+
+def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column | None,
                previous: Sequence[str] = (), following: Sequence[str] = (), keep_bucket: str | None = None
                ) -> DataFrame:
     """Attach values of the row just before and the row just after each row.
 
     ``keys`` name a sequence and ``order`` sorts it ascending with NULLs first.
     ``bucket`` must not decrease along that order (for example the UTC day of
-    the first order column). Adds ``prev_<c>`` for ``c`` in ``previous``,
+    the first order column); without one, ``keys`` themselves must keep
+    sequences short, as a day among them does. Adds ``prev_<c>`` for ``c`` in ``previous``,
     ``next_<c>`` for ``c`` in ``following``, and the flags ``has_prev`` and
     ``has_next``.
 
@@ -58,6 +74,9 @@ def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket:
     keys, order = list(keys), list(order)
     previous, following = list(previous), list(following)
     values = list(dict.fromkeys(previous + following))
+    if bucket is None:
+        alone = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+        return _beside(df, alone, previous, following)
     d = df.withColumn(_BUCKET, bucket)
     edges = d.groupBy(*keys, _BUCKET).agg(F.min(_edge_struct(order, values)).alias("first_"),
                                           F.max(_edge_struct(order, values)).alias("last_"))
@@ -76,18 +95,12 @@ def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket:
     if following:
         u = u.unionByName(carries("after_", 2), allowMissingColumns=True)
     within = Window.partitionBy(*keys, _BUCKET).orderBy(F.col(_CARRY), *[F.col(c).asc_nulls_first() for c in order])
-    cols = {f"prev_{c}": F.lag(c).over(within) for c in previous}
-    cols.update({f"next_{c}": F.lead(c).over(within) for c in following})
-    if previous:
-        cols["has_prev"] = F.lag(F.lit(1)).over(within).isNotNull()
-    if following:
-        cols["has_next"] = F.lead(F.lit(1)).over(within).isNotNull()
-    u = u.withColumns(cols).where(F.col(_CARRY) == 1).drop(_CARRY)
+    u = _beside(u, within, previous, following).where(F.col(_CARRY) == 1).drop(_CARRY)
     return u.withColumnRenamed(_BUCKET, keep_bucket) if keep_bucket else u.drop(_BUCKET)
 
 
 def adjacent(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
-             bucket: Column, direction: str = "previous", keep_bucket: str | None = None) -> DataFrame:
+             bucket: Column | None, direction: str = "previous", keep_bucket: str | None = None) -> DataFrame:
     """:func:`neighbours` in one direction: ``prev_<c>``/``has_prev`` or ``next_<c>``/``has_next``."""
     if direction not in ("previous", "next"):
         raise ValueError("direction must be 'previous' or 'next'")

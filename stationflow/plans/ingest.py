@@ -124,18 +124,22 @@ FLAT_COLUMNS = ["fetch_id", "position", "station_id", "name", "latitude", "longi
                 "empty_slots", "slots", "ingestion_timestamp", "city", "extra", "timestamp_text", "timestamp"]
 
 
-def listed_stations(documents: DataFrame) -> DataFrame:
-    """One row per entry ``s`` of each document's station list, with its position."""
+def listed_stations(documents: DataFrame, wanted: Column) -> DataFrame:
+    """One row per entry ``s`` of the station list of each wanted document, with its position.
+
+    Other documents are dropped by having no entries: a filter would move
+    below the parsing and parse every body a second time.
+    """
     return documents.select(
         "fetch_id", "run_at", "ordinal", "page", "network", "fetched_at",
         F.try_variant_get(F.col("net"), "$.location.city", "string").alias("city"),
-        F.posexplode(P.elements(P.field(F.col("net"), "$.stations"))).alias("position", "s"),
-    )
+        F.posexplode_outer(F.when(wanted, P.elements(P.field(F.col("net"), "$.stations")))).alias("position", "s"),
+    ).where(F.col("position").isNotNull())
 
 
 def flatten_assessed(assessed: DataFrame) -> DataFrame:
     """Snapshots of the valid fetches, keeping run_at, ordinal and page for ordering."""
-    return normalized(listed_stations(assessed.where("valid")))
+    return normalized(listed_stations(assessed, F.col("valid")))
 
 
 def normalized(exploded: DataFrame) -> DataFrame:
@@ -439,11 +443,10 @@ def catalog_changes(catalogs: DataFrame) -> DataFrame:
 
 def network_fetch_health(fetches: DataFrame) -> DataFrame:
     """Daily reliability of each network's feed; a fetch landed twice counts once."""
-    once = fetches.dropDuplicates(["fetch_id"])
-    assessed = assess_fetches(once)
+    verdicts = assess_fetches(fetches).select("fetch_id", "network", "run_at", "fetched_at", "http_status", "valid")
     status = F.col("http_status")
     return (
-        assessed.groupBy("network", utc_date("run_at").alias("day"))
+        verdicts.dropDuplicates(["fetch_id"]).groupBy("network", utc_date("run_at").alias("day"))
         .agg(F.count(F.lit(1)).alias("fetches"),
              F.count_if(status.isNull()).alias("timeouts"),
              F.count_if(status.isNotNull() & (status != 200)).alias("http_errors"),

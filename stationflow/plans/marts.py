@@ -213,7 +213,7 @@ def commuter_flow(staged: DataFrame, hours: tuple[int, int] = (7, 9), ratio: flo
     morning = staged.where(utc_hour("timestamp").between(lo, hi))
     day = "flow_day_"
     morning = morning.withColumn(day, utc_midnight("timestamp"))
-    pairs = _pairs(morning, [*keys, day], ["latitude", "longitude"], F.col(day))
+    pairs = _pairs(morning, [*keys, day], ["latitude", "longitude"], None)
     totals = (
         pairs.where(F.col("pairs") > 0)
         .groupBy("station_id", "name", "city", "latitude", "longitude")

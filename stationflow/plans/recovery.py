@@ -146,8 +146,8 @@ BAD_STATIONS = T.StructType([T.StructField("fetch_id", T.LongType()), T.StructFi
 
 def salvageable_stations(fetches: DataFrame) -> DataFrame:
     """Station entries, each with its own verdict ``good``, of fetches that were rejected only for a station or vehicle."""
-    documents = I.assess_fetches(fetches).where(~F.col("valid") & (F.col("http_status") == 200) & P.is_object(F.col("net")) & P.header_problem(F.col("net")).isNull())
-    return I.listed_stations(documents).withColumn("good", F.coalesce(P.station_is_valid(F.col("s")), F.lit(False)))
+    only_inside = ~F.col("valid") & (F.col("http_status") == 200) & P.is_object(F.col("net")) & P.header_problem(F.col("net")).isNull()
+    return I.listed_stations(I.assess_fetches(fetches), only_inside).withColumn("good", F.coalesce(P.station_is_valid(F.col("s")), F.lit(False)))
 
 
 def salvage_stations(spark: SparkSession, fetches: DataFrame, paths: I.IngestPaths) -> DataFrame:

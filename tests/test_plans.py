@@ -75,3 +75,19 @@ def test_archive_date_bound_prunes_folders(spark, tmp_path):
     want = rows.where(rows.ingestion_timestamp >= dt.datetime(2024, 3, 27, tzinfo=dt.timezone.utc)).count()
     assert df.count() == want
     assert set(df.columns) >= set(schemas.STATION_COLUMNS)
+
+
+def final_plan_of(df) -> str:
+    """The plan that ran, after adaptive execution."""
+    df.collect()
+    return plan_of(df).partition("== Initial Plan ==")[0]
+
+
+@pytest.mark.parametrize("mart", [M.station_velocity, M.commuter_flow, A.empty_full_episodes])
+def test_neighbours_share_one_scan(spark, mart):
+    assert final_plan_of(mart(staged_lake(spark, dataset("sf0.001")))).count("FileScan") == 1
+
+
+def test_a_body_is_parsed_once(spark):
+    plan = final_plan_of(I.flatten_feed_stations(tables.read_feed_fetches(spark, dataset("sf0.001"))))
+    assert len(re.findall("parse_json|parseJson", plan)) == 1
