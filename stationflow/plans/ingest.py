@@ -326,9 +326,12 @@ def read_stations(spark: SparkSession, path: str) -> DataFrame:
     return read_or_empty(spark, path, schemas.STORED_STATIONS)
 
 
-def ingest(spark: SparkSession, fetches: DataFrame, paths: IngestPaths) -> DataFrame:
+def ingest(spark: SparkSession, fetches: DataFrame, paths: IngestPaths, strict: bool = False) -> DataFrame:
     """Run the whole ingest over landed fetches and return the rows appended.
 
+    With ``strict``, one row that the station table refuses keeps all others
+    out as well; logs and quarantine are written either way.
+
     The new rows are written once to a run folder and appended from there, so
     what is returned is exactly what was appended, and the anti-join against
     the stored table makes a rerun append nothing. The four outputs (failure
@@ -343,7 +346,8 @@ def ingest(spark: SparkSession, fetches: DataFrame, paths: IngestPaths) -> DataF
         run_dir = os.path.join(paths.runs, uuid.uuid4().hex)
 
         def land_new_rows() -> None:
-            batch = accepted.select(*schemas.STATION_COLUMNS, *BATCH_ORDER)
+            wanted = accepted.limit(0) if strict and not refused.isEmpty() else accepted
+            batch = wanted.select(*schemas.STATION_COLUMNS, *BATCH_ORDER)
             stored = on_dates_of(read_stations(spark, paths.station_table), batch)
             new_snapshots(batch, stored).write.parquet(run_dir)
 

@@ -17,7 +17,9 @@ from pyspark.errors import AnalysisException
 
 from stationflow import schemas
 from stationflow.functions.times import parse_instant, utc_date
+from stationflow.operators.partitions import read_or_empty
 from stationflow.sources import tables
+from stationflow.sources.lake import read_day_folders
 
 STAGE_SQL = """
 SELECT station_id, name, latitude, longitude, free_bikes, empty_slots, slots,
@@ -36,6 +38,10 @@ WHERE mark.m IS NULL OR s."timestamp" > mark.m
 """
 
 
+#: Lake files that incremental staging has read.
+LOADED_FILES = "path string"
+
+
 def stage(raw: DataFrame) -> DataFrame:
     """Ten staged columns with typed times; text is left untouched."""
     return raw.select(
@@ -136,29 +142,22 @@ def load_incremental(spark: SparkSession, staged: DataFrame, staging_dir: str) -
 
 
 def stage_day_folders(spark: SparkSession, lake_root: str, staging_dir: str) -> DataFrame:
-    """Incrementally stage a day-folder lake (read with its explicit schema) into
-    the staging table at ``staging_dir``; returns the rows this run added."""
-    from stationflow.sources.lake import read_day_folders
+    """Incrementally stage a day-folder lake into the staging table at ``staging_dir``; returns the rows this run added.
 
-    return load_incremental(spark, stage(read_day_folders(spark, lake_root)), staging_dir)
+    Files that an earlier run has read are not opened again. That loses
+    nothing: all of their rows newer than the mark were loaded then. What was
+    read is recorded after the load, so a run that fails is made up for.
+    """
+    record = f"{staging_dir.rstrip('/')}_files"
+    read = {r[0] for r in read_or_empty(spark, record, LOADED_FILES).select("path").collect()} if dated_partitions(spark, staging_dir) else set()
+    new = sorted(set(read_day_folders(spark, lake_root).inputFiles()) - read)
+    rows = stage(read_day_folders(spark, *new)) if new else spark.createDataFrame([], schemas.STAGED)
+    added = load_incremental(spark, rows, staging_dir)
+    if new:
+        spark.createDataFrame([(path,) for path in new], LOADED_FILES).coalesce(1).write.mode("append").parquet(record)
+    return added
 
 
 def seed_staging(spark: SparkSession, rows: DataFrame, staging_dir: str) -> None:
     """Start a staging table from already staged rows (for example the station table)."""
     append_staging(rows.select(*schemas.STAGED_COLUMNS), staging_dir, "seed")
-
-
-def stage_lake_incremental(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    """Incremental staging of the lake against a staging table seeded from the station table.
-
-    The staging table lives under the session's checkpoint folder; it is seeded
-    with the station table's staged columns, so the mark is the table's latest
-    ``timestamp``.
-    """
-    from stationflow.session import fresh_work_dir
-
-    work = fresh_work_dir(spark, "staging")
-    staging_dir = os.path.join(work, "stg_stations")
-    seed = tables.read_station_table(spark, dataset_dir).select(*schemas.STAGED_COLUMNS)
-    append_staging(seed, staging_dir, "seed")
-    return load_incremental(spark, staged_lake(spark, dataset_dir), staging_dir)

@@ -10,8 +10,9 @@ landed instead of a body.
 Each request has a timeout; connection errors and timeouts are retried with
 exponential backoff (2 s, 4 s, ... capped at 10 s), HTTP errors are not.
 The transport is a plain function ``(url, timeout) -> (status, body)`` that
-raises ``ConnectionError`` or ``TimeoutError`` for transport failures, so it
-can be replaced, for example to replay recorded responses.
+raises ``ConnectionError`` or ``TimeoutError`` for transport failures.
+``connect`` gives the one for each request, so that another service, or an
+answer recorded in the request's own row, can stand in for the feed.
 """
 
 from __future__ import annotations
@@ -21,13 +22,16 @@ import socket
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 LANDED = T.StructType([
+    T.StructField("fetch_id", T.LongType()),
+    T.StructField("run_at", T.TimestampType()),
     T.StructField("network", T.StringType()),
     T.StructField("ordinal", T.IntegerType()),
     T.StructField("page", T.IntegerType()),
@@ -35,6 +39,7 @@ LANDED = T.StructType([
     T.StructField("http_status", T.IntegerType()),
     T.StructField("error", T.StringType()),
     T.StructField("body", T.StringType()),
+    T.StructField("attempts", T.IntegerType()),
 ])
 
 Transport = Callable[[str, float], tuple[int, str]]
@@ -61,8 +66,8 @@ def network_url(base_url: str, network: str, page: int | None) -> str:
 
 
 def fetch_one(url: str, transport: Transport, timeout: float, attempts: int, min_wait: float,
-              max_wait: float, sleep=time.sleep) -> tuple[int | None, str | None, str | None]:
-    """(status, body, error) for one document, retrying transport failures."""
+              max_wait: float, sleep=time.sleep) -> tuple[int | None, str | None, str | None, int]:
+    """(status, body, error, attempts) for one document, retrying transport failures."""
     last = None
     for attempt in range(attempts):
         try:
@@ -73,48 +78,41 @@ def fetch_one(url: str, transport: Transport, timeout: float, attempts: int, min
                 sleep(min(max_wait, min_wait * (2 ** attempt)))
             continue
         error = None if status == 200 else f"HTTPError: {status}"
-        return status, body, error
-    return None, None, last
+        return status, body, error, attempt + 1
+    return None, None, last, attempts
 
 
-def fetch_feeds(networks: DataFrame, base_url: str, transport: Transport = http_transport,
+def requests(spark: SparkSession, networks: Sequence[str], run_at: _dt.datetime) -> DataFrame:
+    """What one run asks for: each network's first page, in order, under an id that no other run uses."""
+    first = int(run_at.timestamp()) * 1_000_000
+    rows = [(first + k, run_at, network, k, 0) for k, network in enumerate(dict.fromkeys(networks))]
+    return spark.createDataFrame(rows, "fetch_id long, run_at timestamp, network string, ordinal int, page int")
+
+
+def fetch_feeds(asked: DataFrame, base_url: str, connect: Callable[[NamedTuple], Transport] = lambda request: http_transport,
                 timeout: float = 10.0, attempts: int = 3, min_wait: float = 2.0, max_wait: float = 10.0,
                 partitions: int | None = None) -> DataFrame:
-    """Fetch each network's detail document on the executors.
+    """Fetch the detail document of each request on the executors.
 
-    ``networks`` has ``network`` (id) and ``ordinal`` (position in the run's
-    list) and optionally ``page``; ``base_url`` is the feed API root, under
-    which ``/v2/networks/<id>`` serves a network's document. Returns the
-    landed fetches.
+    ``asked`` has fetch_id, run_at, network, ordinal (its place in the run's
+    list) and page; ``connect`` sees these and any other columns.
+    ``base_url`` is the feed API root, under which ``/v2/networks/<id>``
+    serves a network's document. Returns the landed fetches.
 
     Fetching is not repeatable: a task that is retried fetches again. Write
     the result once (for example with ``write.parquet``) and read the written
     table for every later step.
     """
-    cols = networks.columns
-    src = networks.select("network", "ordinal", *(["page"] if "page" in cols else []))
-    if partitions:
-        src = src.repartition(partitions)
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             out = []
             for row in b.itertuples(index=False):
-                page = int(row.page) if "page" in b.columns and pd.notna(row.page) else 0
-                status, body, error = fetch_one(network_url(base_url, row.network, page), transport, timeout,
-                                                attempts, min_wait, max_wait)
-                out.append((row.network, int(row.ordinal), page, _dt.datetime.now(_dt.timezone.utc), status,
-                            error, body))
+                status, body, error, tried = fetch_one(network_url(base_url, row.network, int(row.page)), connect(row), timeout,
+                                                       attempts, min_wait, max_wait)
+                out.append((row.fetch_id, row.run_at, row.network, row.ordinal, row.page, _dt.datetime.now(_dt.timezone.utc), status,
+                            error, body, tried))
             frame = pd.DataFrame(out, columns=[f.name for f in LANDED.fields])
             frame["http_status"] = frame["http_status"].astype("Int32")
             yield frame
 
-    return src.mapInPandas(run, LANDED)
-
-
-def latest_run_networks(fetches: DataFrame) -> DataFrame:
-    """The networks (with ordinal and page) of the latest landed ingest run."""
-    from pyspark.sql import functions as F
-
-    last = fetches.agg(F.max("run_at")).scalar()
-    return fetches.where(F.col("run_at") == last).select("network", "ordinal", "page").distinct()
+    return (asked.repartition(partitions) if partitions else asked).mapInPandas(run, LANDED)

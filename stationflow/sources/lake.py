@@ -22,8 +22,8 @@ from stationflow import schemas
 DAY_PARTITION_COLUMNS = ["year", "month", "day"]
 
 
-def read_day_folders(spark: SparkSession, root: str, schema: T.StructType = schemas.SNAPSHOT_TEXT) -> DataFrame:
-    """Scan every Parquet file under three levels of day folders below ``root``.
+def read_day_folders(spark: SparkSession, *roots: str, schema: T.StructType = schemas.SNAPSHOT_TEXT) -> DataFrame:
+    """Scan every Parquet file under three levels of day folders below each root; a root may be a single file.
 
     Folders may be plain (``2024/03/01``) or named (``year=2024/month=3/day=1``);
     either way the folder names do not become columns (the files are looked up
@@ -31,7 +31,7 @@ def read_day_folders(spark: SparkSession, root: str, schema: T.StructType = sche
     rebuilt from each file's path as ``YYYY/MM/DD``.
     """
     df = spark.read.schema(schema).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet") \
-        .parquet(root)
+        .parquet(*roots)
     path = F.input_file_name()
     plain = r"/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]*$"
     named = r"/year=([0-9]+)/month=([0-9]+)/day=([0-9]+)/[^/]*$"

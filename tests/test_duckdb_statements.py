@@ -3,7 +3,10 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, dataset, rows_of_duckdb, rows_of_spark
 from stationflow.plans import analytics as A
@@ -11,8 +14,20 @@ from stationflow.plans import changes as C
 from stationflow.plans import lake_audit as L
 from stationflow.plans import marts as M
 from stationflow.plans import staging as S
+from stationflow.sources import tables
+from stationflow.sources.lake import write_day_folders
 from stationflow.streaming import capture as K
 
+
+def stage_increment(spark, d):
+    """The lake in day folders, staged over the station table's rows."""
+    root = tempfile.mkdtemp(prefix="staging-")
+    days = {name: F.split("lake_folder", "/")[k].cast("int") for k, name in enumerate(("year", "month", "day"))}
+    write_day_folders(tables.read_lake_table(spark, d).withColumns(days).drop("lake_folder"), f"{root}/lake")
+    S.seed_staging(spark, tables.read_station_table(spark, d), f"{root}/staged")
+    return S.stage_day_folders(spark, f"{root}/lake", f"{root}/staged")
+
+
 PAIRS = {
     "daily_city_metrics": (M.daily_city_metrics_job, M.DAILY_CITY_METRICS_SQL),
     "city_hourly_trends": (M.city_hourly_trends_job, M.CITY_HOURLY_TRENDS_SQL),
@@ -25,7 +40,7 @@ PAIRS = {
     "station_personas": (M.station_personas_job, M.STATION_PERSONAS_SQL),
     "neighborhood_density": (M.neighborhood_density_job, M.NEIGHBORHOOD_DENSITY_SQL),
     "stage_lake_rows": (S.stage_lake_rows, S.STAGE_SQL),
-    "stage_lake_incremental": (S.stage_lake_incremental, S.STAGE_INCREMENTAL_SQL),
+    "stage_lake_incremental": (stage_increment, S.STAGE_INCREMENTAL_SQL),
     "lake_late_rows_audit": (L.lake_late_rows_audit_job, L.LAKE_LATE_ROWS_AUDIT_SQL),
     "lake_duplicate_audit": (L.lake_duplicate_audit_job, L.LAKE_DUPLICATE_AUDIT_SQL),
     "lake_table_reconciliation": (L.lake_table_reconciliation_job, L.LAKE_TABLE_RECONCILIATION_SQL),

@@ -130,3 +130,21 @@ def test_day_folders_in_both_layouts(spark):
     assert folders == ["2024/03/05", "2024/03/06"] and df.count() == 100
     staged = S.stage_day_folders(spark, root, os.path.join(root + "-stg", "stg"))
     assert staged.count() == 100
+
+
+def test_staging_opens_only_new_lake_files(spark, monkeypatch):
+    from stationflow.sources import lake
+
+    root = tempfile.mkdtemp(prefix="days-")
+    rows = tables.read_lake_table(spark, dataset("sf0.001")).select(*schemas.SNAPSHOT_TEXT.fieldNames())
+    opened = []
+    read = lake.read_day_folders
+    monkeypatch.setattr(S, "read_day_folders", lambda spark, *roots: opened.append(roots) or read(spark, *roots))
+    early, late = (rows.where(f"timestamp {sign} '2024-03-15'") for sign in ("<", ">="))
+    early.write.parquet(os.path.join(root, "2024", "03", "14"))
+    assert S.stage_day_folders(spark, root, f"{root}-stg/stg").count() == early.count()
+    late.write.parquet(os.path.join(root, "2024", "03", "28"))
+    assert S.stage_day_folders(spark, root, f"{root}-stg/stg").count() == late.count()
+    assert S.stage_day_folders(spark, root, f"{root}-stg/stg").count() == 0
+    files = [paths for paths in opened if paths != (root,)]
+    assert len(files) == 2 and all("/03/28/" in path for path in files[1])
