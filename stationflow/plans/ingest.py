@@ -326,17 +326,15 @@ def read_stations(spark: SparkSession, path: str) -> DataFrame:
     return read_or_empty(spark, path, schemas.STORED_STATIONS)
 
 
-def ingest(spark: SparkSession, fetches: DataFrame, paths: IngestPaths, strict: bool = False) -> DataFrame:
-    """Run the whole ingest over landed fetches and return the rows appended.
+def land_new_snapshots(spark: SparkSession, fetches: DataFrame, paths: IngestPaths, strict: bool = False) -> str:
+    """Write the rows that the station table lacks to a run folder of their own and return its path.
 
     With ``strict``, one row that the station table refuses keeps all others
     out as well; logs and quarantine are written either way.
 
-    The new rows are written once to a run folder and appended from there, so
-    what is returned is exactly what was appended, and the anti-join against
-    the stored table makes a rerun append nothing. The four outputs (failure
-    log, quarantine, run summary, new rows) are independent and are written
-    by concurrent Spark jobs over the once-computed assessment.
+    The four outputs (failure log, quarantine, run summary, new rows) are
+    independent and are written by concurrent Spark jobs over the
+    once-computed assessment.
     """
     assessed = assess_fetches(fetches).drop("body")
     assessed.persist()
@@ -363,7 +361,18 @@ def ingest(spark: SparkSession, fetches: DataFrame, paths: IngestPaths, strict:
         ], workers=4)
     finally:
         assessed.unpersist()
-    appended = read_or_empty(spark, run_dir, schemas.STATION_TABLE)
+    return run_dir
+
+
+def ingest(spark: SparkSession, fetches: DataFrame, paths: IngestPaths, strict: bool = False) -> DataFrame:
+    """Run the whole ingest over landed fetches and return the rows appended.
+
+    The new rows are written once to a run folder and appended from there, so
+    what is returned is exactly what was appended, and the anti-join against
+    the stored table makes a rerun append nothing. ``strict`` is that of
+    ``land_new_snapshots``.
+    """
+    appended = read_or_empty(spark, land_new_snapshots(spark, fetches, paths, strict), schemas.STATION_TABLE)
     append_stations(appended, paths.station_table)
     return appended
 
