@@ -9,6 +9,7 @@ so a run with a note is never worked on again.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from stationflow.functions.times import epoch_micros
 from stationflow.operators.partitions import read_or_empty
 from stationflow.plans import ingest as I
 from stationflow.plans import staging as S
-from stationflow.session import fresh_work_dir
+from stationflow.session import fresh_work_dir, in_parallel
 from stationflow.sources import tables
 from stationflow.sources.lake import DAY_PARTITION_COLUMNS, write_day_folders
 
@@ -55,8 +56,8 @@ def _entry(spark: SparkSession, path: str, schema: T.StructType, run: int):
 def _begin(spark: SparkSession, fetches: DataFrame, at: _dt.datetime, to: Deployment):
     """Land a run's new rows apart from all tables and put them in the journal."""
     rows = I.land_new_snapshots(spark, fetches, to.ingest)
-    checked = I.validate_feed_payloads(fetches)
-    ok, failed = checked.agg(*(F.count_distinct(F.when(F.col("valid") == valid, F.col("fetch_id"))) for valid in (True, False))).first()
+    summary = read_or_empty(spark, to.ingest.summary, I.FETCH_SUMMARY).where(F.col("run_at") == F.lit(at))
+    ok, failed = summary.agg(*(F.count_distinct(F.when(F.col(c) > 0, F.col("fetch_id"))) for c in ("networks_ok", "networks_failed"))).first()
     entry = (at, rows, S.staging_mark(spark, to.staging), ok, failed)
     _note(spark, entry, JOURNAL, to.journal)
     return T.Row(*JOURNAL.names)(*entry)
@@ -65,21 +66,24 @@ def _begin(spark: SparkSession, fetches: DataFrame, at: _dt.datetime, to: Deploy
 def _store(spark: SparkSession, entry, run: int, to: Deployment) -> None:
     """Bring the rows of a journal entry into each table that lacks them, then note the run as done."""
     rows = read_or_empty(spark, entry.rows, schemas.STATION_TABLE)
-    I.append_stations(_lacking(rows, I.on_dates_of(I.read_stations(spark, to.ingest.station_table), rows)), to.ingest.station_table)
+    newer = S.new_since_mark(rows.select(*schemas.STAGED_COLUMNS), entry.mark)
 
-    # All rows of a run are filed under its own day.
-    day = F.date_from_unix_date(F.lit(run // 86_400_000_000).cast("int"))
-    filed = {c: getattr(F, "dayofmonth" if c == "day" else c)(day) for c in DAY_PARTITION_COLUMNS}
-    same_day = read_or_empty(spark, to.lake, LAKE)
-    for column, value in filed.items():
-        same_day = same_day.where(F.col(column) == value)
-    write_day_folders(_lacking(rows, same_day).withColumns(filed), to.lake)
+    def to_station_table() -> None:
+        I.append_stations(_lacking(rows, I.on_dates_of(I.read_stations(spark, to.ingest.station_table), rows)), to.ingest.station_table)
 
-    newer = S.new_since_mark(rows.select(*schemas.STAGED_COLUMNS), entry.mark)
-    load = f"run-{run}"
-    staged = I.on_dates_of(read_or_empty(spark, to.staging, schemas.STAGING_TABLE), newer).where(F.col("load_id") == load)
-    S.append_staging(_lacking(newer, staged), to.staging, load)
+    def to_lake() -> None:
+        # All rows of a run are filed under its own day.
+        day = _dt.datetime.fromtimestamp(run // 1_000_000, _dt.timezone.utc)
+        filed = {c: F.lit(getattr(day, c)) for c in DAY_PARTITION_COLUMNS}
+        same_day = functools.reduce(lambda lake, c: lake.where(F.col(c) == filed[c]), filed, read_or_empty(spark, to.lake, LAKE))
+        write_day_folders(_lacking(rows, same_day).withColumns(filed), to.lake)
+
+    def to_staging() -> None:
+        load = f"run-{run}"
+        staged = I.on_dates_of(read_or_empty(spark, to.staging, schemas.STAGING_TABLE), newer).where(F.col("load_id") == load)
+        S.append_staging(_lacking(newer, staged), to.staging, load)
 
+    in_parallel([to_station_table, to_lake, to_staging], workers=3)
     appended, n_staged = rows.count(), newer.count()
     _note(spark, (entry.run_at, entry.ok_fetches, entry.failed_fetches, appended, n_staged, appended - n_staged), REPORT, to.report)
 

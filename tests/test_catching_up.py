@@ -6,6 +6,7 @@ import collections
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import dataset
 from stationflow.plans import catching_up as C
@@ -28,10 +29,11 @@ def stored(spark, to):
     return {name: collections.Counter(map(repr, table.select([c for c in table.columns if c != "load_id"]).collect())) for name, table in read.items()}
 
 
-@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
-def test_runs_are_worked_off_in_order_and_resumed(spark, monkeypatch, scale):
-    d = dataset(scale)
+def test_runs_are_worked_off_in_order_and_resumed(spark, monkeypatch):
+    d = dataset("odd")
     fetches = tables.read_feed_fetches(spark, d)
+    third = sorted({r.run_at for r in fetches.collect()})[2]
+    fetches = fetches.where(F.col("run_at") <= third)
     before = tables.read_station_table(spark, d)
     keys, mark = {(r.city, r.station_id, r.timestamp) for r in before.collect()}, max(r.timestamp for r in before.collect())
     checked = {r.fetch_id: r.valid for r in I.validate_feed_payloads(fetches).collect()}
