@@ -3,42 +3,80 @@
 Common words such as "the" or "und" are spread evenly over running text and
 rare in menus and lists. Each is an anchor: the next content words after it
 form one signature, so that a fingerprint holds the text and little of what
-surrounds it. Fingerprints are compared by the share of signatures they have
-in common. Sets whose sizes are too far apart can't reach a wanted likeness
-and are told apart by size alone.
+surrounds it. Which words are common is counted over the documents, for each
+language. Fingerprints are compared by the share of signatures they have in
+common. Sets whose sizes are too far apart can't reach a wanted likeness and
+are told apart by size alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections import defaultdict
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Common words of English, German, French and Spanish.
-COMMON_WORDS = """
-a an and are as at be by for from has have he in is it of on or that the this to was were which with
-als auch auf das dem den der des die ein eine er für im ist mit nicht sich sie und von zu
-au ce dans de des du elle en est et il la le les ne par pas pour que qui sur un une
-al como con del el ella es la las lo los más no para pero por se su sus una y
-""".split()
 #: Content words in a signature.
 CHAIN_WORDS = 2
+#: Common words of a language: at most so many, so long, and in this share of its documents or more.
+LANGUAGE_WORDS = 40
+COMMON_LETTERS = 5
+COMMON_SHARE = 0.1
 
 _ANCHOR = "\\x01"
+#: Scripts without blanks between words; each of their letters counts as a word.
+_UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+
+
+def _words(text: Column) -> Column:
+    """The lower-cased words of a text with one blank between them and, if there are any, around them."""
+    letters = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _UNSPACED, " $1 ")
+    return F.regexp_replace(F.concat(F.lit(" "), letters, F.lit(" ")), r"[^\p{L}\p{M}\p{N}]+", " ")
+
+
+def common_words(docs: DataFrame) -> list[str]:
+    """The words to use as anchors: those in the most documents of each language of ``docs`` (text, lang).
+
+    Documents without a language count as one more. The driver gets up to
+    ``LANGUAGE_WORDS`` words for each language.
+    """
+    short = F.filter(F.split(_words(F.col("text")), " "), lambda w: F.length(w).between(1, COMMON_LETTERS))
+    # The empty word stands for the document itself.
+    found = docs.select("lang", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), short))).alias("word"))
+    counts = found.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("documents"))
+    # One row for each short word of a language; ties go by the word.
+    ranked = counts.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.col("word") != "", F.desc("documents"), "word"))) \
+        .where(F.col("place") <= LANGUAGE_WORDS + 1)
+    everything = F.first("documents").over(Window.partitionBy("lang").orderBy("place"))
+    common = ranked.withColumn("all", everything).where((F.col("word") != "") & (F.col("documents") >= COMMON_SHARE * F.col("all")))
+    return sorted(r.word for r in common.select("word").distinct().collect())
+
+
+def _any_of(words: Sequence[str]) -> str:
+    """A pattern for any of the words, grouped by first letter so that most words are told apart at once."""
+    by_letter = defaultdict(list)
+    for word in sorted(set(words)):
+        by_letter[word[0]].append(word[1:])
+    alone = "".join(letter for letter, rests in by_letter.items() if rests == [""])
+    return "|".join([f"[{alone}]"] * bool(alone) + [f"{letter}(?:{'|'.join(rests)})" for letter, rests in by_letter.items() if rests != [""]]) or "(?!)"
 
 
-def signatures(text: Column, chain_words: int = CHAIN_WORDS) -> Column:
+def signatures(text: Column, anchors: Sequence[str], chain_words: int = CHAIN_WORDS) -> Column:
     """The sorted set of a text's signatures, as 32-bit hashes.
 
-    Case and everything but letters and digits are ignored. A text in which
-    no anchor has enough words after it has one signature, of the whole text;
-    null counts as empty.
+    Case and everything but letters, marks and digits are ignored. Where no
+    anchor has enough words after it, every word counts as an anchor that is
+    part of its signature. A text with fewer words than a signature has one,
+    of all its words; null counts as empty.
     """
-    words = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " ")
+    words = _words(text)
     # Every word is followed by one blank; anchors become a sign that no word holds.
-    marked = F.regexp_replace(F.concat(F.lit(" "), words, F.lit(" ")), f"(?<= )(?:{'|'.join(sorted(set(COMMON_WORDS)))})(?= )", "\u0001")
+    marked = F.regexp_replace(words, f"(?<= )(?:{_any_of(anchors)})(?= )", "\u0001")
     chains = F.regexp_extract_all(marked, F.lit(f"{_ANCHOR}(?=((?:[ {_ANCHOR}]++[^ {_ANCHOR}]++){{{chain_words}}}))"), F.lit(1))
     hashes = F.transform(chains, lambda c: F.hash(F.regexp_replace(c, f"[ {_ANCHOR}]+", " ")))
-    return F.array_sort(F.array_distinct(F.when(F.size(hashes) > 0, hashes).otherwise(F.array(F.hash(F.trim(words))))))
+    runs = F.transform(F.regexp_extract_all(words, F.lit(f" (?=((?:[^ ]++ ){{{chain_words}}}))"), F.lit(1)), lambda run: F.hash(run))
+    return F.array_sort(F.array_distinct(F.when(F.size(hashes) > 0, hashes).when(F.size(runs) > 0, runs).otherwise(F.array(F.hash(F.trim(words))))))
 
 
 def fingerprint(own: Column) -> Column:

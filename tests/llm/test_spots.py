@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -6,23 +7,27 @@ from pyspark.sql import functions as F
 from stationflow.llm import spots
 
 
+ANCHORS = "the and a at in of der und die für".split()
+
+
 def plain_chains(text, n=2):
     """Content words after each common word, as a walk over the words."""
     words = re.findall(r"[^\W_]+", (text or "").lower())
     chains = set()
     for k, word in enumerate(words):
-        after = [w for w in words[k + 1:] if w not in spots.COMMON_WORDS][:n]
-        if word in spots.COMMON_WORDS and len(after) == n:
+        after = [w for w in words[k + 1:] if w not in ANCHORS][:n]
+        if word in ANCHORS and len(after) == n:
             chains.add(tuple(after))
-    return chains or {tuple(words)}
+    # Without an anchor, all runs of words; a short text is one run.
+    return chains or {("run", *words[k:k + n]) for k in range(len(words) - n + 1)} or {tuple(words)}
 
 
 TEXTS = ["The quick fox and the lazy dog at a barn door", "the quick  FOX, and the (lazy) dog; at a barn door.", "The quick fox and the lazy dog sat in one red barn",
-         "short", "other", "", None, "the", "Der Hund und die Katze für große Häuser", "of the and", "the a b c " * 200]
+         "short", "other", "", None, "the", "Der Hund und die Katze für große Häuser", "of the and", "the a b c " * 200, "red barns stand still", "red barns stand firm"]
 
 
 def test_likeness_is_that_of_the_chains(documents):
-    rows = documents(TEXTS).select("doc_id", spots.signatures(F.col("text")).alias("own"))
+    rows = documents(TEXTS).select("doc_id", spots.signatures(F.col("text"), ANCHORS).alias("own"))
     pairs = rows.crossJoin(rows.select(F.col("doc_id").alias("other_id"), F.col("own").alias("other")))
     got = pairs.select("doc_id", "other_id", spots.likeness(F.col("own"), F.col("other")).alias("like"), spots.likeness(F.col("own"), F.col("other"), 0.6).alias("pruned"),
                        (spots.fingerprint(F.col("own")) == spots.fingerprint(F.col("other"))).alias("equal")).collect()
@@ -36,10 +41,39 @@ def test_likeness_is_that_of_the_chains(documents):
 
 
 def test_a_very_long_text(documents):
-    rows = documents(["the fox " * 200_000, "the fox runs"]).select(F.size(spots.signatures(F.col("text"))).alias("n"))
+    rows = documents(["the fox " * 200_000, "the fox runs"]).select(F.size(spots.signatures(F.col("text"), ANCHORS)).alias("n"))
     assert [r.n for r in rows.collect()] == [1, 1]
 
 
 def test_no_python_in_the_plan(documents):
-    plan = documents(["a b"]).select(spots.fingerprint(spots.signatures(F.col("text"))))._jdf.queryExecution().toString()
+    plan = documents(["a b"]).select(spots.fingerprint(spots.signatures(F.col("text"), ANCHORS)))._jdf.queryExecution().toString()
     assert not re.search("Python|Arrow|Pandas", plan)
+
+
+#: Sentences made up for the test, of common and of other words.
+SENTENCES = {
+    "ru": ("и в не на что он", "собака дерево окошко машина дорога зелень корабль облако"),
+    "zh": ("的了是在不", "狗树窗车路绿船云山水火土金木"),
+    "pl": ("i w nie na to się", "drzewo okienko samochód zieleń okręcik chmura jezioro kamień"),
+}
+
+
+@pytest.mark.parametrize("lang", SENTENCES)
+def test_near_copies_in_any_script(documents, lang):
+    common, others = (words.split() if " " in words else list(words) for words in SENTENCES[lang])
+    blank = "" if lang == "zh" else " "
+    pick = random.Random(lang)
+    texts = [blank.join(w for _ in range(60) for w in (pick.choice(common), pick.choice(others), pick.choice(others))) for _ in range(12)]
+    changed = texts[0].replace(others[0], "7", 1)
+    rows = [(k, t, lang, "a", len(t)) for k, t in enumerate(texts)] + [(99 + k, "the cat and the dog", "en", "a", 1) for k in range(200)]
+    anchors = spots.common_words(documents(rows))
+    assert set(common) <= set(anchors)
+    near, far = (documents([texts[0]]).select(spots.likeness(spots.signatures(F.col("text"), anchors), spots.signatures(F.lit(other), anchors)).alias("like")).first().like
+                 for other in (changed, "the dog runs home"))
+    assert near >= 0.8
+    assert far == 0
+
+
+def test_common_words_of_odd_tables(documents):
+    assert spots.common_words(documents([])) == []
+    assert spots.common_words(documents([(1, None, None, "a", 0), (2, "", None, "a", 0), (None, "It is", None, "a", 0)])) == ["is", "it"]
