@@ -31,13 +31,15 @@ from stationflow.session import fresh_work_dir
 ORDER = 4
 #: Letter runs of all languages that tasks hold, at most; with more, texts are joined to the model.
 HELD_RUNS = 2_000_000
-#: Training documents, about, whose scores set the certainty and the rejection.
-CALIBRATION_ROWS = 4000
 #: Share of a language's own texts that may be rejected.
 REJECTED_SHARE = 0.002
 UNDETERMINED = "und"
 
 _CODE_BITS = 16
+#: Parts of a bit in which the texts of a language are counted by their entropy.
+_BIT_PARTS = 256
+#: How fast certainty may grow with a lead in bits.
+_SHARPNESS = [2.0**k for k in range(-2, 9)]
 #: Scored runs that a task remembers.
 _REMEMBERED = 1_000_000
 
@@ -259,26 +261,44 @@ def _counted_model(counts: DataFrame, held_runs: int) -> Model:
     return Model(languages, levels, 1.0, np.full(len(languages), np.inf))
 
 
-def train(docs: DataFrame, held_runs: int = HELD_RUNS, calibration_rows: int = CALIBRATION_ROWS) -> Model:
-    """Models from every row of ``docs`` (doc_id, text, lang) that has a text and a lang.
+def _known_fits(languages: list[str]):
+    """Texts of known language by their own model's entropy, with what each sharpness costs them in millionths."""
+    costs = [f"cost{k}" for k in range(len(_SHARPNESS))]
 
-    ``held_runs`` decides only where the model is kept, not what it holds.
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = batch.column("bits").flatten().to_numpy().reshape(-1, len(languages))
+            known = ~np.isnan(bits[:, 0])
+            bits, truth = bits[known], pd.Index(languages).get_indexer(np.array(batch.column("lang").to_pylist(), object)[known])
+            rows = np.arange(len(truth))
+            fits = pd.DataFrame({"language": truth, "part": np.ceil(bits[rows, truth] * _BIT_PARTS).astype(np.int64), "n": 1})
+            for name, sharpness in zip(costs, _SHARPNESS, strict=True):
+                fits[name] = np.rint(-1e6 * np.log(np.maximum(_certainty(bits, sharpness)[rows, truth], 1e-12))).astype(np.int64)
+            yield pa.RecordBatch.from_pandas(fits.groupby(["language", "part"], as_index=False).sum(), preserve_index=False)
+
+    return compute, ["n", *costs]
+
+
+def train(docs: DataFrame, held_runs: int = HELD_RUNS) -> Model:
+    """Models from every row of ``docs`` (text, lang) that has a text and a lang.
+
+    The same rows set the certainty and the rejection. ``held_runs`` decides
+    only where the model is kept, not what it holds.
     """
-    texts = docs.where("text is not null and lang is not null").select("doc_id", F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
+    texts = docs.where("text is not null and lang is not null").select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     model = _counted_model(_counted_runs(texts), held_runs)
     languages = model.languages
     if not languages:
         return model
-    every = max(1, texts.count() // calibration_rows)
-    sample = _scored(texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(every)) == 0), model, "lang", "string").where("not isnan(bits[0])").toPandas()
-    sample = sample[sample["lang"].isin(languages)]
-    if not len(sample):
-        return model
-    bits, truth = np.stack(sample["bits"]), np.searchsorted(languages, sample["lang"])
-    rows = np.arange(len(truth))
-    sharpness = min((2.0**k for k in range(-2, 9)), key=lambda s: -np.log(np.maximum(_certainty(bits, s)[rows, truth], 1e-12)).mean())
-    accepted = [np.quantile(bits[truth == k, k], 1 - REJECTED_SHARE) if (truth == k).any() else np.inf for k in range(len(languages))]
-    return model._replace(sharpness=sharpness, accepted=np.array(accepted))
+    compute, sums = _known_fits(languages)
+    fits = _scored(texts, model, "lang", "string").mapInArrow(compute, ", ".join(f"{c} long" for c in ["language", "part", *sums]))
+    # A row for each language and part of a bit, however many texts there are.
+    fits = fits.groupBy("language", "part").agg(*(F.sum(c).alias(c) for c in sums)).toPandas().sort_values(["language", "part"])
+    accepted = np.full(len(languages), np.inf)
+    for k, own in fits.groupby("language"):
+        upto = own["n"].cumsum().to_numpy()
+        accepted[k] = own["part"].to_numpy()[np.searchsorted(upto, (1 - REJECTED_SHARE) * upto[-1])] / _BIT_PARTS
+    return model._replace(sharpness=_SHARPNESS[int(fits[sums[1:]].sum().to_numpy().argmin())], accepted=accepted)
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:

@@ -99,3 +99,12 @@ def test_every_run_counts_however_many_there_are(documents, held_runs):
 def test_equal_fits_go_to_the_first_name(documents):
     docs = documents([(k, "ka lo mi", name, None, None) for k, name in enumerate(["bb", "aa", "cc"])])
     assert {r.lang_pred for r in lang.identify(docs, lang.train(docs)).collect()} == {"aa"}
+
+
+def test_all_texts_set_the_rejection(documents):
+    rng = random.Random(5)
+    docs = documents([(k, speech(rng, "aa", rng.randrange(1, 6)), "aa", None, None) for k in range(12_000)])
+    model = lang.train(docs)
+    bits = sorted(r.bits[0] for r in lang._scored(docs, model, "doc_id", "long").collect())
+    assert 0 <= model.accepted[0] - bits[11_975] < 1 / 256
+    assert sum(r.rejected for r in lang.identify(docs, model).collect()) == sum(b > model.accepted[0] for b in bits) <= 24
