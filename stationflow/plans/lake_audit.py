@@ -156,19 +156,17 @@ def read_lake_version(spark: SparkSession, root: str) -> DataFrame:
     return df.withColumn("lake_folder", folder).select(*schemas.LAKE_COLUMNS)
 
 
-def write_lake_version(spark: SparkSession, lake: DataFrame, root: str, partitions: int | None = None,
-                       max_records_per_file: int | None = None) -> str:
+def write_lake_version(spark: SparkSession, lake: DataFrame, root: str, max_records_per_file: int | None = None,
+                       gather: bool = True) -> str:
     """Write rows (with ``lake_folder``) into a new version of a versioned lake and publish it.
 
-    ``partitions`` range-partitions the rows by folder and key first, so a
-    large folder is written by several tasks as several large files and a
-    small one by one task; without it, files follow the input partitions.
+    With ``gather``, the rows of a folder are brought together first, so a
+    large folder is written by several tasks as several large files and small
+    ones by one task; without it, each input partition writes its own files.
     """
     path = versioned.new_version_path(root)
     rows = folder_parts(lake).drop("lake_folder")
-    if partitions:
-        rows = rows.repartitionByRange(partitions, "year", "month", "day", "city", "station_id", "timestamp")
-    else:
+    if gather:
         rows = rows.hint("rebalance", "year", "month", "day")
     writer = rows.write.partitionBy("year", "month", "day")
     if max_records_per_file:
@@ -179,16 +177,14 @@ def write_lake_version(spark: SparkSession, lake: DataFrame, root: str, partitio
 
 
 def compact_lake(spark: SparkSession, root: str, target_rows_per_file: int = 1_000_000) -> str:
-    """Rewrite the live version of a versioned lake into few large files per day folder.
+    """Rewrite the live version of a versioned lake into few large files per day folder, none with more rows than the target.
 
     Rows and folders are unchanged. The rewrite goes to a new version that is
     published with one pointer swap, so readers see the old files or the new
-    ones, never both.
+    ones, never both. Opening small files is most of the work, so each is
+    read once only.
     """
-    current = read_lake_version(spark, root)
-    rows = current.count()
-    partitions = max(1, -(-rows // target_rows_per_file))
-    return write_lake_version(spark, current, root, partitions=partitions)
+    return write_lake_version(spark, read_lake_version(spark, root), root, max_records_per_file=target_rows_per_file)
 
 
 # --------------------------------------------------------------------------- jobs

@@ -148,3 +148,12 @@ def test_staging_opens_only_new_lake_files(spark, monkeypatch):
     assert S.stage_day_folders(spark, root, f"{root}-stg/stg").count() == 0
     files = [paths for paths in opened if paths != (root,)]
     assert len(files) == 2 and all("/03/28/" in path for path in files[1])
+
+
+def test_compacted_files_keep_to_the_target(spark):
+    root = tempfile.mkdtemp(prefix="lake-")
+    lake = tables.read_lake_table(spark, dataset("sf0.001"))
+    L.write_lake_version(spark, lake.repartition(3), root, gather=False)
+    path = L.compact_lake(spark, root, target_rows_per_file=40)
+    sizes = [pq.read_metadata(os.path.join(a, f)).num_rows for a, _, fs in os.walk(path) for f in fs if f.endswith(".parquet")]
+    assert max(sizes) == 40 and sum(sizes) == lake.count()
