@@ -250,6 +250,8 @@ def read_station_health(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- exact dedup
 
 LAKE_TEXT_COLUMNS = schemas.LAKE_COLUMNS
+#: Tasks, at most, that compare and write the rows of one day folder.
+FOLDER_TASKS = 16
 
 
 def maintain_exact_dedup(stream: DataFrame, root: str, available_now: bool = True):
@@ -257,33 +259,29 @@ def maintain_exact_dedup(stream: DataFrame, root: str, available_now: bool = Tru
     columns is dropped.
 
     Equal rows share their day folder, so each batch is compared only with
-    the stored rows of the folders it touches, on a 64-bit row hash checked
-    column by column. The batch's own partition is left out of the comparison,
-    so a repeated batch rewrites the same rows.
+    the stored rows of the folders it touches. One shuffle by folder and row
+    brings equal rows together and places the new ones for writing. The
+    batch's own partition is left out of the comparison, so a repeated batch
+    rewrites the same rows.
     """
     cols = LAKE_TEXT_COLUMNS
     out_dir = f"{root}/mart"
-    schema = T.StructType(schemas.LAKE_TABLE.fields + [T.StructField("row_hash", T.LongType()),
-                                                         T.StructField("folder", T.StringType()),
+    schema = T.StructType(schemas.LAKE_TABLE.fields + [T.StructField("folder", T.StringType()),
                                                          T.StructField("batch_id", T.LongType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*cols).distinct() \
-            .withColumn("row_hash", F.xxhash64(*cols)) \
-            .withColumn("folder", F.regexp_replace("lake_folder", "/", "-"))
-        rows = materialize(rows, f"{root}/scratch")
-        folders = [r[0] for r in rows.select("folder").distinct().collect()]
+        folder = F.regexp_replace("lake_folder", "/", "-")
+        folders = [r[0] for r in batch.select(folder).distinct().collect()]
         if not folders:
             return
-        seen = read_or_empty(spark, out_dir, schema).where(
+        stored = read_or_empty(spark, out_dir, schema).where(
             F.col("folder").isin(folders) & (F.col("batch_id") != F.lit(batch_id)))
-        b, s = rows.alias("b"), seen.alias("s")
-        cond = [F.col("b.folder") == F.col("s.folder"), F.col("b.row_hash") == F.col("s.row_hash")]
-        cond += [F.col(f"b.{c}").eqNullSafe(F.col(f"s.{c}")) for c in cols]
-        fresh = b.join(s, cond, "left_anti").select(*[F.col(f"b.{c}") for c in [*cols, "row_hash", "folder"]])
-        fresh = fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        overwrite_partitions(fresh, out_dir, ["folder", "batch_id"])
+        rows = batch.select(*cols, F.lit(False).alias("seen")).unionByName(stored.select(*cols, F.lit(True).alias("seen")))
+        rows = rows.withColumn("task", F.pmod(F.xxhash64(*cols), F.lit(FOLDER_TASKS))).repartition("lake_folder", "task")
+        fresh = rows.groupBy("task", *cols).agg(F.max("seen").alias("seen")).where("not seen") \
+            .select(*cols, folder.alias("folder"), F.lit(batch_id).cast("long").alias("batch_id"))
+        overwrite_partitions(fresh, out_dir, ["folder", "batch_id"], gathered=True)
 
     return run_stream(stream, handle, f"{root}/checkpoint", available_now)
 

@@ -233,3 +233,11 @@ def test_streaming_staging_uses_per_batch_marks(spark, lake_parts):
         newest = new.agg({"timestamp": "max"}).first()[0]
         mark = max([m for m in (mark, newest) if m is not None], default=None) if top is not None else mark
     assert got == sorted(want, key=repr)
+
+
+def test_exact_dedup_writes_its_result_alone(spark, lake_parts):
+    _, files = lake_parts
+    landing, work = tempfile.mkdtemp(prefix="landing-dedup-"), tempfile.mkdtemp(prefix="live-dedup-")
+    land(files, landing, 2)
+    live.maintain_exact_dedup(stream_of(spark, landing), work).awaitTermination()
+    assert sorted(os.listdir(work)) == ["checkpoint", "mart"]
