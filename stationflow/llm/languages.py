@@ -262,7 +262,7 @@ def _counted_model(counts: DataFrame, held_runs: int) -> Model:
 
 
 def _known_fits(languages: list[str]):
-    """Texts of known language by their own model's entropy, with what each sharpness costs them in millionths."""
+    """Texts of known language by their own model's entropy, with what each sharpness costs them."""
     costs = [f"cost{k}" for k in range(len(_SHARPNESS))]
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,12 +271,14 @@ def _known_fits(languages: list[str]):
             known = ~np.isnan(bits[:, 0])
             bits, truth = bits[known], pd.Index(languages).get_indexer(np.array(batch.column("lang").to_pylist(), object)[known])
             rows = np.arange(len(truth))
-            fits = pd.DataFrame({"language": truth, "part": np.ceil(bits[rows, truth] * _BIT_PARTS).astype(np.int64), "n": 1})
+            own = bits[rows, truth]
+            fits = pd.DataFrame({"language": truth, "part": np.floor(own * _BIT_PARTS).astype(np.int64), "n": 1, "least": own, "most": own})
             for name, sharpness in zip(costs, _SHARPNESS, strict=True):
-                fits[name] = np.rint(-1e6 * np.log(np.maximum(_certainty(bits, sharpness)[rows, truth], 1e-12))).astype(np.int64)
-            yield pa.RecordBatch.from_pandas(fits.groupby(["language", "part"], as_index=False).sum(), preserve_index=False)
+                fits[name] = -np.log(np.maximum(_certainty(bits, sharpness)[rows, truth], 1e-12))
+            merged = fits.groupby(["language", "part"], as_index=False).agg({"n": "sum", "least": "min", "most": "max"} | dict.fromkeys(costs, "sum"))
+            yield pa.RecordBatch.from_pandas(merged, preserve_index=False)
 
-    return compute, ["n", *costs]
+    return compute, costs
 
 
 def train(docs: DataFrame, held_runs: int = HELD_RUNS) -> Model:
@@ -290,15 +292,16 @@ def train(docs: DataFrame, held_runs: int = HELD_RUNS) -> Model:
     languages = model.languages
     if not languages:
         return model
-    compute, sums = _known_fits(languages)
-    fits = _scored(texts, model, "lang", "string").mapInArrow(compute, ", ".join(f"{c} long" for c in ["language", "part", *sums]))
+    compute, costs = _known_fits(languages)
+    fits = _scored(texts, model, "lang", "string").mapInArrow(compute, ", ".join(["language long, part long, n long, least double, most double", *(f"{c} double" for c in costs)]))
     # A row for each language and part of a bit, however many texts there are.
-    fits = fits.groupBy("language", "part").agg(*(F.sum(c).alias(c) for c in sums)).toPandas().sort_values(["language", "part"])
+    fits = fits.groupBy("language", "part").agg(F.min("least").alias("least"), F.max("most").alias("most"), *(F.sum(c).alias(c) for c in ["n", *costs])).toPandas().sort_values(["language", "part"])
     accepted = np.full(len(languages), np.inf)
     for k, own in fits.groupby("language"):
-        upto = own["n"].cumsum().to_numpy()
-        accepted[k] = own["part"].to_numpy()[np.searchsorted(upto, (1 - REJECTED_SHARE) * upto[-1])] / _BIT_PARTS
-    return model._replace(sharpness=_SHARPNESS[int(fits[sums[1:]].sum().to_numpy().argmin())], accepted=accepted)
+        upto = own["n"].cumsum()
+        ranks = np.stack([upto - own["n"], upto - 1], 1).ravel()
+        accepted[k] = np.interp((1 - REJECTED_SHARE) * ranks[-1], ranks, own[["least", "most"]].to_numpy().ravel())
+    return model._replace(sharpness=_SHARPNESS[int(fits[costs].sum().to_numpy().argmin())], accepted=accepted)
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:

@@ -103,8 +103,10 @@ def test_equal_fits_go_to_the_first_name(documents):
 
 def test_all_texts_set_the_rejection(documents):
     rng = random.Random(5)
-    docs = documents([(k, speech(rng, "aa", rng.randrange(1, 6)), "aa", None, None) for k in range(12_000)])
+    # Made-up texts; the last thirty hold more and more signs that no other has.
+    signs = lambda k: "".join(chr(rng.randrange(0x4E00, 0x9E00)) for _ in range(4 * max(0, k - 11_969)))
+    docs = documents([(k, speech(rng, "aa", 5) + signs(k), "aa", None, None) for k in range(12_000)])
     model = lang.train(docs)
     bits = sorted(r.bits[0] for r in lang._scored(docs, model, "doc_id", "long").collect())
-    assert 0 <= model.accepted[0] - bits[11_975] < 1 / 256
+    assert model.accepted[0] == pytest.approx(np.quantile(bits, 0.998))
     assert sum(r.rejected for r in lang.identify(docs, model).collect()) == sum(b > model.accepted[0] for b in bits) <= 24
