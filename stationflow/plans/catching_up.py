@@ -1,9 +1,11 @@
 """Catching up after an outage: missed runs are worked off in order, and an interrupted run is finished first.
 
-Before a run touches a table, its new rows and the staging table's mark are
-written to a journal. A run that was interrupted is finished from there:
-each table takes the rows that it lacks. What the run stored is noted last,
-so a run with a note is never worked on again.
+The fetches of all missed runs are checked together. Before any of their rows
+reach a table, they are landed by run, and a journal gets an entry for each
+run with the mark that staging will have by then. Then run after run is
+brought into the tables. A run that was interrupted is finished from the
+journal: each table takes the rows that it lacks. What a run stored is noted
+last, so a run with a note is never worked on again.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ import datetime as _dt
 import functools
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,10 +27,10 @@ from stationflow.session import fresh_work_dir, in_parallel
 from stationflow.sources import tables
 from stationflow.sources.lake import DAY_PARTITION_COLUMNS, write_day_folders
 
-_TIME = T.TimestampType()
-JOURNAL = T.StructType([T.StructField("run_at", _TIME), T.StructField("rows", T.StringType()), T.StructField("mark", _TIME),
-                        T.StructField("ok_fetches", T.LongType()), T.StructField("failed_fetches", T.LongType())])
-REPORT = T.StructType([T.StructField("run_at", _TIME), *(T.StructField(c, T.LongType()) for c in ("ok_fetches", "failed_fetches", "appended", "staged", "late"))])
+_COUNTS = ["ok_fetches", "failed_fetches", "appended", "staged", "late"]
+REPORT = T.StructType([T.StructField("run_at", T.TimestampType()), *(T.StructField(c, T.LongType()) for c in _COUNTS)])
+JOURNAL = T.StructType([*REPORT.fields, T.StructField("run", T.LongType()), T.StructField("rows", T.StringType()), T.StructField("mark", T.TimestampType())])
+LANDED = T.StructType([*schemas.STATION_TABLE.fields, T.StructField("run", T.LongType())])
 LAKE = T.StructType(schemas.STATION_TABLE.fields + [T.StructField(c, T.IntegerType()) for c in DAY_PARTITION_COLUMNS])
 
 
@@ -44,67 +46,82 @@ def _lacking(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.join(stored.select(*I.KEY), I.KEY, "left_anti")
 
 
-def _note(spark: SparkSession, values: tuple, schema: T.StructType, path: str) -> None:
-    spark.createDataFrame([values], schema).coalesce(1).write.mode("append").parquet(path)
+def _note(notes: DataFrame, path: str) -> None:
+    notes.coalesce(1).write.mode("append").parquet(path)
 
 
-def _entry(spark: SparkSession, path: str, schema: T.StructType, run: int):
-    """The note on a run, given by its time in microseconds, or None."""
-    return read_or_empty(spark, path, schema).where(epoch_micros("run_at") == run).first()
+def _open_entries(spark: SparkSession, to: Deployment) -> list[T.Row]:
+    """Journal entries of the runs that aren't done, in order; one for each run of an outage."""
+    done = read_or_empty(spark, to.report, REPORT).select("run_at")
+    return read_or_empty(spark, to.journal, JOURNAL).join(done, "run_at", "left_anti").orderBy("run").collect()
 
 
-def _begin(spark: SparkSession, fetches: DataFrame, at: _dt.datetime, to: Deployment):
-    """Land a run's new rows apart from all tables and put them in the journal."""
-    rows = I.land_new_snapshots(spark, fetches, to.ingest)
-    summary = read_or_empty(spark, to.ingest.summary, I.FETCH_SUMMARY).where(F.col("run_at") == F.lit(at))
-    ok, failed = summary.agg(*(F.count_distinct(F.when(F.col(c) > 0, F.col("fetch_id"))) for c in ("networks_ok", "networks_failed"))).first()
-    entry = (at, rows, S.staging_mark(spark, to.staging), ok, failed)
-    _note(spark, entry, JOURNAL, to.journal)
-    return T.Row(*JOURNAL.names)(*entry)
+def _plan(spark: SparkSession, fetches: DataFrame, to: Deployment) -> None:
+    """Land the new rows of all runs in ``fetches`` apart from all tables and put the runs in the journal."""
+    path = I.land_new_snapshots(spark, fetches, to.ingest, by_run=True)
+    rows = read_or_empty(spark, path, LANDED)
+    newest = rows.groupBy("run").agg(F.max("timestamp").alias("newest"))
+    # One row for each run, so a single window can order them.
+    earlier = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    mark = F.greatest(F.lit(S.staging_mark(spark, to.staging)).cast("timestamp"), F.max("newest").over(earlier))
+    runs = fetches.select("run_at", epoch_micros("run_at").alias("run")).distinct().join(newest, "run", "left").select("run_at", "run", mark.alias("mark"))
+    is_newer = F.col("mark").isNull() | (F.col("timestamp") > F.col("mark"))
+    stored = rows.join(F.broadcast(runs), "run").groupBy("run").agg(F.count("*").alias("appended"), F.count_if(is_newer).alias("staged"))
+    checked = read_or_empty(spark, to.ingest.summary, I.FETCH_SUMMARY).groupBy("run_at").agg(
+        *(F.count_distinct(F.when(F.col(c) > 0, F.col("fetch_id"))).alias(n) for c, n in (("networks_ok", "ok_fetches"), ("networks_failed", "failed_fetches"))))
+    entries = runs.join(stored, "run", "left").join(checked, "run_at", "left").fillna(0, _COUNTS[:4])
+    _note(entries.withColumns({"late": F.col("appended") - F.col("staged"), "rows": F.lit(path)}).select(*JOURNAL.names), to.journal)
 
 
-def _store(spark: SparkSession, entry, run: int, to: Deployment) -> None:
-    """Bring the rows of a journal entry into each table that lacks them, then note the run as done."""
-    rows = read_or_empty(spark, entry.rows, schemas.STATION_TABLE)
+def _store(spark: SparkSession, entry: T.Row, to: Deployment, interrupted: bool) -> None:
+    """Bring the rows of a journal entry into all tables, then note the run as done.
+
+    After an interruption, tables may hold them already and take only what they lack.
+    """
+    rows = read_or_empty(spark, f"{entry.rows}/run={entry.run}", schemas.STATION_TABLE)
     newer = S.new_since_mark(rows.select(*schemas.STAGED_COLUMNS), entry.mark)
 
     def to_station_table() -> None:
-        I.append_stations(_lacking(rows, I.on_dates_of(I.read_stations(spark, to.ingest.station_table), rows)), to.ingest.station_table)
+        new = _lacking(rows, I.on_dates_of(I.read_stations(spark, to.ingest.station_table), rows)) if interrupted else rows
+        I.append_stations(new, to.ingest.station_table)
 
     def to_lake() -> None:
         # All rows of a run are filed under its own day.
-        day = _dt.datetime.fromtimestamp(run // 1_000_000, _dt.timezone.utc)
+        day = _dt.datetime.fromtimestamp(entry.run // 1_000_000, _dt.timezone.utc)
         filed = {c: F.lit(getattr(day, c)) for c in DAY_PARTITION_COLUMNS}
-        same_day = functools.reduce(lambda lake, c: lake.where(F.col(c) == filed[c]), filed, read_or_empty(spark, to.lake, LAKE))
-        write_day_folders(_lacking(rows, same_day).withColumns(filed), to.lake)
+        new = rows
+        if interrupted:
+            new = _lacking(rows, functools.reduce(lambda lake, c: lake.where(F.col(c) == filed[c]), filed, read_or_empty(spark, to.lake, LAKE)))
+        write_day_folders(new.withColumns(filed), to.lake)
 
     def to_staging() -> None:
-        load = f"run-{run}"
-        staged = I.on_dates_of(read_or_empty(spark, to.staging, schemas.STAGING_TABLE), newer).where(F.col("load_id") == load)
-        S.append_staging(_lacking(newer, staged), to.staging, load)
+        load, new = f"run-{entry.run}", newer
+        if interrupted:
+            new = _lacking(newer, I.on_dates_of(read_or_empty(spark, to.staging, schemas.STAGING_TABLE), newer).where(F.col("load_id") == load))
+        S.append_staging(new, to.staging, load)
 
     in_parallel([to_station_table, to_lake, to_staging], workers=3)
-    appended, n_staged = rows.count(), newer.count()
-    _note(spark, (entry.run_at, entry.ok_fetches, entry.failed_fetches, appended, n_staged, appended - n_staged), REPORT, to.report)
+    _note(spark.createDataFrame([tuple(entry[c] for c in REPORT.names)], REPORT), to.report)
 
 
 def catch_up(spark: SparkSession, fetches: DataFrame, to: Deployment) -> DataFrame:
     """Work off the runs in ``fetches`` that aren't done, by ascending run_at; returns the report on all runs.
 
-    Each run is completed before the next: its fetches are ingested, the new
-    rows archived in the lake, and those newer than all that staging held
-    before are staged. The report has, for each run, its valid and rejected
-    fetches (copies count once) and the rows appended, staged, and too late
-    for staging. Start it again after an interruption at any point; a start
-    with nothing left to do stores nothing.
+    The fetches of all runs are ingested first. Then each run is completed
+    before the next: its new rows join the station table, are archived in the
+    lake, and those newer than all that staging held before are staged. The
+    report has, for each run, its valid and rejected fetches (copies count
+    once) and the rows appended, staged, and too late for staging. Start it
+    again after an interruption at any point; a start with nothing left to do
+    stores nothing.
     """
-    done = {r[0] for r in read_or_empty(spark, to.report, REPORT).select(epoch_micros("run_at")).collect()}
-    # One value for each run of the outage.
-    runs = sorted((r.run, r.run_at) for r in fetches.select(epoch_micros("run_at").alias("run"), "run_at").distinct().collect())
-    for run, at in runs:
-        if run not in done:
-            entry = _entry(spark, to.journal, JOURNAL, run) or _begin(spark, fetches.where(epoch_micros("run_at") == run), at, to)
-            _store(spark, entry, run, to)
+    for place, entry in enumerate(_open_entries(spark, to)):
+        _store(spark, entry, to, interrupted=place == 0)
+    missed = fetches.join(F.broadcast(read_or_empty(spark, to.report, REPORT).select("run_at")), "run_at", "left_anti")
+    if not missed.isEmpty():
+        _plan(spark, missed, to)
+        for entry in _open_entries(spark, to):
+            _store(spark, entry, to, interrupted=False)
     return read_or_empty(spark, to.report, REPORT)
 
 

@@ -76,3 +76,13 @@ def test_runs_are_worked_off_in_order_and_resumed(spark, monkeypatch):
                 C.catch_up(spark, fetches, broken)
     assert report(C.catch_up(spark, fetches, broken)) == want
     assert stored(spark, broken) == tables_then
+
+
+def test_fetches_of_all_runs_are_checked_together(spark, monkeypatch):
+    d = dataset("odd")
+    fetches = tables.read_feed_fetches(spark, d)
+    assess, calls = I.assess_fetches, []
+    monkeypatch.setattr(I, "assess_fetches", lambda rows: calls.append(1) or assess(rows))
+    first = [r.run_at for r in fetches.select("run_at").distinct().orderBy("run_at").limit(2).collect()]
+    assert C.catch_up(spark, fetches.where(F.col("run_at") <= first[1]), start(spark, d)).count() == 2
+    assert len(calls) == 1
