@@ -32,11 +32,11 @@ def plain_model(texts, max_context, least, least_gain):
     for size in range(1, max_context + 1):
         new = {}
         for run in [r for r, n in runs.items() if len(r) == size and n >= least and r[-1] is not None]:
-            frequent = {r[-1]: n for r, n in runs.items() if r[:-1] == run and n >= least}
-            if frequent:
-                own = {w: (n - 0.5) / runs[run] for w, n in frequent.items()}
+            followers = {r[-1]: n for r, n in runs.items() if r[:-1] == run and n > 1}
+            if followers:
+                own = {w: (n - 1) / runs[run] for w, n in followers.items()}
                 rest = (1 - sum(own.values())) / (1 - sum(likely(run[1:], w) for w in own))
-                gain = sum(n * math.log(own[w] / likely(run[1:], w)) for w, n in frequent.items()) + (runs[run] - sum(frequent.values())) * math.log(rest)
+                gain = sum(n * math.log(own[w] / likely(run[1:], w)) for w, n in followers.items()) + (runs[run] - sum(followers.values())) * math.log(rest)
                 if gain >= least_gain:
                     new[run] = own, rest
         states.update(new)
@@ -66,6 +66,16 @@ def test_scores_equal_a_plain_model(spark, max_context):
     assert sorted((-1 if r.doc_id is None else r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in got) == sorted(want)
 
 
+def test_rare_followers_of_a_frequent_state_count(spark):
+    texts = [f"see w{i // 2}" for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate([*texts, "see other"])), "doc_id long, text string")
+    (known, other) = score(docs.where("doc_id in (0, 40)"), train(docs, 1, least_share=10 / 123, least_gain=1.0)).orderBy("doc_id").collect()
+    # "w0" came twice among the 41 words after "see", so one count is left to it.
+    start, end = math.log10(41.1 / (123 + 0.1 * 24)), known.base_score - math.log10(41.1 / 125.4) - math.log10(2.1 / 125.4)
+    assert known.score == pytest.approx(start + math.log10(1 / 41) + end)
+    assert other.score < known.score
+
+
 def test_empty_tables(spark):
     none, one = (spark.createDataFrame(rows, "doc_id long, text string") for rows in ([], [(1, "one word")]))
     assert score(none, train(one)).collect() == []
